@@ -21,6 +21,13 @@ WRITE_RECEIPT = "request_id long, document_id string, ok boolean, error string,
 DELIVERY_RECEIPT = "request_id long, document_id string, file_type string, delivered boolean, attempts int"
 DISPATCH_RECEIPT = "kind string, key string, sent boolean, attempts int, error string"
 
+_WRITE_ARROW = pa.schema([("request_id", pa.int64()), ("document_id", pa.string()), ("ok", pa.bool_()),
+                          ("error", pa.string()), ("n_bytes", pa.int64())])
+_DELIVERY_ARROW = pa.schema([("request_id", pa.int64()), ("document_id", pa.string()),
+                             ("file_type", pa.string()), ("delivered", pa.bool_()), ("attempts", pa.int32())])
+_DISPATCH_ARROW = pa.schema([("kind", pa.string()), ("key", pa.string()), ("sent", pa.bool_()),
+                             ("attempts", pa.int32()), ("error", pa.string())])
+
 
 def bad_name(name) -> bool:
     """Names that are empty, a directory alias or leave the target folder."""
@@ -64,7 +71,7 @@ def _document_writer(folder: str):
                 out["ok"].append(error is None)
                 out["error"].append(error)
                 out["n_bytes"].append(size)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=_WRITE_ARROW)
     return write
 
 
@@ -140,7 +147,7 @@ def _deliverer(folder: str, transport, retry_limit: int, retry_delay_ms: int):
                 out["file_type"].append(ftype)
                 out["delivered"].append(delivered)
                 out["attempts"].append(attempt)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=_DELIVERY_ARROW)
     return deliver
 
 
@@ -183,7 +190,7 @@ def _dispatcher(sender, kind: str):
                 out["sent"].append(sent)
                 out["attempts"].append(attempts)
                 out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=_DISPATCH_ARROW)
     return dispatch
 
 
