@@ -21,7 +21,8 @@ JOB_CONF = {
 def build_session(master: str | None = None, app_name: str = "docket",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the job settings applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in JOB_CONF.items():

@@ -15,7 +15,8 @@ from docket.session import build_session
 
 # Python workers import the package too, so they need the repository on their path.
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
+TESTS = os.path.join(ROOT, "tests")
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, TESTS, os.environ.get("PYTHONPATH", "")] if p)
 
 
 def data_dir(scale: str) -> str:
