@@ -161,8 +161,9 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     from docket.operators import sinks
     from docket.session import run_folder
 
-    lines = dashboard_lines(spark, folder, as_of, run_ts)
     folder_out = target or run_folder(spark, "ams_dashboard_report")
+    dashboard_lines(spark, folder, as_of, run_ts).write.mode("overwrite").parquet(f"{folder_out}.lines")
+    lines = spark.read.parquet(f"{folder_out}.lines")
     doc = lines.agg(report.report_text(lines).alias("data")).select(
         F.lit(0).cast("long").alias("request_id"),
         F.lit(f"ams_dashboard_{run_ts:%Y%m%d%H%M%S}.txt").alias("document_id"), "data")
