@@ -68,14 +68,14 @@ def check_summary(tasks: DataFrame) -> DataFrame:
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(CHECK_FAILED_MESSAGE)).alias("message"))
 
 
-# Reference SQL (DuckDB) of the latest task per job key.
+# Expected-result SQL (DuckDB) of the latest task per job key.
 LATEST_TASK_SQL = """
 SELECT job_key, task_id, created_at, last_updated_at, status, message, meta_data
 FROM scheduler_tasks
 QUALIFY row_number() OVER (PARTITION BY job_key ORDER BY created_at DESC, task_id DESC) = 1
 """
 
-# Reference SQL (DuckDB) of the check section row.
+# Expected-result SQL (DuckDB) of the check section row.
 CHECK_SUMMARY_SQL = """
 WITH t AS (
     SELECT meta_data AS m FROM scheduler_tasks WHERE job_key = 'PNC_BATCH'

@@ -99,7 +99,7 @@ _LOOKBACK_SQL = """(CASE WHEN dayofweek(DATE '$as_of') = 2
             THEN CAST(DATE '$as_of' - INTERVAL 3 DAY AS TIMESTAMP)
             ELSE CAST(DATE '$as_of' - INTERVAL 1 DAY AS TIMESTAMP) END)"""
 
-# Reference SQL (DuckDB) of the automatic letter counts.
+# Expected-result SQL (DuckDB) of the automatic letter counts.
 AUTO_LETTER_COUNTS_SQL = """
 SELECT t.type, CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM (VALUES ('Withdrawal', 'RDIS', 1), ('Confirmation', 'RRES', 2)) AS t(type, code, ord)
@@ -110,7 +110,7 @@ LEFT JOIN (
 ORDER BY t.ord
 """
 
-# Reference SQL (DuckDB) of the daily counts per form.
+# Expected-result SQL (DuckDB) of the daily counts per form.
 DAILY_FORM_COUNTS_SQL = f"""
 SELECT form_type, CAST(creation_date AS DATE) AS creation_day, CAST(count(juror_no) AS BIGINT) AS count
 FROM bulk_print_data
@@ -118,7 +118,7 @@ WHERE creation_date >= {_LOOKBACK_SQL}
 GROUP BY form_type, CAST(creation_date AS DATE)
 """
 
-# Reference SQL (DuckDB) of the dimension joined to the daily counts.
+# Expected-result SQL (DuckDB) of the dimension joined to the daily counts.
 FORMS_WITH_COUNTS_SQL = f"""
 SELECT f.form_type, f.dir_name, c.creation_day, c.count
 FROM t_form_attr f LEFT JOIN ({DAILY_FORM_COUNTS_SQL}) c ON f.form_type = c.form_type
@@ -137,7 +137,7 @@ _LABEL_SQL = """CASE form_type
     WHEN '5229A' THEN 'DEFERRED ENGLISH' WHEN '5229AC' THEN 'DEFERRED WELSH'
     ELSE 'UNKNOWN' END"""
 
-# Reference SQL (DuckDB) of the print backlog.
+# Expected-result SQL (DuckDB) of the print backlog.
 LETTERS_TO_PRINT_SQL = f"""
 SELECT form_type AS type, {_LABEL_SQL} AS description,
        CAST(coalesce(sum(count), 0) AS BIGINT) AS count

@@ -248,22 +248,22 @@ def retention_purge(content: DataFrame, payments: DataFrame, cutoff: dt.datetime
     return kept_docs, kept_payments, gone_docs, gone_payments
 
 
-# Reference SQL (DuckDB) of the unsent documents of a channel.
+# Expected-result SQL (DuckDB) of the unsent documents of a channel.
 PENDING_DOCUMENTS_SQL = """
 SELECT request_id, document_id, data, failed_file_transfer FROM content_store
 WHERE file_type = '$file_type' AND date_sent IS NULL
 """
 
-# Reference SQL (DuckDB) of the unsent documents whose last transfer failed.
+# Expected-result SQL (DuckDB) of the unsent documents whose last transfer failed.
 FAILED_DOCUMENTS_SQL = PENDING_DOCUMENTS_SQL + " AND coalesce(failed_file_transfer, false)"
 
-# Reference SQL (DuckDB) of the pending documents with undeliverable names.
+# Expected-result SQL (DuckDB) of the pending documents with undeliverable names.
 MISNAMED_DOCUMENTS_SQL = """
 SELECT request_id, document_id FROM content_store
 WHERE file_type = '$file_type' AND date_sent IS NULL AND NOT regexp_full_match(document_id, '$pattern')
 """
 
-# Reference SQL (DuckDB) of the purge audit counts.
+# Expected-result SQL (DuckDB) of the purge audit counts.
 RETENTION_PURGE_SQL = """
 WITH gone AS (SELECT * FROM content_store WHERE date_sent < TIMESTAMP '$cutoff'),
 kept AS (SELECT * FROM content_store WHERE NOT coalesce(date_sent < TIMESTAMP '$cutoff', false)),

@@ -64,7 +64,7 @@ def payment_grand_total(totals: DataFrame) -> DataFrame:
         F.when(empty, F.lit(NO_PAYMENTS_MESSAGE)).alias("message"))
 
 
-# Reference SQL (DuckDB) of the payments matched to sent payment files.
+# Expected-result SQL (DuckDB) of the payments matched to sent payment files.
 SENT_PAYMENTS_SQL = """
 SELECT payment_id, creation_date, expense_total, expense_file_name FROM payment_data
 WHERE creation_date >= CAST(DATE '$as_of' - INTERVAL 1 DAY AS TIMESTAMP)
@@ -74,14 +74,14 @@ WHERE creation_date >= CAST(DATE '$as_of' - INTERVAL 1 DAY AS TIMESTAMP)
       AND date_on_q_for_send >= CAST(DATE '$as_of' - INTERVAL 1 DAY AS TIMESTAMP))
 """
 
-# Reference SQL (DuckDB) of the totals per payment creation time.
+# Expected-result SQL (DuckDB) of the totals per payment creation time.
 PAYMENT_TOTALS_SQL = f"""
 SELECT creation_date, strftime(creation_date, '%d/%m/%Y') AS date,
        CAST(coalesce(sum(expense_total), 0) AS DECIMAL(28,2)) AS amount
 FROM ({SENT_PAYMENTS_SQL}) s GROUP BY creation_date
 """
 
-# Reference SQL (DuckDB) of the single Expenses row.
+# Expected-result SQL (DuckDB) of the single Expenses row.
 PAYMENT_GRAND_TOTAL_SQL = f"""
 SELECT 'Payment file total' AS type,
        CASE WHEN count(*) = 0 THEN 'ERROR' ELSE strftime(max(creation_date), '%d/%m/%Y') END AS date,

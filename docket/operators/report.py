@@ -113,14 +113,14 @@ def report_text(lines: DataFrame) -> Column:
     return F.array_join(F.transform(ordered, lambda x: x["line"]), "\n")
 
 
-# Reference SQL (DuckDB) of the certificate rows.
+# Expected-result SQL (DuckDB) of the certificate rows.
 EXPIRY_SECTION_SQL = """
 SELECT name, coalesce(strftime(not_after, '%a %b %d %H:%M:%S UTC %Y'), 'Not Found') AS expiry_date,
        'OK' AS status
 FROM certificates ORDER BY name
 """
 
-# Reference SQL (DuckDB) of the freshness rows.
+# Expected-result SQL (DuckDB) of the freshness rows.
 SECTION_FRESHNESS_SQL = """
 WITH t AS (SELECT last_updated_at FROM scheduler_tasks WHERE job_key = 'PNC_BATCH'
            ORDER BY created_at DESC, task_id DESC LIMIT 1)

@@ -191,7 +191,7 @@ def dispatch_summary(candidates: DataFrame, job_key: str, task_id: int, size: in
         n.cast("long").alias("total_checks_requested"), b.alias("total_batches_requested"))
 
 
-# Reference SQL (DuckDB) of the completeness split.
+# Expected-result SQL (DuckDB) of the completeness split.
 _BLANK = r"regexp_full_match(coalesce({c}, ''), '[\s\x{{0B}}\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}]*')"
 COMPLETENESS_SPLIT_SQL = f"""
 WITH m AS (
@@ -203,7 +203,7 @@ WITH m AS (
 SELECT juror_number, len(missing) = 0 AS complete, missing FROM m
 """
 
-# Reference SQL (DuckDB) of the status change set.
+# Expected-result SQL (DuckDB) of the status change set.
 STATUS_TRANSITIONS_SQL = f"""
 WITH s AS (
     SELECT juror_number, police_check AS old_status,
@@ -217,7 +217,7 @@ SELECT * FROM s WHERE new_status IS NOT NULL
 _COMPLETE = f"""NOT ({_BLANK.format(c='post_code')} OR {_BLANK.format(c='first_name')}
                   OR date_of_birth IS NULL)"""
 
-# Reference SQL (DuckDB) of the batch assignment.
+# Expected-result SQL (DuckDB) of the batch assignment.
 ASSIGN_BATCHES_SQL = f"""
 WITH r AS (
     SELECT juror_number, row_number() OVER (ORDER BY juror_number) - 1 AS rk
@@ -225,7 +225,7 @@ WITH r AS (
 SELECT juror_number, CAST(rk // $size AS BIGINT) AS batch_no, CAST(rk % $size AS INTEGER) AS position FROM r
 """
 
-# Reference SQL (DuckDB) of the rule counts.
+# Expected-result SQL (DuckDB) of the rule counts.
 REQUEST_VIOLATION_COUNTS_SQL = f"""
 WITH q AS (
     SELECT juror_number, strftime(date_of_birth, '%d-%m-%Y') AS dob, post_code, first_name, last_name
@@ -251,7 +251,7 @@ FROM v CROSS JOIN
 ORDER BY r.i
 """
 
-# Reference SQL (DuckDB) of the task seed counters.
+# Expected-result SQL (DuckDB) of the task seed counters.
 DISPATCH_TOTALS_SQL = f"""
 WITH c AS (SELECT count(*) AS n FROM pnc_candidates WHERE {_COMPLETE})
 SELECT CASE WHEN n = 0 THEN 'SUCCESS' ELSE 'PROCESSING' END AS status,

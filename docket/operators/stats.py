@@ -136,7 +136,7 @@ def day_range(as_of: dt.date, days_back: int = 1) -> Column:
             & (F.col("date_created") < ntz(day_start(d, days_back - 1))))
 
 
-# Reference SQL (DuckDB) of the monthly recount by history code.
+# Expected-result SQL (DuckDB) of the monthly recount by history code.
 MONTHLY_COUNTS_SQL = """
 SELECT CAST(date_trunc('month', date_created) AS DATE) AS month, history_code, CAST(count(*) AS BIGINT) AS count
 FROM juror_history
@@ -144,7 +144,7 @@ WHERE date_created >= CAST(date_trunc('month', DATE '$as_of') - INTERVAL $months
 GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB) of the unextracted-letters snapshot.
+# Expected-result SQL (DuckDB) of the unextracted-letters snapshot.
 SNAPSHOT_COUNTS_SQL = """
 SELECT DATE '$as_of' AS snapshot_date, form_type, CAST(count(*) AS BIGINT) AS count
 FROM bulk_print_data WHERE extracted_flag = 'N' GROUP BY form_type

@@ -1,4 +1,4 @@
-"""Daily report parts against reference SQL and the documented examples."""
+"""Daily report parts against expected-result SQL and the documented examples."""
 
 from __future__ import annotations
 
