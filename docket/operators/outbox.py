@@ -210,8 +210,10 @@ def pack_payment_documents(payments: DataFrame, run_ts: dt.datetime, row_limit:
 def append_documents(content: DataFrame, docs: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The outbox with new unsent documents appended under new request ids."""
     top = content.agg(F.coalesce(F.max("request_id"), F.lit(0)).alias("_top"))
+    # Names of one run share a long stamp; the first 24 characters reach the
+    # chunk number, so ranking buckets stay small.
     ranked = ordered_rank(docs.select("document_id", "file_type", "data"), ["document_id"],
-                          F.substring("document_id", 1, 12), None, "_seq")
+                          F.substring("document_id", 1, 24), None, "_seq")
     # The top id is a single row: attach it by a constant key.
     new = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(top.withColumn("_k", F.lit(1))), "_k").select(
         (F.col("_top") + F.col("_seq") + 1).cast("long").alias("request_id"),
