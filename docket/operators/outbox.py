@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.functions import codes
@@ -197,7 +197,16 @@ def pack_payment_documents(payments: DataFrame, run_ts: dt.datetime, row_limit:
                        F.coalesce(F.col("expense_total").cast("string"), F.lit("")))
     docs = chunked.groupBy("loc_code", "chunk_no").agg(
         F.array_sort(F.collect_list(F.struct(F.col("payment_id"), line.alias("line")))).alias("lines"))
-    numbered = ordered_rank(docs, ["loc_code", "chunk_no"], F.col("loc_code"), None, "doc_no")
+    # Documents are numbered in (location, chunk) order. A location's first
+    # number follows the documents of the locations before it; that offset
+    # comes from one count per location, so the documents and their lines
+    # are never sorted together.
+    per_loc = chunked.groupBy("loc_code").agg(F.max("chunk_no").alias("_last"))
+    earlier = Window.orderBy(F.col("loc_code").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_loc.select(F.col("loc_code").alias("_loc"),
+                             F.coalesce(F.sum(F.col("_last") + 1).over(earlier), F.lit(0)).alias("_offset"))
+    numbered = (docs.join(offsets, docs["loc_code"].eqNullSafe(offsets["_loc"]))
+                .withColumn("doc_no", (F.col("_offset") + F.col("chunk_no")).cast("long")))
     millis = int(run_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     return numbered.select(
         F.format_string("%d_%013d.dat", F.col("doc_no") + 1, F.lit(millis)).alias("document_id"),
