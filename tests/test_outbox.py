@@ -184,3 +184,11 @@ def test_payment_packing_stamps_every_unpacked_payment(spark, medium):
     import re
     assert len(set(names)) == len(names)
     assert all(re.fullmatch(codes.CHANNEL_PATTERNS["PAYMENT"], n) for n in names)
+
+
+def test_payment_documents_are_numbered_consecutively_by_location_and_chunk(spark, medium):
+    from docket.sources.tables import Tables
+    docs = outbox.pack_payment_documents(Tables(spark, medium).payment_data, RUN, 50).collect()
+    numbers = {(d.loc_code, d.chunk_no): int(d.document_id.split("_")[0]) for d in docs}
+    in_order = sorted(numbers, key=lambda k: ("" if k[0] is None else "\x01" + k[0], k[1]))
+    assert [numbers[k] for k in in_order] == list(range(1, len(docs) + 1))
