@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import stats
+from docket.plans.budget import Budget
 from docket.plans.calendar import AS_OF
 from docket.session import run_folder
 from docket.sources.tables import Tables
@@ -27,6 +28,8 @@ HOUSEKEEPING_CUTOFF = dt.datetime(2024, 1, 15)
 DIGITAL_CUTOFF = dt.datetime(2024, 2, 1)
 TRANSFER_FROM, TRANSFER_TO = "415", "416"
 TRANSFER_DUE = dt.datetime(2024, 3, 1)
+# Time budget of one purge run, in seconds.
+HOUSEKEEPING_SECONDS = 240
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,41 +163,68 @@ def performance_stats_refresh(spark: SparkSession, folder: str, as_of: dt.date =
                                           "status string, message string")
 
 
+def _audit_row(status: str, **counts: DataFrame) -> DataFrame:
+    """One audit row from single-row count frames, each holding one column
+    named by its keyword, followed by the status. The frames are stacked and
+    folded by one global aggregate, so no join is needed."""
+    stacked = None
+    for name, frame in counts.items():
+        part = frame.select(F.lit(name).alias("_m"), F.col(frame.columns[0]).cast("long").alias("_v"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.agg(*[F.max(F.when(F.col("_m") == name, F.col("_v"))).alias(name) for name in counts]) \
+        .withColumn("status", F.lit(status))
+
+
 def housekeeping_standard(spark: SparkSession, folder: str, cutoff: dt.datetime = HOUSEKEEPING_CUTOFF,
-                          courts: tuple | None = None, out: str | None = None) -> DataFrame:
+                          courts: tuple | None = None, max_seconds: float | None = HOUSEKEEPING_SECONDS,
+                          out: str | None = None) -> DataFrame:
     """Purge the history of jurors inactive since before ``cutoff``.
 
     With ``courts``, only jurors whose latest pool belongs to one of them.
-    Writes the surviving history; returns one audit row.
+    Writes the surviving history and returns one audit row. The run stops
+    when ``max_seconds`` are spent; it then writes no surviving history,
+    purges nothing and reports TIMED_OUT.
     """
     out = out or run_folder(spark, "housekeeping_standard")
     history = _history(spark, folder)
+    total = history.agg(F.count(F.lit(1)).alias("rows"))
     expired = stats.expired_jurors(history, cutoff, list(courts) if courts else None)
-    expired.write.mode("overwrite").parquet(f"{out}/expired_jurors")
-    expired = spark.read.parquet(f"{out}/expired_jurors")
-    history.join(expired, "juror_no", "left_anti").write.mode("overwrite").parquet(f"{out}/juror_history")
+
+    def survivors():
+        gone = spark.read.parquet(f"{out}/expired_jurors")
+        history.join(gone, "juror_no", "left_anti").write.mode("overwrite").parquet(f"{out}/juror_history")
+
+    with Budget(spark, max_seconds, "housekeeping_standard") as budget:
+        budget.run(lambda: expired.write.mode("overwrite").parquet(f"{out}/expired_jurors"))
+        budget.run(survivors)
+    if budget.expired:
+        nothing = spark.range(1).select(F.lit(0).alias("n"))
+        return _audit_row(budget.status, jurors_purged=nothing, rows_purged=nothing, rows_kept=total)
     kept = spark.read.parquet(f"{out}/juror_history").agg(F.count(F.lit(1)).alias("rows_kept"))
-    total = history.agg(F.count(F.lit(1)).alias("rows"))
-    jurors = expired.agg(F.count(F.lit(1)).alias("jurors_purged"))
-    row = jurors.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k") \
-        .join(kept.withColumn("_k", F.lit(1)), "_k")
-    return row.select("jurors_purged", (F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept")
+    jurors = spark.read.parquet(f"{out}/expired_jurors").agg(F.count(F.lit(1)).alias("jurors_purged"))
+    row = _audit_row(budget.status, jurors_purged=jurors, rows=total, rows_kept=kept)
+    return row.select("jurors_purged", (F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept",
+                      "status")
 
 
 def housekeeping_digital(spark: SparkSession, folder: str, cutoff: dt.datetime = DIGITAL_CUTOFF,
-                         out: str | None = None) -> DataFrame:
+                         max_seconds: float | None = HOUSEKEEPING_SECONDS, out: str | None = None) -> DataFrame:
     """Purge online reply records (replies by the SYSTEM user) older than
-    ``cutoff``. Writes the surviving history; returns one audit row."""
+    ``cutoff``. Writes the surviving history and returns one audit row; when
+    ``max_seconds`` are spent first, nothing is purged and the row says
+    TIMED_OUT."""
     out = out or run_folder(spark, "housekeeping_digital")
     history = _history(spark, folder)
     expired = F.coalesce((F.col("history_code") == stats.RESPONSE) & (F.col("user_id") == stats.AUTO_USER)
                          & (F.col("date_created") < F.lit(cutoff).cast("timestamp_ntz")), F.lit(False))
-    history.where(~expired).write.mode("overwrite").parquet(f"{out}/juror_history")
-    kept = spark.read.parquet(f"{out}/juror_history")
-    audit = history.agg(F.count(F.lit(1)).alias("rows"), F.count_if(expired).alias("rows_purged"))
-    return audit.withColumn("_k", F.lit(1)).join(
-        kept.agg(F.count(F.lit(1)).alias("rows_kept")).withColumn("_k", F.lit(1)), "_k").select(
-        "rows_purged", "rows_kept")
+    with Budget(spark, max_seconds, "housekeeping_digital") as budget:
+        budget.run(lambda: history.where(~expired).write.mode("overwrite").parquet(f"{out}/juror_history"))
+    total = history.agg(F.count(F.lit(1)).alias("rows"))
+    if budget.expired:
+        return _audit_row(budget.status, rows_purged=spark.range(1).select(F.lit(0).alias("n")), rows_kept=total)
+    kept = spark.read.parquet(f"{out}/juror_history").agg(F.count(F.lit(1)).alias("rows_kept"))
+    row = _audit_row(budget.status, rows=total, rows_kept=kept)
+    return row.select((F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept", "status")
 
 
 def ownership_transfer(spark: SparkSession, folder: str, from_court: str = TRANSFER_FROM,

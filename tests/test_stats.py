@@ -66,3 +66,28 @@ def test_transfer_moves_every_row_of_due_pools(spark, medium, scratch_dir):
 def test_performance_refresh_runs_all(spark, medium, scratch_dir):
     rows = job.performance_stats_refresh(spark, medium, out=scratch_dir).collect()
     assert [r.status for r in rows] == ["SUCCESS"] * 8
+
+
+def test_housekeeping_reports_success_with_status(spark, medium, scratch_dir):
+    audit = job.housekeeping_digital(spark, medium, out=scratch_dir).collect()[0]
+    assert audit.status == "SUCCESS"
+    total = spark.read.parquet(f"{medium}/juror_history.parquet").count()
+    assert audit.rows_purged + audit.rows_kept == total
+
+
+def test_housekeeping_out_of_time_purges_nothing(spark, medium, scratch_dir):
+    import os
+    audit = job.housekeeping_standard(spark, medium, max_seconds=0, out=scratch_dir).collect()[0]
+    total = spark.read.parquet(f"{medium}/juror_history.parquet").count()
+    assert (audit.status, audit.jurors_purged, audit.rows_purged, audit.rows_kept) == ("TIMED_OUT", 0, 0, total)
+    assert not os.path.exists(f"{scratch_dir}/juror_history")
+
+
+def test_budget_cancels_a_running_step(spark):
+    from docket.plans.budget import Budget
+    endless = spark.range(0, 1 << 40, numPartitions=4).selectExpr("sum(id % 7) AS s")
+    with Budget(spark, 2, "test") as budget:
+        finished = budget.run(endless.collect)
+    assert not finished and budget.status == "TIMED_OUT"
+    # Jobs after the budget run normally.
+    assert spark.range(10).count() == 10
