@@ -131,10 +131,12 @@ def dashboard_lines(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     return report.assemble(spark, run_ts, sections)
 
 
-def dashboard_run_result(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Overall status and message of a report run, rolled up from its sections."""
-    _, check, expenses = _sections(spark, folder, as_of, run_ts)
+def _run_result(spark: SparkSession, check: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Roll the sections' results into the run's status and message.
+
+    The letters, print backlog and certificate sections always succeed; the
+    check and expenses sections carry their own status and message.
+    """
     passed = spark.createDataFrame([("SUCCESS", None)], "status string, message string")
     parts = [passed.select(F.lit(1).alias("seq"), "*"),
              passed.select(F.lit(2).alias("seq"), "*"),
@@ -150,19 +152,28 @@ def dashboard_run_result(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     return rollup.rollup(steps, ["run"], ["seq"]).select("status", "message")
 
 
+def dashboard_run_result(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Overall status and message of a report run, rolled up from its sections."""
+    _, check, expenses = _sections(spark, folder, as_of, run_ts)
+    return _run_result(spark, check, expenses)
+
+
 def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                          run_ts: dt.datetime = RUN_TS, target: str | None = None) -> DataFrame:
     """Build the daily report, write it as one text file and return its lines.
 
     The file goes to ``target`` or to a fresh run folder below the shared
-    checkpoint folder; its lines are in order with no final newline. The run
-    status is FAILED when a section failed, and the other sections still print.
+    checkpoint folder; its lines are in order with no final newline. The run's
+    status and message (FAILED when a section failed; the other sections
+    still print) are stored beside it in ``<folder>.result``.
     """
     from docket.operators import sinks
     from docket.session import run_folder
 
     folder_out = target or run_folder(spark, "ams_dashboard_report")
-    dashboard_lines(spark, folder, as_of, run_ts).write.mode("overwrite").parquet(f"{folder_out}.lines")
+    sections, check, expenses = _sections(spark, folder, as_of, run_ts)
+    report.assemble(spark, run_ts, sections).write.mode("overwrite").parquet(f"{folder_out}.lines")
     lines = spark.read.parquet(f"{folder_out}.lines")
     doc = lines.agg(report.report_text(lines).alias("data")).select(
         F.lit(0).cast("long").alias("request_id"),
@@ -171,6 +182,9 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     failed = receipts.where(~F.col("ok")).count()
     if failed:
         raise RuntimeError(f"report file could not be written to {folder_out}")
+    # The run's status and message go beside the report; a failed section
+    # makes the run FAILED while every other section is still printed.
+    _run_result(spark, check, expenses).write.mode("overwrite").parquet(f"{folder_out}.result")
     return lines
 
 

@@ -117,3 +117,20 @@ def test_setting_lookup(spark, small):
     assert [r.value for r in job.dashboard_log_location(spark, small).collect()] == ["/var/log/ams/alt"]
     with pytest.raises(Exception):
         job.dashboard_log_location(spark, small, "no_such_setting").collect()
+
+
+def test_dashboard_report_file_and_failed_status(spark, medium, scratch_dir):
+    import glob
+    import os
+    target = os.path.join(scratch_dir, "report")
+    late = dt.date(2030, 1, 1)
+    lines = job.ams_dashboard_report(spark, medium, late, target=target).orderBy("section_no", "line_no").collect()
+    (path,) = glob.glob(os.path.join(target, "*.txt"))
+    with open(path, encoding="utf-8") as f:
+        text = f.read()
+    assert text == "\n".join(r.line for r in lines)
+    result = spark.read.parquet(f"{target}.result").collect()
+    assert [(r.status, r.message) for r in result] == \
+        [(r.status, r.message) for r in job.dashboard_run_result(spark, medium, late).collect()]
+    assert result[0].status == "FAILED"
+    assert "[Certificates]" in text and "Payment file total,ERROR,ERROR" in text
