@@ -21,52 +21,56 @@ def status_priority(col: Column) -> Column:
     return F.array_position(F.array(*[F.lit(s) for s in codes.RUN_STATUSES]), col)
 
 
-def merge_maps(maps: Column) -> Column:
-    """Union of an ordered array of maps; a later non-null value wins a key."""
-    present = F.filter(maps, lambda m: m.isNotNull())
-    keys = F.array_distinct(F.flatten(F.transform(present, lambda m: F.map_keys(m))))
-
-    def last_value(k):
-        holders = F.filter(present, lambda m: F.element_at(m, k).isNotNull())
-        return F.struct(k.alias("key"), F.element_at(F.element_at(holders, -1), k).alias("value"))
-
-    entries = F.filter(F.transform(keys, last_value), lambda e: e["value"].isNotNull())
-    return F.map_from_entries(entries)
-
-
-def by_order(a, b):
-    """Comparator of structs on their ``o`` field, for ``array_sort``."""
-    return F.when(a["o"] < b["o"], -1).when(a["o"] > b["o"], 1).otherwise(0)
+def _ordered_join(col: str, order_cols: list[str], separator: str) -> Column:
+    """``col`` values of a group joined in step order, nulls skipped."""
+    order = ", ".join(f"`{c}`" for c in order_cols)
+    sep = separator.replace("\\", "\\\\").replace("'", "\\'")
+    return F.expr(f"listagg(`{col}`, '{sep}') WITHIN GROUP (ORDER BY {order})")
+
+
+def merged_counters(steps: DataFrame, group_cols: list[str], order: Column) -> DataFrame:
+    """Per group, the union of the steps' counter maps, a later non-null value
+    winning a key. Entries are merged per (group, key), so a group with very
+    many steps is never gathered into one row before the merge."""
+    entries = steps.select(*group_cols, order.alias("_o"),
+                           F.explode("meta_data").alias("_key", "_value"))
+    last = (entries.groupBy(*group_cols, "_key")
+            .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_o"))).alias("_value"))
+            .where(F.col("_value").isNotNull()))
+    return last.groupBy(*group_cols).agg(
+        F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias("_merged"))
 
 
 def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
            keep: list[str] | None = None) -> DataFrame:
     """One result per group of step results.
 
-    ``steps`` has status, message, error and meta_data columns. The steps of a
-    group are few (the steps of one job run), so they are gathered into one
-    ordered array per group and folded with higher-order functions in the JVM.
+    ``steps`` has status, message, error and meta_data columns. Status,
+    error and the single-step case come from grouped aggregates that combine
+    map-side; messages are joined in order by one ordered string aggregate;
+    counter maps are merged per key. No group's steps are gathered whole.
     """
     keep = keep or []
     order = F.struct(*[F.col(c) for c in order_cols])
-    step = F.struct(order.alias("o"), F.col("status").alias("status"), F.col("message").alias("message"),
-                    F.col("error").alias("error"), F.col("meta_data").alias("meta_data"))
-    agg = [F.array_sort(F.collect_list(step), by_order).alias("steps"),
-           F.max_by(F.col("status"), status_priority(F.col("status"))).alias("status"),
-           F.max_by(F.col("error"), F.when(F.col("error").isNotNull(), order)).alias("error")]
-    agg += [F.min_by(F.col(c), order).alias(c) for c in keep]
-    grouped = steps.groupBy(*group_cols).agg(*agg)
-    s = F.col("steps")
-    messages = F.transform(F.filter(s, lambda x: ~is_blank(x["message"])), lambda x: x["message"])
-    joined = F.when(F.size(messages) > 0, F.array_join(messages, MESSAGE_SEPARATOR))
-    single = F.size(s) == 1
-    return grouped.select(
+    first = F.struct(F.col("status").alias("status"), F.col("message").alias("message"),
+                     F.col("error").alias("error"), F.col("meta_data").alias("meta_data"))
+    grouped = steps.withColumn("_m", F.when(~is_blank(F.col("message")), F.col("message"))).groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(first, order).alias("_first"),
+        F.max_by(F.col("status"), status_priority(F.col("status"))).alias("status"),
+        F.max_by(F.col("error"), F.when(F.col("error").isNotNull(), order)).alias("error"),
+        _ordered_join("_m", order_cols, MESSAGE_SEPARATOR).alias("_joined"),
+        *[F.min_by(F.col(c), order).alias(c) for c in keep])
+    merged = merged_counters(steps, group_cols, order)
+    out = grouped.join(merged, group_cols, "left")
+    single = F.col("_n") == 1
+    return out.select(
         *group_cols, *keep,
-        F.when(single, s[0]["status"]).otherwise(F.col("status")).alias("status"),
-        F.when(single, s[0]["message"]).otherwise(joined).alias("message"),
-        F.when(single, s[0]["error"]).otherwise(F.col("error")).alias("error"),
-        F.when(single, s[0]["meta_data"])
-        .otherwise(merge_maps(F.transform(s, lambda x: x["meta_data"]))).alias("meta_data"))
+        F.when(single, F.col("_first.status")).otherwise(F.col("status")).alias("status"),
+        F.when(single, F.col("_first.message")).otherwise(F.col("_joined")).alias("message"),
+        F.when(single, F.col("_first.error")).otherwise(F.col("error")).alias("error"),
+        F.when(single, F.col("_first.meta_data"))
+        .otherwise(F.coalesce(F.col("_merged"), F.create_map().cast("map<string,string>"))).alias("meta_data"))
 
 
 def job_result_rollup(step_results: DataFrame) -> DataFrame:
