@@ -42,15 +42,18 @@ def merged_counters(steps: DataFrame, group_cols: list[str], order: Column) -> D
 
 
 def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
-           keep: list[str] | None = None) -> DataFrame:
+           keep: list[str] | None = None, extra: list[Column] | None = None) -> DataFrame:
     """One result per group of step results.
 
     ``steps`` has status, message, error and meta_data columns. Status,
     error and the single-step case come from grouped aggregates that combine
     map-side; messages are joined in order by one ordered string aggregate;
     counter maps are merged per key. No group's steps are gathered whole.
+    ``keep`` columns take the first step's value; ``extra`` aggregates are
+    computed in the same pass and returned after the result columns.
     """
     keep = keep or []
+    extra = extra or []
     order = F.struct(*[F.col(c) for c in order_cols])
     first = F.struct(F.col("status").alias("status"), F.col("message").alias("message"),
                      F.col("error").alias("error"), F.col("meta_data").alias("meta_data"))
@@ -60,7 +63,8 @@ def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
         F.max_by(F.col("status"), status_priority(F.col("status"))).alias("status"),
         F.max_by(F.col("error"), F.when(F.col("error").isNotNull(), order)).alias("error"),
         _ordered_join("_m", order_cols, MESSAGE_SEPARATOR).alias("_joined"),
-        *[F.min_by(F.col(c), order).alias(c) for c in keep])
+        *[F.min_by(F.col(c), order).alias(c) for c in keep], *extra)
+    extra_names = grouped.columns[len(grouped.columns) - len(extra):]
     merged = merged_counters(steps, group_cols, order)
     out = grouped.join(merged, group_cols, "left")
     single = F.col("_n") == 1
@@ -70,10 +74,44 @@ def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
         F.when(single, F.col("_first.message")).otherwise(F.col("_joined")).alias("message"),
         F.when(single, F.col("_first.error")).otherwise(F.col("error")).alias("error"),
         F.when(single, F.col("_first.meta_data"))
-        .otherwise(F.coalesce(F.col("_merged"), F.create_map().cast("map<string,string>"))).alias("meta_data"))
+        .otherwise(F.coalesce(F.col("_merged"), F.create_map().cast("map<string,string>"))).alias("meta_data"),
+        *extra_names)
 
 
 def job_result_rollup(step_results: DataFrame) -> DataFrame:
-    """One result per job run, steps ordered by step number then result id."""
-    return (rollup(step_results, ["run_id"], ["step_no", "result_id"], keep=["job_name"])
-            .select("run_id", "job_name", "status", "message", "error", "meta_data"))
+    """One result per job run, steps ordered by step number then result id,
+    with the time its last step finished."""
+    return (rollup(step_results, ["run_id"], ["step_no", "result_id"], keep=["job_name"],
+                   extra=[F.max("finished_at").alias("finished_at")])
+            .select("run_id", "job_name", "status", "message", "error", "meta_data", "finished_at"))
+
+
+def report_to_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """The next snapshot of the scheduler tasks with each run's result reported.
+
+    A run reports to the task of its job (``job_key`` = ``job_name``) whose
+    id is the run id. The task takes the run's status (its own when the run
+    has none) and message, its counters overlaid by the run's, and the time
+    the run finished when later. Tasks without a run are unchanged; ``_changed``
+    marks the reported ones.
+    """
+    res = results.select(F.col("job_name").alias("job_key"), F.col("run_id").alias("task_id"),
+                         F.lit(True).alias("_hit"), F.col("status").alias("_status"),
+                         F.col("message").alias("_message"), F.col("meta_data").alias("_meta"),
+                         F.col("finished_at").alias("_finished"))
+    joined = tasks.join(res, ["job_key", "task_id"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    empty = F.create_map().cast("map<string,string>")
+    run_meta = F.coalesce(F.col("_meta"), empty)
+    overlaid = F.map_concat(
+        F.map_filter(F.coalesce(F.col("meta_data"), empty), lambda k, v: ~F.array_contains(F.map_keys(run_meta), k)),
+        run_meta)
+    new = {
+        "status": F.coalesce(F.col("_status"), F.col("status")),
+        "message": F.col("_message"),
+        "meta_data": overlaid,
+        "last_updated_at": F.greatest(F.col("last_updated_at"), F.col("_finished")),
+    }
+    cols = [F.when(hit, new[c]).otherwise(F.col(c)).cast(tasks.schema[c].dataType).alias(c) if c in new
+            else F.col(c) for c in tasks.columns]
+    return joined.select(*cols, hit.alias("_changed"))

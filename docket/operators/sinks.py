@@ -16,6 +16,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 WRITE_RECEIPT = "request_id long, document_id string, ok boolean, error string, n_bytes long"
 DELIVERY_RECEIPT = "request_id long, document_id string, file_type string, delivered boolean, attempts int"
@@ -231,3 +232,15 @@ def keyed_update(target: DataFrame, changes: DataFrame, keys: list[str], updates
         else:
             cols.append(F.col(c))
     return joined.select(*cols, hit.alias("_changed"))
+
+
+def split_write(df: DataFrame, ok, path: str) -> DataFrame:
+    """Write ``df`` in one pass as two folders below ``path``:
+    ``outcome=accepted`` for rows where ``ok`` holds and ``outcome=quarantine``
+    for the rest. Returns the written rows, read back, without the outcome."""
+    ok = F.col(ok) if isinstance(ok, str) else ok
+    outcome = F.when(F.coalesce(ok, F.lit(False)), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    df.withColumn("outcome", outcome).write.partitionBy("outcome").mode("overwrite").parquet(path)
+    # The schema is given, so a run with no rows reads back as empty.
+    schema = StructType([*df.schema.fields, StructField("outcome", StringType())])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)

@@ -25,20 +25,34 @@ def completeness_split(spark: SparkSession, folder: str) -> DataFrame:
     return screening.completeness_split(_candidates(spark, folder))
 
 
-def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.status_transitions(_candidates(spark, folder))
+def status_transitions(spark: SparkSession, folder: str, sender=None, out: str | None = None) -> DataFrame:
+    """The status change set, written below ``out`` and sent as one status
+    update per changed juror (in juror-number order, stopping at the first
+    failure). Returns the change set."""
+    out = out or run_folder(spark, "status_transitions")
+    screening.status_transitions(_candidates(spark, folder)).write.mode("overwrite").parquet(f"{out}/status_changes")
+    changes = spark.read.parquet(f"{out}/status_changes")
+    _send_status_updates(changes, sender or SpoolSender(f"{out}/spool"), f"{out}/receipts_updates")
+    return changes
 
 
 def check_requests(spark: SparkSession, folder: str) -> DataFrame:
     return screening.check_requests(_candidates(spark, folder))
 
 
-def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.validate_requests(check_requests(spark, folder))
+def validate_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Audit every check request. The requests are written in one pass below
+    ``out``: valid ones to ``requests/outcome=accepted``, the others with
+    their violations to ``requests/outcome=quarantine``."""
+    out = out or run_folder(spark, "validate_requests")
+    requests = check_requests(spark, folder)
+    v = screening.request_violations(requests)
+    audited = requests.select("*", (F.size(v) == 0).alias("valid"), v.alias("violations"))
+    return sinks.split_write(audited, "valid", f"{out}/requests").select("juror_number", "valid", "violations")
 
 
 def request_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.request_violation_counts(validate_requests(spark, folder))
+    return screening.request_violation_counts(screening.validate_requests(check_requests(spark, folder)))
 
 
 def assign_batches(spark: SparkSession, folder: str, size: int = screening.BATCH_SIZE) -> DataFrame:
@@ -77,6 +91,13 @@ class SpoolSender:
         return True
 
 
+def _send_status_updates(changes: DataFrame, sender, receipts: str) -> DataFrame:
+    return sinks.dispatch(changes.select(F.col("juror_number").alias("key"),
+                                         F.to_json(F.struct(F.col("new_status").alias("police_check")))
+                                         .alias("payload")),
+                          sender, "status_update", receipts)
+
+
 def dispatch_sink(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task_id: int = TASK_ID,
                   size: int = screening.BATCH_SIZE, sender=None, out: str | None = None) -> DataFrame:
     """Send the check envelopes and the status changes, one call each.
@@ -90,11 +111,9 @@ def dispatch_sink(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task
     envelopes = (screening.bulk_payloads(candidates, job_key, task_id, size)
                  .select(F.format_string("%06d", "batch_no").alias("key"),
                          F.col("payload_json").alias("payload")))
-    changes = (screening.status_transitions(candidates)
-               .select(F.col("juror_number").alias("key"),
-                       F.to_json(F.struct(F.col("new_status").alias("police_check"))).alias("payload")))
+    changes = screening.status_transitions(candidates)
     sent = sinks.dispatch(envelopes, sender, "check_batch", f"{out}/receipts_batches")
-    updated = sinks.dispatch(changes, sender, "status_update", f"{out}/receipts_updates")
+    updated = _send_status_updates(changes, sender, f"{out}/receipts_updates")
     return sent.unionByName(updated)
 
 
@@ -115,10 +134,7 @@ def pnc_batch_dispatch(spark: SparkSession, folder: str, job_key: str = JOB_KEY,
     sinks.dispatch(saved.select(F.format_string("%06d", "batch_no").alias("key"),
                                 F.col("payload_json").alias("payload")),
                    sender, "check_batch", f"{out}/receipts_batches")
-    changes = spark.read.parquet(f"{out}/status_changes")
-    sinks.dispatch(changes.select(F.col("juror_number").alias("key"),
-                                  F.to_json(F.struct(F.col("new_status").alias("police_check"))).alias("payload")),
-                   sender, "status_update", f"{out}/receipts_updates")
+    _send_status_updates(spark.read.parquet(f"{out}/status_changes"), sender, f"{out}/receipts_updates")
     summary = screening.dispatch_summary(candidates, job_key, task_id, size)
     summary.write.mode("overwrite").parquet(f"{out}/task_seed")
     return spark.read.parquet(f"{out}/task_seed").select(

@@ -118,3 +118,12 @@ def test_dispatch_stops_at_first_failure(spark, scratch_dir):
 def screening_sink(calls, sender, folder):
     from docket.operators import sinks
     return sinks.dispatch(calls, sender, "test", f"{folder}/receipts").collect()
+
+
+def test_status_transitions_send_one_update_per_changed_juror(spark, small, scratch_dir):
+    import glob
+    changes = job.status_transitions(spark, small, out=scratch_dir).collect()
+    spooled = glob.glob(f"{scratch_dir}/spool/status_update-*.json")
+    assert len(spooled) == len(changes)
+    receipts = spark.read.parquet(f"{scratch_dir}/receipts_updates")
+    assert receipts.where("sent").count() == len(changes)

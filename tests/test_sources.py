@@ -105,3 +105,33 @@ def test_rollup_matches_brute_force_on_tables(spark, medium):
 
 def _norm(results):
     return {k: (v[0], v[1], v[2], v[3] or None) for k, v in results.items()}
+
+
+def test_run_result_reported_to_its_task(spark):
+    tasks = spark.createDataFrame(
+        [(1, "J", T0, T0, "PROCESSING", "m", {"A": "1", "B": "2"}),
+         (2, "J", T0, T0, "PROCESSING", "m", None),
+         (3, "K", T0, T0, "PENDING", "m", None)],
+        "task_id long, job_key string, created_at timestamp_ntz, last_updated_at timestamp_ntz, status string, "
+        "message string, meta_data map<string,string>")
+    later = dt.datetime(2024, 1, 2)
+    results = spark.createDataFrame(
+        [(1, "J", "SUCCESS", "done", None, {"B": "3"}, later), (2, "J", None, None, None, None, later),
+         (3, "J", "FAILED", "x", None, None, later)],
+        "run_id long, job_name string, status string, message string, error string, "
+        "meta_data map<string,string>, finished_at timestamp_ntz")
+    got = {r.task_id: r for r in rollup.report_to_tasks(tasks, results).collect()}
+    assert (got[1].status, got[1].message, got[1].meta_data, got[1].last_updated_at) == \
+        ("SUCCESS", "done", {"A": "1", "B": "3"}, later)
+    assert (got[2].status, got[2].message, got[2]._changed) == ("PROCESSING", None, True)
+    # Run 3 belongs to job J, task 3 to job K: nothing is reported.
+    assert (got[3].status, got[3]._changed) == ("PENDING", False)
+
+
+def test_split_write_keeps_every_row(spark, tmp_path):
+    from docket.operators import sinks
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id long, ok boolean")
+    back = sinks.split_write(df, "ok", str(tmp_path / "a"))
+    assert sorted((r.id, r.ok) for r in back.collect()) == [(1, True), (2, False), (3, None)]
+    assert spark.read.parquet(str(tmp_path / "a")).where("outcome = 'quarantine'").count() == 2
+    assert sinks.split_write(df.where("id > 9"), "ok", str(tmp_path / "b")).count() == 0
