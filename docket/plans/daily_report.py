@@ -173,6 +173,10 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
 
     folder_out = target or run_folder(spark, "ams_dashboard_report")
     sections, check, expenses = _sections(spark, folder, as_of, run_ts)
+    # The check and expenses rows feed both the report and the run result;
+    # each is a single row, kept in memory for the run.
+    check.cache()
+    expenses.cache()
     report.assemble(spark, run_ts, sections).write.mode("overwrite").parquet(f"{folder_out}.lines")
     lines = spark.read.parquet(f"{folder_out}.lines")
     doc = lines.agg(report.report_text(lines).alias("data")).select(
@@ -185,6 +189,8 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     # The run's status and message go beside the report; a failed section
     # makes the run FAILED while every other section is still printed.
     _run_result(spark, check, expenses).write.mode("overwrite").parquet(f"{folder_out}.result")
+    check.unpersist()
+    expenses.unpersist()
     return lines
 
 
