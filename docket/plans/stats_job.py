@@ -38,11 +38,18 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store(spark: SparkSession, df: DataFrame, out: str | None, name: str, previous: str | None,
            replace) -> DataFrame:
-    """Write the refreshed statistics table and return the recounted rows."""
+    """Write the refreshed statistics table and return the recounted rows.
+
+    The recount is written once and read back, so the history is scanned
+    once per refresh: the new table and the returned rows both come from the
+    small written recount.
+    """
     out = out or run_folder(spark, name)
+    df.write.mode("overwrite").parquet(f"{out}/{name}.recount")
+    fresh = spark.read.schema(df.schema).parquet(f"{out}/{name}.recount")
     table = spark.read.parquet(previous) if previous else None
-    replace(table, df).write.mode("overwrite").parquet(f"{out}/{name}")
-    return df
+    replace(table, fresh).write.mode("overwrite").parquet(f"{out}/{name}")
+    return fresh
 
 
 def monthly_stats_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = 6,
