@@ -27,7 +27,7 @@ def stream_path(folder: str, name: str) -> str:
 
 def task_progress_stream(spark: SparkSession, folder: str, out: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
-    """Drain the reply stream into per-task states; each task's latest state."""
+    """Drain the reply stream into the reply log and task updates; each task's latest state."""
     out = out or run_folder(spark, "task_progress_stream")
     return progress.run_task_progress(spark, stream_path(folder, "status_replies"),
                                       Tables(spark, folder).scheduler_tasks, out, checkpoint or f"{out}/_checkpoint")

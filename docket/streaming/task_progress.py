@@ -1,124 +1,67 @@
 """Streaming reply job: each task's counters and status as replies arrive.
 
-Replies stream in; each micro-batch is parsed and matched to the static task
-table. Invalid and unmatched replies go to a quarantine table. Matched
-replies update a per-task state that keeps the task's replies in arrival
-order (received_at, then reply_id), so a late reply is slotted into its place
-and the task is re-folded: the final state equals the batch result over the
-same rows, however the replies were split into micro-batches or delayed. A
-task's state grows with its replies (one per batch of checks), and state
-never times out unless the caller asks, since a reply may come any time.
-The checkpoint lets a stopped query resume without losing or re-applying
-replies.
+Replies stream in. Each micro-batch is parsed and matched to the static task
+table; invalid and unmatched replies go to the quarantine, matched ones are
+appended to a reply log below the output folder. The tasks the batch touched
+are then re-folded from all their logged replies with the same closed-form
+aggregates as the batch job, so a late reply is slotted into its arrival
+place and the result equals the batch result over the same rows, however the
+replies were split or delayed. No task's replies are gathered into one state
+or one task: a task holding most replies is folded by grouped aggregates
+like any other.
+
+Every write of a micro-batch goes to a folder named by its batch id and
+overwrites it. After a stop, the checkpoint replays an unfinished batch with
+the same id and the same rows, so no reply is lost or applied twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from docket.functions.counters import complete_task
-from docket.functions.text import is_blank
 from docket.operators import replies as ops
 
-STATE_SCHEMA = "seed string, replies string"
-OUTPUT_SCHEMA = "job_key string, task_id long, status string, message string, meta_json string, replies long"
-
-
-def _state_folder(timeout_ms: int | None):
-    def fold(key, frames: Iterator[pd.DataFrame], state: GroupState):
-        yield from _fold_state(key, frames, state, timeout_ms)
-    return fold
-
-
-def _fold_state(key, frames: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int | None = None):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        seed_json, replies_json = state.get
-        seed = json.loads(seed_json)
-        held = [tuple(r) for r in json.loads(replies_json)]
-    else:
-        seed, held = None, []
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            if seed is None:
-                seed = {"status": row.task_status, "message": row.task_message,
-                        "meta": json.loads(row.task_meta) if row.task_meta else None}
-            held.append((row.received_at, int(row.reply_id), row.status, row.message, row.meta_json))
-    held.sort(key=lambda r: (r[0], r[1]))
-    status, message, meta = complete_task(
-        seed["status"], seed["message"], seed["meta"],
-        [(r[2], r[3], json.loads(r[4]) if r[4] else {}) for r in held])
-    state.update((json.dumps(seed), json.dumps(held)))
-    if timeout_ms:
-        state.setTimeoutDuration(timeout_ms)
-    yield pd.DataFrame({"job_key": [key[0]], "task_id": [int(key[1])], "status": [status], "message": [message],
-                        "meta_json": [json.dumps(meta, sort_keys=True)], "replies": [len(held)]})
-
-
-def task_progress(replies_stream: DataFrame, tasks: DataFrame, timeout_ms: int | None = None) -> tuple:
-    """The (updates, quarantine) streams of the reply job.
-
-    ``timeout_ms`` drops a task's state after that long without replies (in
-    processing time); by default state is kept.
-    """
-    parsed = ops.parsed_replies(replies_stream)
-    task_cols = tasks.select(*ops.TASK_KEY, F.col("status").alias("task_status"),
-                             F.col("message").alias("task_message"),
-                             F.to_json("meta_data").alias("task_meta"), F.lit(True).alias("_found"))
-    valid = parsed.where("valid")
-    joined = valid.join(task_cols, ops.TASK_KEY, "left")
-    error = (F.when(is_blank("job_key"), F.lit("blank_job_key"))
-             .when(F.col("task_id").isNull(), F.lit("null_task_id"))
-             .when(F.col("_found").isNull(), F.lit("task_not_found")))
-    joined = joined.withColumn("error", error)
-    quarantine = (parsed.where(~F.col("valid")).select("reply_id", "reason")
-                  .unionByName(joined.where(F.col("error").isNotNull())
-                               .select("reply_id", F.col("error").alias("reason"))))
-    matched = joined.where(F.col("error").isNull()).select(
-        *ops.TASK_KEY, "reply_id", F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("received_at"),
-        "status", "message", F.to_json("meta_data").alias("meta_json"), "task_status", "task_message", "task_meta")
-    updates = matched.groupBy(*ops.TASK_KEY).applyInPandasWithState(
-        _state_folder(timeout_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.ProcessingTimeTimeout if timeout_ms else GroupStateTimeout.NoTimeout)
-    return updates, quarantine
+REPLY_SCHEMA = "reply_id long, job_key string, task_id long, received_at timestamp_ntz, payload string"
+LOG_COLUMNS = (*ops.TASK_KEY, *ops.ORDER, "status", "message", "meta_data")
+
+
+def _batch_writer(tasks: DataFrame, out: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = ops.parsed_replies(batch)
+        matches = ops.match_replies(parsed, tasks)
+        quarantine = (parsed.where(~F.col("valid")).select("reply_id", "reason")
+                      .unionByName(matches.where(~F.col("matched"))
+                                   .select("reply_id", F.col("error").alias("reason"))))
+        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        logged = f"{out}/log/batch={batch_id}"
+        matches.where("matched").select(*LOG_COLUMNS).write.mode("overwrite").parquet(logged)
+        touched = spark.read.parquet(logged).select(*ops.TASK_KEY).distinct()
+        history = (spark.read.parquet(f"{out}/log").where(F.col("batch") <= batch_id)
+                   .join(touched, ops.TASK_KEY, "left_semi"))
+        updated = ops.completion_of_matched(history, tasks.join(touched, ops.TASK_KEY, "left_semi"))
+        (updated.select(*ops.TASK_KEY, "status", "message", F.to_json("meta_data").alias("meta_json"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}"))
+    return process
 
 
 def run_task_progress(spark: SparkSession, replies_path: str, tasks: DataFrame, out: str,
                       checkpoint: str) -> DataFrame:
-    """Drain the replies available now into the update and quarantine tables.
+    """Drain the replies available now into the log, quarantine and update tables.
 
     Each run resumes from ``checkpoint``. Returns each task's latest state.
     """
-    schema = "reply_id long, job_key string, task_id long, received_at timestamp_ntz, payload string"
-    stream = spark.readStream.schema(schema).parquet(replies_path)
-    updates, quarantine = task_progress(stream, tasks)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id}")
-
-    def store_quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-
-    q1 = (updates.writeStream.foreachBatch(store).outputMode("update")
-          .option("checkpointLocation", f"{checkpoint}/updates").trigger(availableNow=True).start())
-    q2 = (quarantine.writeStream.foreachBatch(store_quarantine)
-          .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    stream = spark.readStream.schema(REPLY_SCHEMA).parquet(replies_path)
+    query = (stream.writeStream.foreachBatch(_batch_writer(tasks, out))
+             .option("checkpointLocation", f"{checkpoint}/replies").trigger(availableNow=True).start())
+    query.awaitTermination()
     return latest_states(spark, out)
 
 
 def latest_states(spark: SparkSession, out: str) -> DataFrame:
-    """Each task's state as last emitted by the update stream."""
+    """Each task's state as last emitted: the re-fold of its latest batch."""
     updates = spark.read.parquet(f"{out}/updates")
     last = updates.groupBy(*ops.TASK_KEY).agg(
         F.max_by(F.struct("status", "message", "meta_json"), "batch_id").alias("s"))
