@@ -11,6 +11,8 @@ the parked documents, since a trigger without new input runs no batch.
 
 from __future__ import annotations
 
+import time
+
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +29,30 @@ def _exists(path: str) -> bool:
 
 
 def parked(spark: SparkSession, out: str) -> DataFrame | None:
-    """Documents whose latest delivery failed, with their data."""
+    """Documents whose latest delivery failed, with their data.
+
+    Each drain writes a new version of the parked set; the latest version
+    (by the time it was written) is the current one.
+    """
     if not _exists(f"{out}/parked"):
         return None
     versions = spark.read.parquet(f"{out}/parked")
-    latest = versions.agg(F.max("batch_id").alias("b"))
-    return (versions.join(latest, versions.batch_id == latest.b, "left_semi")
+    latest = versions.agg(F.max("version").alias("v"))
+    return (versions.join(latest, versions.version == latest.v, "left_semi")
             .select("request_id", "document_id", "data", "failed_file_transfer"))
 
 
+def _next_replay_id(out: str) -> int:
+    """Replays run outside the stream and take ids -1, -2, ... in turn, so
+    each keeps its own ledger entries."""
+    fs, local = pafs.FileSystem.from_uri(f"{out}/ledger" if "://" in out else f"file://{out}/ledger")
+    if fs.get_file_info(local).type == pafs.FileType.NotFound:
+        return -1
+    listing = fs.get_file_info(pafs.FileSelector(local))
+    replays = [i for i in listing if i.base_name.startswith("batch=-")]
+    return -(len(replays) + 1)
+
+
 def drain(spark: SparkSession, batch: DataFrame, batch_id: int, file_type: str, out: str, deliver) -> None:
     """One trigger's work: write, deliver, record and park."""
     from docket.plans.outbox_job import write_and_deliver
@@ -53,7 +70,7 @@ def drain(spark: SparkSession, batch: DataFrame, batch_id: int, file_type: str,
     docs = outbox.documents_to_write(pending)
     (docs.join(failed, "document_id", "left_semi")
      .select("request_id", "document_id", "data", F.lit(True).alias("failed_file_transfer"))
-     .withColumn("batch_id", F.lit(batch_id))
+     .withColumn("batch_id", F.lit(batch_id)).withColumn("version", F.lit(time.time_ns()))
      .write.mode("overwrite").parquet(f"{out}/parked/batch_id={batch_id}"))
 
 
@@ -66,7 +83,7 @@ def run_outbox_stream(spark: SparkSession, content_path: str, file_type: str, ou
     held = parked(spark, out)
     if held is not None and held.limit(1).count():
         replay = spark.createDataFrame([], CONTENT_SCHEMA)
-        drain(spark, replay, -1, file_type, f"{out}", deliver)
+        drain(spark, replay, _next_replay_id(out), file_type, out, deliver)
     stream = spark.readStream.schema(CONTENT_SCHEMA).parquet(content_path)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: drain(spark, df, batch_id, file_type, out, deliver))

@@ -67,3 +67,18 @@ def test_outbox_stream_retries_parked_documents(spark, tmp_path):
     ledger = run_outbox_stream(spark, str(inbox) + "/*", "PRINT", out, ck, RefuseOnce(set()), 0, 0)
     assert ("JURY7.1", True) in {(r.document_id, r.delivered) for r in ledger.collect()}
     assert ledger.where("document_id = 'JURY1.1'").count() == 1
+
+
+def test_outbox_stream_keeps_every_replay_in_the_ledger(spark, tmp_path):
+    import datetime as dt
+    from docket.streaming.outbox_stream import CONTENT_SCHEMA, run_outbox_stream
+    t0 = dt.datetime(2024, 3, 1)
+    inbox = tmp_path / "inbox"
+    rows = [(1, "JURY1.1", "PRINT", "a", t0, None, None), (7, "JURY7.1", "PRINT", "b", t0, None, None)]
+    spark.createDataFrame(rows, CONTENT_SCHEMA).write.parquet(str(inbox / "part1"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for refuse in ({7}, {7}, set()):
+        ledger = run_outbox_stream(spark, str(inbox) + "/*", "PRINT", out, ck, RefuseOnce(refuse), 0, 0)
+    tries = sorted((r.batch_id, r.delivered) for r in ledger.where("document_id = 'JURY7.1'").collect())
+    assert tries == [(-2, True), (-1, False), (0, False)]
+    assert ledger.where("document_id = 'JURY1.1'").count() == 1
