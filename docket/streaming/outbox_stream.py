@@ -18,23 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import outbox
+from docket.sources.tables import path_exists
 
 CONTENT_SCHEMA = ("request_id long, document_id string, file_type string, data string, "
                   "date_on_q_for_send timestamp_ntz, date_sent timestamp_ntz, failed_file_transfer boolean")
 
 
-def _exists(path: str) -> bool:
-    fs, local = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
 def parked(spark: SparkSession, out: str) -> DataFrame | None:
     """Documents whose latest delivery failed, with their data.
 
     Each drain writes a new version of the parked set; the latest version
     (by the time it was written) is the current one.
     """
-    if not _exists(f"{out}/parked"):
+    if not path_exists(f"{out}/parked"):
         return None
     versions = spark.read.parquet(f"{out}/parked")
     latest = versions.agg(F.max("version").alias("v"))
@@ -89,7 +85,7 @@ def run_outbox_stream(spark: SparkSession, content_path: str, file_type: str, ou
              .foreachBatch(lambda df, batch_id: drain(spark, df, batch_id, file_type, out, deliver))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _exists(f"{out}/ledger"):
+    if not path_exists(f"{out}/ledger"):
         return spark.createDataFrame([], "request_id long, document_id string, ok boolean, error string, "
                                          "delivered boolean, attempts int, batch_id int")
     return spark.read.parquet(f"{out}/ledger")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import replies as ops
+from docket.sources.tables import path_exists
 
 REPLY_SCHEMA = "reply_id long, job_key string, task_id long, received_at timestamp_ntz, payload string"
 LOG_COLUMNS = (*ops.TASK_KEY, *ops.ORDER, "status", "message", "meta_data")
@@ -60,9 +61,16 @@ def run_task_progress(spark: SparkSession, replies_path: str, tasks: DataFrame,
     return latest_states(spark, out)
 
 
+UPDATE_SCHEMA = "job_key string, task_id long, status string, message string, meta_json string, batch_id int"
+
+
 def latest_states(spark: SparkSession, out: str) -> DataFrame:
-    """Each task's state as last emitted: the re-fold of its latest batch."""
-    updates = spark.read.parquet(f"{out}/updates")
+    """Each task's state as last emitted: the re-fold of its latest batch.
+    Empty when no batch has run yet."""
+    if path_exists(f"{out}/updates"):
+        updates = spark.read.parquet(f"{out}/updates")
+    else:
+        updates = spark.createDataFrame([], UPDATE_SCHEMA)
     last = updates.groupBy(*ops.TASK_KEY).agg(
         F.max_by(F.struct("status", "message", "meta_json"), "batch_id").alias("s"))
     return last.select(*ops.TASK_KEY, F.col("s.status").alias("status"), F.col("s.message").alias("message"),

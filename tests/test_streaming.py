@@ -82,3 +82,11 @@ def test_outbox_stream_keeps_every_replay_in_the_ledger(spark, tmp_path):
     tries = sorted((r.batch_id, r.delivered) for r in ledger.where("document_id = 'JURY7.1'").collect())
     assert tries == [(-2, True), (-1, False), (0, False)]
     assert ledger.where("document_id = 'JURY1.1'").count() == 1
+
+
+def test_progress_of_an_empty_stream_is_empty(spark, medium, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    t = Tables(spark, medium)
+    got = progress.run_task_progress(spark, str(inbox), t.scheduler_tasks, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert got.count() == 0
