@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 SUCCESS = "SUCCESS"
 TIMED_OUT = "TIMED_OUT"
+_GROUP_PROPERTIES = ("spark.jobGroup.id", "spark.job.description", "spark.job.interruptOnCancel")
 
 
 class Budget:
@@ -35,9 +36,13 @@ class Budget:
         self._fired = threading.Event()
         self._timer: threading.Timer | None = None
         self._deadline: float | None = None
+        self._saved: dict = {}
 
     def __enter__(self) -> "Budget":
-        self.spark.sparkContext.setJobGroup(self.group, "time-limited maintenance run", interruptOnCancel=True)
+        sc = self.spark.sparkContext
+        # The caller's own job group, if any, comes back on exit.
+        self._saved = {k: sc.getLocalProperty(k) for k in _GROUP_PROPERTIES}
+        sc.setJobGroup(self.group, "time-limited maintenance run", interruptOnCancel=True)
         if self.seconds is not None:
             wait = max(float(self.seconds), 0.0)
             self._deadline = time.monotonic() + wait
@@ -54,9 +59,8 @@ class Budget:
         if self._timer is not None:
             self._timer.cancel()
         sc = self.spark.sparkContext
-        sc.setLocalProperty("spark.jobGroup.id", None)
-        sc.setLocalProperty("spark.job.description", None)
-        sc.setLocalProperty("spark.job.interruptOnCancel", None)
+        for key, value in self._saved.items():
+            sc.setLocalProperty(key, value)
         return False
 
     def spent(self) -> bool:

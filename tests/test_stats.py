@@ -91,3 +91,17 @@ def test_budget_cancels_a_running_step(spark):
     assert not finished and budget.status == "TIMED_OUT"
     # Jobs after the budget run normally.
     assert spark.range(10).count() == 10
+
+
+def test_budget_restores_the_callers_job_group(spark):
+    from docket.plans.budget import Budget
+    sc = spark.sparkContext
+    sc.setJobGroup("caller", "outer work")
+    with Budget(spark, None, "test") as budget:
+        assert sc.getLocalProperty("spark.jobGroup.id") == budget.group
+        budget.run(spark.range(3).count)
+    assert sc.getLocalProperty("spark.jobGroup.id") == "caller"
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    sc.setLocalProperty("spark.job.description", None)
+    sc.setLocalProperty("spark.job.interruptOnCancel", None)
+    assert budget.status == "SUCCESS"
