@@ -177,20 +177,21 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     # each is a single row, kept in memory for the run.
     check.cache()
     expenses.cache()
-    report.assemble(spark, run_ts, sections).write.mode("overwrite").parquet(f"{folder_out}.lines")
-    lines = spark.read.parquet(f"{folder_out}.lines")
-    doc = lines.agg(report.report_text(lines).alias("data")).select(
-        F.lit(0).cast("long").alias("request_id"),
-        F.lit(f"ams_dashboard_{run_ts:%Y%m%d%H%M%S}.txt").alias("document_id"), "data")
-    receipts = sinks.write_documents(doc, folder_out)
-    failed = receipts.where(~F.col("ok")).count()
-    if failed:
-        raise RuntimeError(f"report file could not be written to {folder_out}")
-    # The run's status and message go beside the report; a failed section
-    # makes the run FAILED while every other section is still printed.
-    _run_result(spark, check, expenses).write.mode("overwrite").parquet(f"{folder_out}.result")
-    check.unpersist()
-    expenses.unpersist()
+    try:
+        report.assemble(spark, run_ts, sections).write.mode("overwrite").parquet(f"{folder_out}.lines")
+        lines = spark.read.parquet(f"{folder_out}.lines")
+        doc = lines.agg(report.report_text(lines).alias("data")).select(
+            F.lit(0).cast("long").alias("request_id"),
+            F.lit(f"ams_dashboard_{run_ts:%Y%m%d%H%M%S}.txt").alias("document_id"), "data")
+        receipts = sinks.write_documents(doc, folder_out)
+        if receipts.where(~F.col("ok")).count():
+            raise RuntimeError(f"report file could not be written to {folder_out}")
+        # The run's status and message go beside the report; a failed section
+        # makes the run FAILED while every other section is still printed.
+        _run_result(spark, check, expenses).write.mode("overwrite").parquet(f"{folder_out}.result")
+    finally:
+        check.unpersist()
+        expenses.unpersist()
     return lines
 
 
