@@ -2,15 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docket.llm.near_duplicates import near_duplicates
+from docket.llm.token_counts import count_tokens
+from docket.llm.tokenize import decode, encode
 from docket.sources.tables import read_table
 
 #: Copies are grouped for removal from this similarity of their word shingles on, in percent.
 COPY_THRESHOLD_PCT = 85
+#: Documents with more tokens do not fit the model's context.
+CONTEXT_TOKENS = 2048
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and the one of each group to keep."""
     return near_duplicates(read_table(spark, folder, "documents"), COPY_THRESHOLD_PCT)
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, with digests to compare runs and texts by."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return decode(encoded.select("doc_id", "ids"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds the context."""
+    docs = (read_table(spark, folder, "documents")
+            .select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
+    return (count_tokens(docs, tokenizer_file("word_bpe_49k.json", tokenizers))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")))
