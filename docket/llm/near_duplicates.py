@@ -29,8 +29,8 @@ from docket.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PCT = 80
-BINS = 256
-BAND_BINS = 8
+BINS = 720
+BAND_BINS = 12
 CENTRES_PER_ROUND = 2
 
 
@@ -43,10 +43,9 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One-permutation signatures of non-empty sets, one row each, with every bin filled."""
-    width = np.uint64(64 - int(bins).bit_length() + 1)
     values = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    column = (values >> width).astype(np.int64)
+    column = ((values >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     place = row * bins + column
     first = np.flatnonzero(np.diff(place, prepend=-1))  # sets are sorted, so a bin's smallest comes first
     signature = np.zeros((len(sets), bins), np.uint64)
@@ -136,7 +135,7 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
                         .where("centre < last").select("bucket", "centre"), "centres")
     buckets = work.save(members.join(centres, "bucket").distinct(), "buckets")
     candidates = buckets.select("id").distinct()
-    sets = work.save(docs.withColumnRenamed("doc_id", "id").join(candidates, "id", "left_semi")
+    sets = work.save(docs.withColumnRenamed("doc_id", "id").join(candidates.hint("merge"), "id", "left_semi")
                      .dropDuplicates(["id"]).mapInArrow(_set_writer(shingle_words), "id long, shingles array<long>"),
                      "sets")
 
