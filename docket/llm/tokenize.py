@@ -28,9 +28,9 @@ from docket.llm.storage import Workspace
 from docket.llm.words import text_slices
 
 LEXICON_WORDS = 200_000
-#: A word must be this frequent in some eight megabytes of text to enter the lexicon.
-LEXICON_MIN_COUNT = 4
-TOKENIZE_BYTES = 8 << 20
+#: A word must be this frequent in some two megabytes of text to enter the lexicon.
+LEXICON_MIN_COUNT = 3
+TOKENIZE_BYTES = 2 << 20
 
 #: How the vocabulary's makers split text before merging.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
