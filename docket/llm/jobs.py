@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docket.llm.benchmark_overlap import benchmark_matches
+from docket.llm.chat import format_chats, read_turns, text_parts, text_under_loss
+from docket.llm.language import fit_languages, label_languages
+from docket.llm.line_windows import remove_repeated_lines
 from docket.llm.near_duplicates import near_duplicates
 from docket.llm.token_counts import count_tokens
 from docket.llm.tokenize import decode, encode
+from docket.llm.toxicity import fit_lexicon, score_toxicity
 from docket.sources.tables import read_table
 
 #: Copies are grouped for removal from this similarity of their word shingles on, in percent.
@@ -23,6 +28,48 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(doc_id: str, folds: int) -> F.Column:
+    """The fold of a document, by its id alone, for fitting on some and testing on the others."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network trained on three of four folds."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.coalesce(_fold("doc_id", 4) == 2, F.lit(False)))
+    net = fit_languages(docs.where("not held_out"))
+    return label_languages(docs.select("doc_id", "held_out", "text"), net).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one has."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, and which."""
+    return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned on four of five folds."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    lexicon = fit_lexicon(docs, labels.where(_fold("doc_id", 5) != 0))
+    scored = score_toxicity(docs.select("doc_id", "text"), lexicon)
+    return scored.select("doc_id", F.coalesce(_fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts and digest what is read back from the result."""
+    chats = format_chats(turns.withColumn("parts", text_parts(F.col("text"))))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (chats.withColumn("turns", read_turns(F.col("formatted")))
+            .withColumn("loss", text_under_loss(F.col("formatted"), F.col("loss_spans")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and the one of each group to keep."""
     return near_duplicates(read_table(spark, folder, "documents"), COPY_THRESHOLD_PCT)

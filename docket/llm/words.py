@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240326).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -52,15 +53,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = False,
+                skip_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where each text's words start (one more for the end).
 
-    ``fold_case`` makes A-Z equal to a-z.
+    ``fold_case`` makes A-Z equal to a-z. ``skip_marks`` lets every ASCII
+    character other than letters and digits separate words.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _IS_SPACE[data]
+    space = (_IS_MARK if skip_marks else _IS_SPACE)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[True], space[:-1]]) | edge[:-1]
