@@ -13,9 +13,11 @@ its word shingles, for its question and its answer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,22 +131,26 @@ class BenchmarkIndex:
         return float(held.mean()), float(held[:half].mean()), float(held[half:].mean() if len(held) > half else held.mean())
 
 
+def _matches(index: BenchmarkIndex, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
+    """Position, item, score and both parts' overlap of every verified match."""
+    words, first = word_hashes(texts, fold_case=True, skip_marks=True)
+    last, shingles = -1, None
+    for text, item, score in index.search(words, first):
+        if text != last:
+            own = words[first[text]:first[text + 1]]
+            # An item of fewer words than a shingle is one run; look for runs of every such length.
+            shingles = np.concatenate([_runs(own, size) for size in range(1, SHINGLE_WORDS + 1)])
+            last = text
+        whole, question, answer = index.verify(item, shingles)
+        if whole >= index.min_overlap and min(question, answer) >= MIN_PART_OVERLAP:
+            yield text, int(index.item_ids[item]), score, question, answer
+
+
 def _matcher(shared):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: BenchmarkIndex = shared.value
         for batch in text_slices(batches, "text"):
-            rows = []
-            words, first = word_hashes(batch.column("text"), fold_case=True, skip_marks=True)
-            ids, last, shingles = batch.column("doc_id"), -1, None
-            for text, item, score in index.search(words, first):
-                if text != last:
-                    own = words[first[text]:first[text + 1]]
-                    # An item of fewer words than a shingle is one run; look for runs of every such length.
-                    shingles = np.concatenate([_runs(own, size) for size in range(1, SHINGLE_WORDS + 1)])
-                    last = text
-                whole, question, answer = index.verify(item, shingles)
-                if whole >= index.min_overlap and min(question, answer) >= MIN_PART_OVERLAP:
-                    rows.append((ids[text].as_py(), int(index.item_ids[item]), score, question, answer))
+            ids = batch.column("doc_id")
+            rows = [(ids[text].as_py(), *rest) for text, *rest in _matches(shared.value, batch.column("text"))]
             columns = [*zip(*rows)] or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)],
@@ -152,10 +158,31 @@ def _matcher(shared):
     return match
 
 
+def _remover(shared):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[text for text, *_ in _matches(shared.value, batch.column("text"))]] = False
+            yield batch.filter(pa.array(clean))
+    return remove
+
+
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return shingle_hashes(words, np.array([0, len(words)]), size)[0] if len(words) >= size else np.empty(0, np.uint64)
 
 
+def _indexes(benchmark: DataFrame, min_overlap: float) -> list[Broadcast]:
+    """Indexes of all items, each over a share of them that is small enough to send to every executor."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
+    shared = []
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        index = BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_overlap)
+        shared.append(benchmark.sparkSession.sparkContext.broadcast(index))
+    return shared
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, score and both parts' overlap.
 
@@ -167,16 +194,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float
     without a doc_id is reported with a null one. An empty table gives an
     empty result.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // INDEX_BYTES + 1
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(
-            BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_overlap))
-        part = texts.mapInArrow(_matcher(shared), MATCH)
-        found = part if found is None else found.unionByName(part)
-    return found
+    parts = [texts.mapInArrow(_matcher(shared), MATCH) for shared in _indexes(benchmark, min_overlap)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns; see ``benchmark_matches``."""
+    for shared in _indexes(benchmark, min_overlap):
+        docs = docs.mapInArrow(_remover(shared), docs.schema)
+    return docs

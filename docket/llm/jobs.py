@@ -12,6 +12,8 @@ from docket.llm.chat import format_chats, read_turns, text_parts, text_under_los
 from docket.llm.language import fit_languages, label_languages
 from docket.llm.line_windows import remove_repeated_lines
 from docket.llm.near_duplicates import near_duplicates
+from docket.llm.neighbours import nearest_vectors
+from docket.llm.passages import remove_repeated_passages
 from docket.llm.token_counts import count_tokens
 from docket.llm.tokenize import decode, encode
 from docket.llm.toxicity import fit_lexicon, score_toxicity
@@ -91,3 +93,15 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
             .select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
     return (count_tokens(docs, tokenizer_file("word_bpe_49k.json", tokenizers))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to repeated passages, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.llm.components import connected_components
@@ -167,3 +167,17 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
     joined = out.where("linkable").join(grouped, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
     alone = out.where("not linkable").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return joined.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT) -> DataFrame:
+    """The documents without near-duplicates of one with a smaller doc_id; all columns stay.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    """
+    groups = near_duplicates(docs, threshold_pct)
+    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
+    place = F.row_number().over(Window.partitionBy("kept_id").orderBy("text"))
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    named = (docs.select(F.col("doc_id").cast("long").alias("kept_id"), F.col("text").cast("string").alias("text"), row)
+             .join(kept.hint("merge"), "kept_id").withColumn("place", place).where("place = 1").select("row.*"))
+    return named.unionByName(docs.where("doc_id is null"))
