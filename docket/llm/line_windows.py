@@ -48,12 +48,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
                 .where("n > 1").select("hash", "origin"))
     repeated = work.save(repeated, "repeated")
     covered = work.save(
-        found.join(repeated, "hash").where(F.struct("doc", "first") != F.col("origin"))
+        found.join(repeated.hint("merge"), "hash").where(F.struct("doc", "first") != F.col("origin"))
         .groupBy("doc").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("covered")), "covered")
     split = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "covered")
     rest = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
     whole = docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc"), "text")
-    joined = whole.join(covered, "doc", "left").select(
+    joined = whole.join(covered.hint("merge"), "doc", "left").select(
         "row", F.when(F.col("covered").isNull(), F.col("text")).otherwise(rest).alias("text"))
     return joined.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
