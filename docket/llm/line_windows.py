@@ -28,6 +28,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     Takes ``doc_id`` and ``text`` and returns the same rows and columns with
     the remaining lines in ``text``; columns of other names pass through.
     Windows skip blank lines, and surrounding blanks of a line do not count.
+    One line repeated many times over keeps its first place only.
     The first occurrence is that of the smallest doc_id, in it the topmost;
     rows without a doc_id come last. Texts of fewer than ``window`` lines that
     are not blank stay as they are, and so do null and empty texts. Rows that

@@ -198,12 +198,13 @@ def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(n_removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, frequent: int = FREQUENT) -> DataFrame:
     """Remove every word covered by a window of words that also starts anywhere else.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per input row: ``doc_id``, ``text`` (the kept words joined by one space),
-    ``n_words`` and ``n_removed``. ``window`` is at least 16 and at most 47.
+    ``n_words`` and ``n_removed``. ``window`` is at least 16. Anchors
+    that occur ``frequent`` times or more are counted window by window.
     All occurrences go, the first included, and windows are judged on the input.
     A null text has no words. Repeated rows are copies of each other, so their
     windows repeat.
@@ -214,7 +215,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     keyed = texts.drop("doc_id")
     anchors = work.save(texts.select("text").mapInArrow(_count_anchors(window), "anchor long, n long")
                         .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "anchors")
-    filters = spark.sparkContext.broadcast((_filter_bits(anchors), _filter_bits(anchors.where(F.col("n") >= FREQUENT))))
+    filters = spark.sparkContext.broadcast((_filter_bits(anchors), _filter_bits(anchors.where(F.col("n") >= frequent))))
 
     keys = "key_a long, key_b long"
     stretches = keyed.mapInArrow(_stretch_writer(window, filters), f"anchor long, {keys}, begin int, words array<int>")
