@@ -147,7 +147,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     entries = {w.encode(): part.tolist() for w, part in zip(words, np.split(found, np.cumsum(counts)[:-1]))} if words else {}
     folder = Workspace(spark, "lexicon").folder
     name = f"lexicon-{folder.rpartition('/')[2]}.npy"
-    files, root = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
+    files, root = pafs.FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
     with files.open_output_stream(f"{root}/{name}") as out:
         out.write(compile_lexicon(entries))
