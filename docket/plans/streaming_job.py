@@ -19,7 +19,7 @@ def stream_path(folder: str, name: str) -> str:
     import pyarrow.fs as pafs
 
     path = table_path(folder, name)
-    fs, local = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    fs, local = pafs.FileSystem.from_uri(path)
     if fs.get_file_info(local).type == pafs.FileType.Directory:
         return path
     return path[:-1] + f"[{path[-1]}]"

@@ -24,7 +24,7 @@ def path_exists(path: str) -> bool:
     """Whether a file or folder exists, on any file system pyarrow knows."""
     import pyarrow.fs as pafs
 
-    fs, local = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    fs, local = pafs.FileSystem.from_uri(path)
     return fs.get_file_info(local).type != pafs.FileType.NotFound
 
 

@@ -23,25 +23,29 @@ from docket.sources.tables import path_exists
 CONTENT_SCHEMA = ("request_id long, document_id string, file_type string, data string, "
                   "date_on_q_for_send timestamp_ntz, date_sent timestamp_ntz, failed_file_transfer boolean")
 
+PARKED_SCHEMA = "request_id long, document_id string, data string, failed_file_transfer boolean"
 
-def parked(spark: SparkSession, out: str) -> DataFrame | None:
+
+def parked(spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame | None:
     """Documents whose latest delivery failed, with their data.
 
-    Each drain writes a new version of the parked set; the latest version
-    (by the time it was written) is the current one.
+    Each drain writes the parked set anew, also when nothing is left in it, in
+    a folder named by time and batch; the latest finished one is current. A
+    batch that runs again starts from the set that it found the first time.
     """
     if not path_exists(f"{out}/parked"):
         return None
-    versions = spark.read.parquet(f"{out}/parked")
-    latest = versions.agg(F.max("version").alias("v"))
-    return (versions.join(latest, versions.version == latest.v, "left_semi")
-            .select("request_id", "document_id", "data", "failed_file_transfer"))
+    fs, local = pafs.FileSystem.from_uri(f"{out}/parked")
+    versions = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(local))
+                      if i.type == pafs.FileType.Directory and not i.base_name.endswith(f"_{before_batch}")
+                      and fs.get_file_info(f"{i.path}/_SUCCESS").type != pafs.FileType.NotFound)
+    return spark.read.schema(PARKED_SCHEMA).parquet(f"{out}/parked/{versions[-1]}") if versions else None
 
 
 def _next_replay_id(out: str) -> int:
     """Replays run outside the stream and take ids -1, -2, ... in turn, so
     each keeps its own ledger entries."""
-    fs, local = pafs.FileSystem.from_uri(f"{out}/ledger" if "://" in out else f"file://{out}/ledger")
+    fs, local = pafs.FileSystem.from_uri(f"{out}/ledger")
     if fs.get_file_info(local).type == pafs.FileType.NotFound:
         return -1
     listing = fs.get_file_info(pafs.FileSelector(local))
@@ -54,7 +58,7 @@ def drain(spark: SparkSession, batch: DataFrame, batch_id: int, file_type: str,
     from docket.plans.outbox_job import write_and_deliver
 
     pending = outbox.pending_documents(batch, file_type)
-    held = parked(spark, out)
+    held = parked(spark, out, batch_id)
     if held is not None:
         pending = pending.unionByName(held)
     run_dir = f"{out}/batches/{batch_id}"
@@ -66,8 +70,7 @@ def drain(spark: SparkSession, batch: DataFrame, batch_id: int, file_type: str,
     docs = outbox.documents_to_write(pending)
     (docs.join(failed, "document_id", "left_semi")
      .select("request_id", "document_id", "data", F.lit(True).alias("failed_file_transfer"))
-     .withColumn("batch_id", F.lit(batch_id)).withColumn("version", F.lit(time.time_ns()))
-     .write.mode("overwrite").parquet(f"{out}/parked/batch_id={batch_id}"))
+     .write.parquet(f"{out}/parked/v{time.time_ns():020d}_{batch_id}"))
 
 
 def run_outbox_stream(spark: SparkSession, content_path: str, file_type: str, out: str, checkpoint: str,

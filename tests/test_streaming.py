@@ -90,3 +90,19 @@ def test_progress_of_an_empty_stream_is_empty(spark, medium, tmp_path):
     t = Tables(spark, medium)
     got = progress.run_task_progress(spark, str(inbox), t.scheduler_tasks, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert got.count() == 0
+
+def test_outbox_stream_sends_a_delivered_document_no_more(spark, tmp_path):
+    from docket.streaming.outbox_stream import CONTENT_SCHEMA, run_outbox_stream
+    inbox = tmp_path / "inbox"
+    rows = [(7, "JURY7.1", "PRINT", "b", None, None, None)]
+    spark.createDataFrame(rows, CONTENT_SCHEMA).write.parquet(str(inbox / "part1"))
+    for refuse in ({7}, set(), set(), set()):
+        ledger = run_outbox_stream(spark, str(inbox) + "/*", "PRINT", str(tmp_path / "out"), str(tmp_path / "ck"),
+                                   RefuseOnce(refuse), 0, 0)
+    assert sorted(r.delivered for r in ledger.collect()) == [False, True]
+
+
+def test_streams_run_below_the_contexts_checkpoint_folder(spark, small):
+    # The context hands this folder out as file:/..., with a single slash.
+    assert streaming_job.task_progress_stream(spark, small).count() > 0
+    assert streaming_job.outbox_stream(spark, small, retry_limit=0, retry_delay_ms=0).count() > 0
