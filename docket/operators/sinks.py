@@ -66,7 +66,7 @@ def _document_writer(folder: str):
                     try:
                         size = _write_one(fs, root, name, data)
                     except OSError as exc:
-                        error = f"write_failed: {exc}"[:200]
+                        error = f"write_failed: {exc}"
                 out["request_id"].append(rid)
                 out["document_id"].append(name)
                 out["ok"].append(error is None)
@@ -168,15 +168,16 @@ def deliver_files(files: DataFrame, folder: str, transport, retry_limit: int, re
     return spark.read.parquet(receipts_path)
 
 
-def _dispatcher(sender, kind: str):
+def _dispatcher(sender, kind: str, marker: str):
     def dispatch(batches):
-        stopped = False
+        fs, stop_file = _filesystem(marker)
         for batch in batches:
             cols = batch.to_pydict()
             out = {"kind": [], "key": [], "sent": [], "attempts": [], "error": []}
             for key, payload in zip(cols["key"], cols["payload"]):
                 sent, attempts, error = False, 0, None
-                if stopped:
+                # All tasks share the marker, so none starts a call once one has failed.
+                if fs.get_file_info(stop_file).is_file:
                     error = "skipped_after_failure"
                 else:
                     attempts = 1
@@ -184,8 +185,10 @@ def _dispatcher(sender, kind: str):
                         sent = bool(sender.send(kind, key, payload))
                         error = None if sent else "rejected"
                     except Exception as exc:
-                        error = f"error: {exc}"[:200]
-                    stopped = not sent
+                        error = f"error: {exc}"
+                    if not sent:
+                        with fs.open_output_stream(stop_file) as out_file:
+                            out_file.write(b"stopped")
                 out["kind"].append(kind)
                 out["key"].append(key)
                 out["sent"].append(sent)
@@ -198,15 +201,19 @@ def _dispatcher(sender, kind: str):
 def dispatch(calls: DataFrame, sender, kind: str, receipts_path: str, order: str = "key") -> DataFrame:
     """Make one outside call per row (``key``, ``payload``), without retry.
 
-    Calls run in ``order`` within each partition and stop at the first
-    failure there; later rows are reported as skipped. Receipts are written
-    once and returned.
+    Calls run in ``order`` within each partition. The first failure anywhere
+    leaves a marker beside the receipts, and no task starts another call after
+    it; the rows left are reported as skipped. Receipts are written once and
+    returned.
     """
     spark = calls.sparkSession
+    marker = f"{receipts_path}.stopped-{uuid.uuid4().hex}"
+    fs, path = _filesystem(marker)
+    fs.create_dir(path.rpartition("/")[0], recursive=True)
     (calls.select(F.col("key").cast("string").alias("key"), F.col("payload").cast("string").alias("payload"),
                   F.col(order).alias("_o"))
      .repartitionByRange(F.col("_o")).sortWithinPartitions("_o").drop("_o")
-     .mapInArrow(_dispatcher(sender, kind), DISPATCH_RECEIPT)
+     .mapInArrow(_dispatcher(sender, kind, marker), DISPATCH_RECEIPT)
      .write.mode("overwrite").parquet(receipts_path))
     return spark.read.parquet(receipts_path)
 

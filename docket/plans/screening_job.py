@@ -98,22 +98,28 @@ def _send_status_updates(changes: DataFrame, sender, receipts: str) -> DataFrame
                           sender, "status_update", receipts)
 
 
+def _require_sent(receipts: DataFrame) -> None:
+    """Fail the run if a call failed; its receipt has the reason."""
+    failed = receipts.where("not sent and attempts > 0").first()
+    if failed:
+        raise RuntimeError(f"{failed.kind} call {failed.key} failed: {failed.error}")
+
+
 def dispatch_sink(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task_id: int = TASK_ID,
                   size: int = screening.BATCH_SIZE, sender=None, out: str | None = None) -> DataFrame:
     """Send the check envelopes and the status changes, one call each.
 
-    Envelopes go in batch order and status changes in juror-number order;
-    each stream stops at its first failure. Returns the call receipts.
+    Status changes go first, in juror-number order, then envelopes in batch
+    order; each stream stops at its first failure. Returns the call receipts.
     """
     out = out or run_folder(spark, "dispatch_sink")
     sender = sender or SpoolSender(f"{out}/spool")
     candidates = _candidates(spark, folder)
     envelopes = (screening.bulk_payloads(candidates, job_key, task_id, size)
-                 .select(F.format_string("%06d", "batch_no").alias("key"),
-                         F.col("payload_json").alias("payload")))
+                 .select(F.col("batch_no").alias("key"), F.col("payload_json").alias("payload")))
     changes = screening.status_transitions(candidates)
-    sent = sinks.dispatch(envelopes, sender, "check_batch", f"{out}/receipts_batches")
     updated = _send_status_updates(changes, sender, f"{out}/receipts_updates")
+    sent = sinks.dispatch(envelopes, sender, "check_batch", f"{out}/receipts_batches")
     return sent.unionByName(updated)
 
 
@@ -123,6 +129,8 @@ def pnc_batch_dispatch(spark: SparkSession, folder: str, job_key: str = JOB_KEY,
 
     Writes the status change set, the envelopes, the call receipts and the
     task's seed counters below ``out``, then returns the run's summary row.
+    Status changes are sent first, then the batches. A call that fails ends the
+    run with an error before any totals are recorded.
     """
     out = out or run_folder(spark, "pnc_batch_dispatch")
     candidates = _candidates(spark, folder)
@@ -131,10 +139,9 @@ def pnc_batch_dispatch(spark: SparkSession, folder: str, job_key: str = JOB_KEY,
     envelopes.write.mode("overwrite").parquet(f"{out}/envelopes")
     saved = spark.read.parquet(f"{out}/envelopes")
     sender = sender or SpoolSender(f"{out}/spool")
-    sinks.dispatch(saved.select(F.format_string("%06d", "batch_no").alias("key"),
-                                F.col("payload_json").alias("payload")),
-                   sender, "check_batch", f"{out}/receipts_batches")
-    _send_status_updates(spark.read.parquet(f"{out}/status_changes"), sender, f"{out}/receipts_updates")
+    _require_sent(_send_status_updates(spark.read.parquet(f"{out}/status_changes"), sender, f"{out}/receipts_updates"))
+    _require_sent(sinks.dispatch(saved.select(F.col("batch_no").alias("key"), F.col("payload_json").alias("payload")),
+                                 sender, "check_batch", f"{out}/receipts_batches"))
     summary = screening.dispatch_summary(candidates, job_key, task_id, size)
     summary.write.mode("overwrite").parquet(f"{out}/task_seed")
     return spark.read.parquet(f"{out}/task_seed").select(

@@ -127,3 +127,45 @@ def test_status_transitions_send_one_update_per_changed_juror(spark, small, scra
     assert len(spooled) == len(changes)
     receipts = spark.read.parquet(f"{scratch_dir}/receipts_updates")
     assert receipts.where("sent").count() == len(changes)
+
+
+class RecordingSender:
+    """Made-up service for the test: writes each call to a folder and refuses one kind."""
+
+    def __init__(self, folder, refused):
+        self.folder, self.refused = str(folder), refused
+
+    def send(self, kind, key, payload):
+        with open(f"{self.folder}/{kind}-{key}", "w") as out:
+            out.write(payload)
+        return not (kind == self.refused or key == self.refused)
+
+
+def test_no_partition_calls_after_a_failure(spark, tmp_path):
+    import os
+    import time
+
+    class SlowAfterFirst(RecordingSender):
+        def send(self, kind, key, payload):
+            if key != "0":
+                time.sleep(0.2)
+            return super().send(kind, key, payload)
+
+    (tmp_path / "calls").mkdir()
+    calls = spark.range(400).selectExpr("id as key", "'x' as payload")
+    got = screening_sink(calls.repartition(4), SlowAfterFirst(tmp_path / "calls", "0"), tmp_path)
+    made = os.listdir(tmp_path / "calls")
+    # Calls under way in other tasks may end; none starts once the failure is recorded.
+    assert len(made) <= 12 and len(got) == 400
+    assert sum(r.error == "skipped_after_failure" for r in got) == 400 - len(made)
+
+
+@pytest.mark.parametrize("refused", ["status_update", "check_batch"])
+def test_a_failed_call_ends_the_screening_job(spark, small, tmp_path, refused):
+    import os
+    (tmp_path / "calls").mkdir()
+    with pytest.raises(RuntimeError, match=refused):
+        job.pnc_batch_dispatch(spark, small, sender=RecordingSender(tmp_path / "calls", refused), out=str(tmp_path / "out"))
+    assert not os.path.exists(tmp_path / "out" / "task_seed")
+    batches = [name for name in os.listdir(tmp_path / "calls") if name.startswith("check_batch")]
+    assert bool(batches) == (refused == "check_batch")
