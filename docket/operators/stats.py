@@ -77,32 +77,30 @@ def replace_snapshot(table: DataFrame | None, snapshot: DataFrame, as_of: dt.dat
 
 
 def response_times(history: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
-    """Per month of first summons: jurors summoned, responded, not responded,
-    and the mean and longest days to respond.
+    """Per month of summons: jurors summoned, responded, not responded, and the
+    mean and longest days to respond.
 
-    A juror responded when a response follows the first summons. The time to
-    respond runs from the first summons to the first response, or to the
-    latest response when the first one predates the summons; one grouped pass
-    per juror, with no join back to the history.
+    Each juror counts once per pool, from the first summons to it. The reply
+    to a summons is the first one of that juror and pool at or after it;
+    earlier replies do not count.
     """
-    start = ntz(window_start(as_of, months))
-    code = F.col("history_code")
-    per_juror = history.where(code.isin(SUMMONS, RESPONSE)).groupBy("juror_no").agg(
-        F.min(F.when(code == SUMMONS, F.col("date_created"))).alias("summoned_at"),
-        F.max(F.when(code == RESPONSE, F.col("date_created"))).alias("last_response"),
-        F.min_by(F.col("date_created"), F.when(code == RESPONSE, F.col("date_created"))).alias("first_response"))
-    summoned = per_juror.where(F.col("summoned_at") >= start)
-    responded = F.col("last_response") >= F.col("summoned_at")
-    # First response after the summons: the earliest response may predate it.
-    after = F.when(F.col("first_response") >= F.col("summoned_at"), F.col("first_response"))
-    days = (F.unix_micros(F.coalesce(after, F.col("last_response")).cast("timestamp"))
+    key, code = ["juror_no", "pool_no"], F.col("history_code")
+    summons = (history.where(code == SUMMONS).groupBy(*key).agg(F.min("date_created").alias("summoned_at"))
+               .where(F.col("summoned_at") >= ntz(window_start(as_of, months))))
+    replies = history.where(code == RESPONSE).select(
+        F.col("juror_no").alias("_juror"), F.col("pool_no").alias("_pool"), F.col("date_created").alias("replied_at"))
+    same = (F.col("juror_no").eqNullSafe(F.col("_juror")) & F.col("pool_no").eqNullSafe(F.col("_pool"))
+            & (F.col("replied_at") >= F.col("summoned_at")))
+    answered = summons.join(replies, same, "left").groupBy(*key, "summoned_at").agg(F.min("replied_at").alias("replied_at"))
+    responded = F.col("replied_at").isNotNull()
+    days = (F.unix_micros(F.col("replied_at").cast("timestamp"))
             - F.unix_micros(F.col("summoned_at").cast("timestamp"))) / 86_400_000_000
-    return summoned.groupBy(F.trunc(F.to_date("summoned_at"), "month").alias("month")).agg(
+    return answered.groupBy(F.trunc(F.to_date("summoned_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("summoned"),
-        F.count_if(F.coalesce(responded, F.lit(False))).alias("responded"),
-        F.count_if(~F.coalesce(responded, F.lit(False))).alias("not_responded"),
-        F.round(F.avg(F.when(responded, days)), 2).alias("mean_days_to_respond"),
-        F.round(F.max(F.when(responded, days)), 2).alias("max_days_to_respond"))
+        F.count_if(responded).alias("responded"),
+        F.count_if(~responded).alias("not_responded"),
+        F.round(F.avg(days), 2).alias("mean_days_to_respond"),
+        F.round(F.max(days), 2).alias("max_days_to_respond"))
 
 
 def latest_events(history: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import stats
-from docket.plans.budget import Budget
+from docket.plans.budget import SUCCESS, Budget
 from docket.plans.calendar import AS_OF
 from docket.session import run_folder
 from docket.sources.tables import Tables
@@ -28,8 +28,8 @@ HOUSEKEEPING_CUTOFF = dt.datetime(2024, 1, 15)
 DIGITAL_CUTOFF = dt.datetime(2024, 2, 1)
 TRANSFER_FROM, TRANSFER_TO = "415", "416"
 TRANSFER_DUE = dt.datetime(2024, 3, 1)
-# Time budget of one purge run, in seconds.
-HOUSEKEEPING_SECONDS = 240
+# Shares of the jurors that a time-limited purge handles one after the other.
+PURGE_SLICES = 16
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +165,7 @@ def performance_stats_refresh(spark: SparkSession, folder: str, as_of: dt.date =
             n = spark.read.parquet(f"{out}/{name}/{name}").count()
             results.append((seq, name, months, n, "SUCCESS", None))
         except Exception as exc:
-            results.append((seq, name, months, None, "FAILED", str(exc)[:500]))
+            results.append((seq, name, months, None, "FAILED", str(exc)))
     return spark.createDataFrame(results, "seq int, refresh string, months int, table_rows long, "
                                           "status string, message string")
 
@@ -183,55 +183,70 @@ def _audit_row(status: str, **counts: DataFrame) -> DataFrame:
 
 
 def housekeeping_standard(spark: SparkSession, folder: str, cutoff: dt.datetime = HOUSEKEEPING_CUTOFF,
-                          courts: tuple | None = None, max_seconds: float | None = HOUSEKEEPING_SECONDS,
+                          courts: tuple | None = None, max_seconds: float | None = None,
                           out: str | None = None) -> DataFrame:
     """Purge the history of jurors inactive since before ``cutoff``.
 
     With ``courts``, only jurors whose latest pool belongs to one of them.
-    Writes the surviving history and returns one audit row. The run stops
-    when ``max_seconds`` are spent; it then writes no surviving history,
-    purges nothing and reports TIMED_OUT.
+    Writes the surviving history and returns one audit row. There is no time
+    limit by default; for ``max_seconds`` see ``_purge``.
     """
     out = out or run_folder(spark, "housekeeping_standard")
     history = _history(spark, folder)
-    total = history.agg(F.count(F.lit(1)).alias("rows"))
-    expired = stats.expired_jurors(history, cutoff, list(courts) if courts else None)
-
-    def survivors():
-        gone = spark.read.parquet(f"{out}/expired_jurors")
-        history.join(gone, "juror_no", "left_anti").write.mode("overwrite").parquet(f"{out}/juror_history")
-
-    with Budget(spark, max_seconds, "housekeeping_standard") as budget:
-        budget.run(lambda: expired.write.mode("overwrite").parquet(f"{out}/expired_jurors"))
-        budget.run(survivors)
-    if budget.expired:
-        nothing = spark.range(1).select(F.lit(0).alias("n"))
-        return _audit_row(budget.status, jurors_purged=nothing, rows_purged=nothing, rows_kept=total)
-    kept = spark.read.parquet(f"{out}/juror_history").agg(F.count(F.lit(1)).alias("rows_kept"))
-    jurors = spark.read.parquet(f"{out}/expired_jurors").agg(F.count(F.lit(1)).alias("jurors_purged"))
-    row = _audit_row(budget.status, jurors_purged=jurors, rows=total, rows_kept=kept)
-    return row.select("jurors_purged", (F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept",
-                      "status")
+    stats.expired_jurors(history, cutoff, list(courts) if courts else None).write.parquet(f"{out}/expired_jurors")
+    gone = spark.read.parquet(f"{out}/expired_jurors")
+    status, done = _purge(history, lambda rows: rows.join(gone, "juror_no", "left_anti"), max_seconds, out)
+    jurors = gone.where(_slice().isin(done)).agg(F.count(F.lit(1)).alias("jurors_purged"))
+    return _purge_audit(spark, history, out, status, jurors_purged=jurors)
 
 
 def housekeeping_digital(spark: SparkSession, folder: str, cutoff: dt.datetime = DIGITAL_CUTOFF,
-                         max_seconds: float | None = HOUSEKEEPING_SECONDS, out: str | None = None) -> DataFrame:
+                         max_seconds: float | None = None, out: str | None = None) -> DataFrame:
     """Purge online reply records (replies by the SYSTEM user) older than
-    ``cutoff``. Writes the surviving history and returns one audit row; when
-    ``max_seconds`` are spent first, nothing is purged and the row says
-    TIMED_OUT."""
+    ``cutoff``. Writes the surviving history and returns one audit row. There
+    is no time limit by default; for ``max_seconds`` see ``_purge``."""
     out = out or run_folder(spark, "housekeeping_digital")
     history = _history(spark, folder)
     expired = F.coalesce((F.col("history_code") == stats.RESPONSE) & (F.col("user_id") == stats.AUTO_USER)
                          & (F.col("date_created") < F.lit(cutoff).cast("timestamp_ntz")), F.lit(False))
-    with Budget(spark, max_seconds, "housekeeping_digital") as budget:
-        budget.run(lambda: history.where(~expired).write.mode("overwrite").parquet(f"{out}/juror_history"))
+    status, _ = _purge(history, lambda rows: rows.where(~expired), max_seconds, out)
+    return _purge_audit(spark, history, out, status)
+
+
+def _slice() -> F.Column:
+    """The slice of a juror's rows; all rows of one juror share it."""
+    return F.pmod(F.xxhash64("juror_no"), F.lit(PURGE_SLICES))
+
+
+def _purge(history: DataFrame, survivors, max_seconds: float | None, out: str) -> tuple[str, list[int]]:
+    """Write what ``survivors`` leaves of the history to ``out``/juror_history.
+
+    Without a limit that is one pass. With one, the jurors are purged slice by
+    slice until the time is spent. Finished slices count; the rest of the
+    history is then copied as it is, and the status is TIMED_OUT. Returns the
+    status and the purged slices.
+    """
+    target, slices = f"{out}/juror_history", [*range(PURGE_SLICES)]
+    if max_seconds is None:
+        survivors(history).write.parquet(target)
+        return SUCCESS, slices
+    done: list[int] = []
+    with Budget(history.sparkSession, max_seconds, "purge") as budget:
+        for number in slices:
+            if not budget.run(lambda: survivors(history.where(_slice() == number)).write.mode("append").parquet(target)):
+                break
+            done.append(number)
+    if len(done) < len(slices):
+        history.where(~_slice().isin(done)).write.mode("append").parquet(target)
+    return budget.status, done
+
+
+def _purge_audit(spark: SparkSession, history: DataFrame, out: str, status: str, **counts: DataFrame) -> DataFrame:
+    """The audit row of a purge: rows gone and kept, after the given counts."""
     total = history.agg(F.count(F.lit(1)).alias("rows"))
-    if budget.expired:
-        return _audit_row(budget.status, rows_purged=spark.range(1).select(F.lit(0).alias("n")), rows_kept=total)
-    kept = spark.read.parquet(f"{out}/juror_history").agg(F.count(F.lit(1)).alias("rows_kept"))
-    row = _audit_row(budget.status, rows=total, rows_kept=kept)
-    return row.select((F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept", "status")
+    kept = spark.read.schema(history.schema).parquet(f"{out}/juror_history").agg(F.count(F.lit(1)).alias("rows_kept"))
+    row = _audit_row(status, **counts, rows=total, rows_kept=kept)
+    return row.select(*counts, (F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept", "status")
 
 
 def ownership_transfer(spark: SparkSession, folder: str, from_court: str = TRANSFER_FROM,
@@ -239,13 +254,17 @@ def ownership_transfer(spark: SparkSession, folder: str, from_court: str = TRANS
                        out: str | None = None) -> DataFrame:
     """Hand pools of ``from_court`` with no activity since ``due_before`` to
     ``to_court``: their numbers take the new court's prefix, and so do their
-    members' history rows. Writes the updated history; one row per pool."""
+    members' history rows. Writes the updated history; one row per pool. A new
+    number that is already in use stops the run before anything is changed."""
     out = out or run_folder(spark, "ownership_transfer")
     history = _history(spark, folder)
     due = stats.due_pools(history, from_court, due_before)
     due = due.select("pool_no", "members", F.concat(F.lit(to_court), F.substring("pool_no", 4, 1 << 20)).alias("new_pool_no"))
     due.write.mode("overwrite").parquet(f"{out}/transfers")
     due = spark.read.parquet(f"{out}/transfers")
+    taken = history.select(F.col("pool_no").alias("new_pool_no")).join(due, "new_pool_no", "left_semi").first()
+    if taken:
+        raise ValueError(f"pool number {taken.new_pool_no} is already in use, so no pool was transferred")
     moved = history.join(due.select("pool_no", "new_pool_no"), "pool_no", "left")
     moved.select(*[F.coalesce("new_pool_no", "pool_no").alias("pool_no") if c == "pool_no" else F.col(c)
                    for c in history.columns]).write.mode("overwrite").parquet(f"{out}/juror_history")

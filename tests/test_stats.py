@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from docket.operators import stats
@@ -75,12 +76,24 @@ def test_housekeeping_reports_success_with_status(spark, medium, scratch_dir):
     assert audit.rows_purged + audit.rows_kept == total
 
 
-def test_housekeeping_out_of_time_purges_nothing(spark, medium, scratch_dir):
-    import os
+def test_housekeeping_out_of_time_keeps_the_whole_history(spark, medium, scratch_dir):
     audit = job.housekeeping_standard(spark, medium, max_seconds=0, out=scratch_dir).collect()[0]
     total = spark.read.parquet(f"{medium}/juror_history.parquet").count()
     assert (audit.status, audit.jurors_purged, audit.rows_purged, audit.rows_kept) == ("TIMED_OUT", 0, 0, total)
-    assert not os.path.exists(f"{scratch_dir}/juror_history")
+    assert spark.read.parquet(f"{scratch_dir}/juror_history").count() == total
+
+
+def test_housekeeping_keeps_finished_slices(spark, medium, scratch_dir, monkeypatch):
+    from docket.plans.budget import Budget
+    steps = []
+    monkeypatch.setattr(Budget, "spent", lambda self: len(steps) >= 5)
+    run = Budget.run
+    monkeypatch.setattr(Budget, "run", lambda self, step: run(self, lambda: (steps.append(1), step())))
+    audit = job.housekeeping_standard(spark, medium, max_seconds=600, out=scratch_dir).first()
+    whole = job.housekeeping_standard(spark, medium).first()
+    assert audit.status == "TIMED_OUT" and whole.status == "SUCCESS"
+    assert 0 < audit.jurors_purged < whole.jurors_purged and 0 < audit.rows_purged < whole.rows_purged
+    assert audit.rows_purged + audit.rows_kept == whole.rows_purged + whole.rows_kept
 
 
 def test_budget_cancels_a_running_step(spark):
@@ -105,3 +118,55 @@ def test_budget_restores_the_callers_job_group(spark):
     sc.setLocalProperty("spark.job.description", None)
     sc.setLocalProperty("spark.job.interruptOnCancel", None)
     assert budget.status == "SUCCESS"
+
+
+HISTORY = ("history_id long, juror_no string, pool_no string, history_code string, user_id string, "
+           "date_created timestamp_ntz, other_information string")
+
+
+def history_folder(spark, path, events):
+    """A table folder whose history holds the given (juror, pool, code, user, time) events."""
+    rows = [(i, *event, None) for i, event in enumerate(events)]
+    spark.createDataFrame(rows, HISTORY).write.parquet(str(path / "juror_history.parquet"))
+    return str(path)
+
+
+def at(month, day):
+    return dt.datetime(2024, month, day, 12)
+
+
+def test_response_times_by_hand(spark, tmp_path):
+    folder = history_folder(spark, tmp_path, [
+        ("1", "415a", "RSUM", "x", at(1, 10)), ("1", "415a", "RRES", "x", at(1, 5)),   # a reply before the summons
+        ("1", "415a", "RRES", "x", at(1, 12)), ("1", "415a", "RRES", "x", at(2, 10)),  # the first after it counts
+        ("1", "416b", "RSUM", "x", at(1, 20)),                                         # another pool, no reply
+        ("2", "415a", "RSUM", "x", at(1, 1)), ("2", "415a", "RSUM", "x", at(1, 9)), ("2", "415a", "RRES", "x", at(1, 7)),
+        ("3", "415a", "RSUM", "x", at(2, 1)), ("3", "415a", "RRES", "x", at(1, 1)),
+        (None, None, "RSUM", "x", at(2, 2)), (None, None, "RRES", "x", at(2, 2))])
+    got = {r.month.month: tuple(r)[1:] for r in job.response_times_stats(spark, folder).collect()}
+    assert got == {1: (3, 2, 1, 4.0, 6.0), 2: (2, 1, 1, 0.0, 0.0)}
+
+
+def test_counting_refreshes_by_hand(spark, tmp_path):
+    folder = history_folder(spark, tmp_path, [
+        ("1", "415a", "RRES", "SYSTEM", at(3, 25)), ("2", "415a", "RRES", "clerk", at(3, 25)), ("3", "416b", "RRES", "SYSTEM", at(3, 24)),
+        ("1", "415a", "ADEF", "x", at(2, 1)), ("2", "415b", "ADEF", "x", at(2, 9)), ("3", "416b", "AEDF", "x", at(1, 1))])
+    spark.createDataFrame([("1", "5221C"), ("2", "5221C"), ("3", "5221")], "juror_no string, form_type string").write.parquet(
+        str(tmp_path / "bulk_print_data.parquet"))
+
+    def counts(refresh):
+        return sorted(tuple(str(x) for x in r) for r in refresh(spark, folder).collect())
+
+    assert counts(job.deferral_stats) == [("2024-02-01", "415", "2")]
+    assert counts(job.excusal_stats) == [("2024-01-01", "416", "1")]
+    assert counts(job.thirdparty_online_stats) == [("2024-03-01", "415", "1")]
+    assert counts(job.welsh_online_stats) == [("2024-03-01", "415", "1")]
+    assert counts(job.auto_processed_stats) == [("2024-03-26", "415", "1")]
+    assert counts(job.unprocessed_responses_stats) == [("2024-03-26", "415", "1"), ("2024-03-26", "416", "1")]
+    assert sum(int(r[-1]) for r in counts(job.service_stats)) == 6
+
+
+def test_transfer_refuses_a_number_in_use(spark, tmp_path):
+    folder = history_folder(spark, tmp_path, [("1", "415001", "RSUM", "x", at(1, 1)), ("2", "416001", "RSUM", "x", at(1, 1))])
+    with pytest.raises(ValueError, match="416001"):
+        job.ownership_transfer(spark, folder)
