@@ -78,8 +78,8 @@ UNKNOWN_FORM = "UNKNOWN"
 
 # Whole-name patterns of the files each outbox channel accepts.
 CHANNEL_PATTERNS = {
-    "PAYMENT": r"\d+.*\d{13}\.dat",
-    "PRINT": r"JURY\d+\.\d+.*",
+    "PAYMENT": r"(?s)\d+.*\d{13}\.dat",
+    "PRINT": r"(?s)JURY\d+\.\d+.*",
 }
 
 # Delivery retries per channel.

@@ -2,7 +2,8 @@
 
 The highest-priority status wins, non-blank messages are joined in step order
 with the two characters backslash and n, the last error wins, and counter
-maps are merged with later steps winning. A run of one step is returned as is.
+maps are merged with later steps winning. A run of one step keeps its message
+as it is, even blank; a run without counters has an empty map.
 """
 
 from __future__ import annotations
@@ -29,14 +30,13 @@ def _ordered_join(col: str, order_cols: list[str], separator: str) -> Column:
 
 
 def merged_counters(steps: DataFrame, group_cols: list[str], order: Column) -> DataFrame:
-    """Per group, the union of the steps' counter maps, a later non-null value
-    winning a key. Entries are merged per (group, key), so a group with very
+    """Per group, the union of the steps' counter maps, the last step's value
+    winning a key, null included. Entries are merged per (group, key), so a group with very
     many steps is never gathered into one row before the merge."""
     entries = steps.select(*group_cols, order.alias("_o"),
                            F.explode("meta_data").alias("_key", "_value"))
     last = (entries.groupBy(*group_cols, "_key")
-            .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_o"))).alias("_value"))
-            .where(F.col("_value").isNotNull()))
+            .agg(F.max_by("_value", "_o").alias("_value")))
     return last.groupBy(*group_cols).agg(
         F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias("_merged"))
 
@@ -56,7 +56,7 @@ def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
     extra = extra or []
     order = F.struct(*[F.col(c) for c in order_cols])
     first = F.struct(F.col("status").alias("status"), F.col("message").alias("message"),
-                     F.col("error").alias("error"), F.col("meta_data").alias("meta_data"))
+                     F.col("error").alias("error"))
     grouped = steps.withColumn("_m", F.when(~is_blank(F.col("message")), F.col("message"))).groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(first, order).alias("_first"),
@@ -73,8 +73,7 @@ def rollup(steps: DataFrame, group_cols: list[str], order_cols: list[str],
         F.when(single, F.col("_first.status")).otherwise(F.col("status")).alias("status"),
         F.when(single, F.col("_first.message")).otherwise(F.col("_joined")).alias("message"),
         F.when(single, F.col("_first.error")).otherwise(F.col("error")).alias("error"),
-        F.when(single, F.col("_first.meta_data"))
-        .otherwise(F.coalesce(F.col("_merged"), F.create_map().cast("map<string,string>"))).alias("meta_data"),
+        F.coalesce(F.col("_merged"), F.create_map().cast("map<string,string>")).alias("meta_data"),
         *extra_names)
 
 

@@ -64,7 +64,7 @@ def brute_rollup(rows):
         steps = sorted([r for r in rows if r[1] == run], key=lambda r: (r[3], r[0]))
         if len(steps) == 1:
             s = steps[0]
-            out[run] = (s[4], s[5], s[6], s[7])
+            out[run] = (s[4], s[5], s[6], s[7] or {})
             continue
         statuses = [s[4] for s in steps if s[4] is not None]
         status = max(statuses, key=priority.get) if statuses else None
@@ -72,9 +72,7 @@ def brute_rollup(rows):
         errors = [s[6] for s in steps if s[6] is not None]
         meta = {}
         for s in steps:
-            for k, v in (s[7] or {}).items():
-                if v is not None:
-                    meta[k] = v
+            meta.update(s[7] or {})
         out[run] = (status, "\\n".join(msgs) if msgs else None, errors[-1] if errors else None, meta)
     return out
 
@@ -90,7 +88,7 @@ def test_rollup_examples(spark):
            for r in rollup.job_result_rollup(spark.createDataFrame(rows, STEPS)).collect()}
     assert got[1] == ("FAILED", "Message 1\\nMessage 2\\nMessage 3", "e1", {"A": "2", "B": "x"})
     assert got[2][:2] == (None, None)
-    assert got[3] == ("SUCCESS", " ", None, None)
+    assert got[3] == ("SUCCESS", " ", None, {})
     assert got[4][0] == "SUCCESS"
 
 
@@ -98,13 +96,13 @@ def test_rollup_matches_brute_force_on_tables(spark, medium):
     df = spark.read.parquet(f"{medium}/step_results.parquet")
     rows = [tuple(r) for r in df.collect()]
     want = brute_rollup(rows)
-    got = {r.run_id: (r.status, r.message, r.error, r.meta_data or ({} if want[r.run_id][3] == {} else None))
-           for r in job.job_result_rollup(spark, medium).collect()}
-    assert _norm(got) == _norm(want)
+    got = {r.run_id: (r.status, r.message, r.error, r.meta_data) for r in job.job_result_rollup(spark, medium).collect()}
+    assert got == want
 
 
-def _norm(results):
-    return {k: (v[0], v[1], v[2], v[3] or None) for k, v in results.items()}
+def test_rollup_lets_a_later_null_value_win(spark):
+    rows = [(1, 1, "J", 1, "SUCCESS", None, None, {"A": "1", "B": None}, T0), (2, 1, "J", 2, "SUCCESS", None, None, {"A": None}, T0)]
+    assert rollup.job_result_rollup(spark.createDataFrame(rows, STEPS)).first().meta_data == {"A": None, "B": None}
 
 
 def test_run_result_reported_to_its_task(spark):
