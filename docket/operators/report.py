@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.functions.dates import CERTIFICATE_EXPIRY, FRESHNESS, RUN_LINE, ntz
@@ -24,28 +24,30 @@ EXPENSES = "Expenses"
 CERTIFICATES = "Certificates"
 TIMESTAMPS = "Timestamps"
 
-# Report sections in print order with their header cells.
-SECTION_HEADERS = (
-    (LETTERS_AUTO, ("Type", "Count")),
-    (LETTERS_TO_PRINT, ("Type", "Description", "Count")),
-    (PNC_CHECKS, ("Type", "Submitted", "Completed", "Failed", "Unchecked")),
-    (EXPENSES, ("Type", "Date", "Amount")),
-    (CERTIFICATES, ("Name", "Expiry Date", "Status")),
-    (TIMESTAMPS, ("Section", "Last Update Date")),
-)
 # Sections that report a freshness time, in order.
 FRESHNESS_SECTIONS = (LETTERS_AUTO, LETTERS_TO_PRINT, PNC_CHECKS, EXPENSES, CERTIFICATES)
 
 
+NO_ROWS = "No response from database"
+UNREADABLE = "Unexpected exception"
+
+
 @dataclass
 class Section:
-    """A titled block of report rows; ``order`` sorts the rows."""
+    """A titled block of report rows; ``order`` sorts the rows.
+
+    ``fallback`` holds the rows to print when there are none. ``rows`` is None
+    when the source can't be read. With ``reports_status`` the rows carry the
+    section's ``status`` and ``message``.
+    """
 
     title: str
     header: tuple[str, ...]
-    rows: DataFrame
+    rows: DataFrame | None
     cells: tuple[str, ...]
     order: tuple[str, ...]
+    fallback: tuple[tuple[str, ...], ...] = ()
+    reports_status: bool = False
 
 
 def expiry_section(certificates: DataFrame) -> DataFrame:
@@ -75,21 +77,37 @@ def section_freshness(check_task_updated: DataFrame, run_ts: dt.datetime) -> Dat
         F.coalesce(F.date_format("t", FRESHNESS), F.lit("ERROR")).alias("last_update"))
 
 
-def render(section: Section) -> DataFrame:
-    """Lines of one section: (line_no, line), title first, numbered from 1."""
+def _lines(spark: SparkSession, section: Section) -> DataFrame:
+    """Lines of one section with its status: (line_no, line, status, message).
+
+    Sections are small aggregates, so each is gathered into one row, put in
+    order there and laid out after its title and header.
+    """
     if len(section.cells) != len(section.header):
         raise ValueError(
             f"section {section.title!r} has {len(section.cells)} cells per row "
             f"but {len(section.header)} header cells")
-    spark = section.rows.sparkSession
-    head = spark.createDataFrame(
-        [(1, f"[{section.title}]"), (2, ",".join(section.header))], "line_no int, line string")
-    # Sections are small aggregates, so one ordered window over them is cheap.
-    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in section.order])
-    body = section.rows.select(
-        (F.row_number().over(order) + 2).cast("int").alias("line_no"),
-        join_cells(*[F.col(c) for c in section.cells]).alias("line"))
-    return head.unionByName(body)
+    head = F.array(F.lit(f"[{section.title}]"), F.lit(",".join(section.header)))
+    spare = F.array(*[F.lit(",".join(row)) for row in section.fallback]).cast("array<string>")
+    if section.rows is None:
+        found = spark.range(1).select(F.concat(head, spare).alias("lines"), F.lit("FAILED").alias("status"),
+                                      F.lit(UNREADABLE).alias("message"))
+    else:
+        own = [(F.first(c) if section.reports_status else F.lit(None).cast("string")).alias(c) for c in ("status", "message")]
+        rows = section.rows.select("*", join_cells(*[F.col(c) for c in section.cells]).alias("_line"))
+        body = F.sort_array(F.collect_list(F.struct(*section.order, "_line")))
+        none = (F.size("body") == 0) & F.lit(bool(section.fallback))
+        found = rows.agg(body.alias("body"), *own).select(
+            F.concat(head, F.when(none, spare).otherwise(F.transform("body", lambda r: r["_line"]))).alias("lines"),
+            F.when(none, "FAILED").otherwise(F.coalesce("status", F.lit("SUCCESS"))).alias("status"),
+            F.when(none, NO_ROWS).otherwise(F.col("message")).alias("message"))
+    return found.select(F.posexplode("lines").alias("line_no", "line"), "status", "message").withColumn(
+        "line_no", F.col("line_no") + 1)
+
+
+def render(section: Section) -> DataFrame:
+    """Lines of one section: (line_no, line), title first, numbered from 1."""
+    return _lines(section.rows.sparkSession, section).select("line_no", "line")
 
 
 def run_line(spark, run_ts: dt.datetime) -> DataFrame:
@@ -100,10 +118,11 @@ def run_line(spark, run_ts: dt.datetime) -> DataFrame:
 
 
 def assemble(spark, run_ts: dt.datetime, sections: list[Section]) -> DataFrame:
-    """The whole report as (section_no, line_no, line), run line first."""
-    out = run_line(spark, run_ts)
+    """The whole report, run line first: (section_no, line_no, line) and each section's status and message."""
+    nothing = F.lit(None).cast("string")
+    out = run_line(spark, run_ts).select("*", nothing.alias("status"), nothing.alias("message"))
     for number, section in enumerate(sections, start=1):
-        out = out.unionByName(render(section).select(F.lit(number).alias("section_no"), "line_no", "line"))
+        out = out.unionByName(_lines(spark, section).select(F.lit(number).alias("section_no"), "*"))
     return out
 
 

@@ -7,6 +7,7 @@ lazy DataFrame; only ``ams_dashboard_report`` writes output, the report file.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,9 @@ def report_section(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return report.render(_print_section(letters_to_print(spark, folder, as_of)))
 
 
-def _print_section(rows: DataFrame) -> Section:
+def _print_section(rows: DataFrame | None) -> Section:
     return Section(report.LETTERS_TO_PRINT, ("Type", "Description", "Count"), rows,
-                   ("type", "description", "count"), ("type", "description"))
+                   ("type", "description", "count"), ("type", "description"), (("ERROR",) * 3,))
 
 
 def dashboard_log_location(spark: SparkSession, folder: str, setting: str = DASHBOARD_LOG_SETTING) -> DataFrame:
@@ -99,64 +100,56 @@ def dashboard_log_location(spark: SparkSession, folder: str, setting: str = DASH
         .otherwise(F.col("value")).cast("string").alias("value"))
 
 
-def _sections(spark: SparkSession, folder: str, as_of: dt.date, run_ts: dt.datetime):
-    t = Tables(spark, folder)
-    auto = letters.auto_letter_counts(t.juror_history, as_of).withColumn(
-        "ord", F.when(F.col("type") == "Withdrawal", 1).otherwise(2))
-    to_print = letters.letters_to_print(t.t_form_attr, t.bulk_print_data, as_of)
-    check = checks.check_summary(t.scheduler_tasks)
-    expenses = payments.payment_grand_total(
-        payments.payment_totals(payments.sent_payments(t.payment_data, t.content_store, as_of)))
-    certs = report.expiry_section(t.certificates)
-    task = checks.latest_task_of(t.scheduler_tasks, checks.CHECK_JOB)
-    fresh = report.section_freshness(task.select("last_updated_at"), run_ts)
-    sections = [
-        Section(report.LETTERS_AUTO, ("Type", "Count"), auto, ("type", "count"), ("ord",)),
-        _print_section(to_print),
-        Section(report.PNC_CHECKS, ("Type", "Submitted", "Completed", "Failed", "Unchecked"), check,
-                ("type", "submitted", "completed", "failed", "unchecked"), ("type",)),
-        Section(report.EXPENSES, ("Type", "Date", "Amount"), expenses, ("type", "date", "amount"), ("type",)),
-        Section(report.CERTIFICATES, ("Name", "Expiry Date", "Status"), certs,
-                ("name", "expiry_date", "status"), ("name",)),
-        Section(report.TIMESTAMPS, ("Section", "Last Update Date"), fresh,
-                ("section", "last_update"), ("section_no",)),
-    ]
-    return sections, check, expenses
+def _readable(build: Callable[[], DataFrame]) -> DataFrame | None:
+    """The rows of a section, or None when one of its tables can't be read."""
+    try:
+        return build()
+    except AnalysisException:
+        return None
 
 
-def dashboard_lines(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                    run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """All report lines as (section_no, line_no, line), without writing."""
-    sections, _, _ = _sections(spark, folder, as_of, run_ts)
-    return report.assemble(spark, run_ts, sections)
+def _sections(spark: SparkSession, folder: str, as_of: dt.date, run_ts: dt.datetime) -> list[Section]:
+    t = Tables(spark, folder)
 
+    def freshness() -> DataFrame:
+        task = _readable(lambda: checks.latest_task_of(t.scheduler_tasks, checks.CHECK_JOB).select("last_updated_at"))
+        if task is None:
+            task = spark.range(0).select(F.lit(None).cast("timestamp_ntz").alias("last_updated_at"))
+        return report.section_freshness(task, run_ts)
+
+    auto = _readable(lambda: letters.auto_letter_counts(t.juror_history, as_of).withColumn(
+        "ord", F.when(F.col("type") == "Withdrawal", 1).otherwise(2)))
+    expenses = _readable(lambda: payments.payment_grand_total(
+        payments.payment_totals(payments.sent_payments(t.payment_data, t.content_store, as_of))))
+    return [
+        Section(report.LETTERS_AUTO, ("Type", "Count"), auto, ("type", "count"), ("ord",),
+                (("Withdrawal", "ERROR"), ("Confirmation", "ERROR"))),
+        _print_section(_readable(lambda: letters.letters_to_print(t.t_form_attr, t.bulk_print_data, as_of))),
+        Section(report.PNC_CHECKS, ("Type", "Submitted", "Completed", "Failed", "Unchecked"),
+                _readable(lambda: checks.check_summary(t.scheduler_tasks)),
+                ("type", "submitted", "completed", "failed", "unchecked"), ("type",), (("Bureau", *["ERROR"] * 4),), True),
+        Section(report.EXPENSES, ("Type", "Date", "Amount"), expenses, ("type", "date", "amount"), ("type",),
+                (("Payment file total", "ERROR", "ERROR"),), True),
+        Section(report.CERTIFICATES, ("Name", "Expiry Date", "Status"),
+                _readable(lambda: report.expiry_section(t.certificates)), ("name", "expiry_date", "status"), ("name",),
+                (("ERROR",) * 3,)),
+        Section(report.TIMESTAMPS, ("Section", "Last Update Date"), freshness(), ("section", "last_update"), ("section_no",)),
+    ]
 
-def _run_result(spark: SparkSession, check: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Roll the sections' results into the run's status and message.
 
-    The letters, print backlog and certificate sections always succeed; the
-    check and expenses sections carry their own status and message.
-    """
-    passed = spark.createDataFrame([("SUCCESS", None)], "status string, message string")
-    parts = [passed.select(F.lit(1).alias("seq"), "*"),
-             passed.select(F.lit(2).alias("seq"), "*"),
-             check.select(F.lit(3).alias("seq"), "status", "message"),
-             expenses.select(F.lit(4).alias("seq"), "status", "message"),
-             passed.select(F.lit(5).alias("seq"), "*")]
-    steps = parts[0]
-    for p in parts[1:]:
-        steps = steps.unionByName(p)
-    steps = steps.select(F.lit(0).alias("run"), "seq", "status", "message",
-                         F.lit(None).cast("string").alias("error"),
-                         F.lit(None).cast("map<string,string>").alias("meta_data"))
+def _run_result(lines: DataFrame) -> DataFrame:
+    """Roll the sections' results, as the report's lines carry them, into the run's status and message."""
+    timestamps = 6  # this section reports on the others
+    steps = (lines.where((F.col("line_no") == 1) & F.col("section_no").between(1, timestamps - 1))
+             .select(F.lit(0).alias("run"), F.col("section_no").alias("seq"), "status", "message",
+                     F.lit(None).cast("string").alias("error"), F.lit(None).cast("map<string,string>").alias("meta_data")))
     return rollup.rollup(steps, ["run"], ["seq"]).select("status", "message")
 
 
 def dashboard_run_result(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                          run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Overall status and message of a report run, rolled up from its sections."""
-    _, check, expenses = _sections(spark, folder, as_of, run_ts)
-    return _run_result(spark, check, expenses)
+    return _run_result(report.assemble(spark, run_ts, _sections(spark, folder, as_of, run_ts)))
 
 
 def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
@@ -172,26 +165,17 @@ def ams_dashboard_report(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     from docket.session import run_folder
 
     folder_out = target or run_folder(spark, "ams_dashboard_report")
-    sections, check, expenses = _sections(spark, folder, as_of, run_ts)
-    # The check and expenses rows feed both the report and the run result;
-    # each is a single row, kept in memory for the run.
-    check.cache()
-    expenses.cache()
-    try:
-        report.assemble(spark, run_ts, sections).write.mode("overwrite").parquet(f"{folder_out}.lines")
-        lines = spark.read.parquet(f"{folder_out}.lines")
-        doc = lines.agg(report.report_text(lines).alias("data")).select(
-            F.lit(0).cast("long").alias("request_id"),
-            F.lit(f"ams_dashboard_{run_ts:%Y%m%d%H%M%S}.txt").alias("document_id"), "data")
-        receipts = sinks.write_documents(doc, folder_out)
-        if receipts.where(~F.col("ok")).count():
-            raise RuntimeError(f"report file could not be written to {folder_out}")
-        # The run's status and message go beside the report; a failed section
-        # makes the run FAILED while every other section is still printed.
-        _run_result(spark, check, expenses).write.mode("overwrite").parquet(f"{folder_out}.result")
-    finally:
-        check.unpersist()
-        expenses.unpersist()
+    sections = _sections(spark, folder, as_of, run_ts)
+    report.assemble(spark, run_ts, sections).coalesce(1).write.mode("overwrite").parquet(f"{folder_out}.lines")
+    stored = spark.read.parquet(f"{folder_out}.lines")
+    lines = stored.select("section_no", "line_no", "line")
+    doc = lines.agg(report.report_text(lines).alias("data")).select(
+        F.lit(0).cast("long").alias("request_id"),
+        F.lit(f"ams_dashboard_{run_ts:%Y%m%d%H%M%S}.txt").alias("document_id"), "data")
+    receipts = sinks.write_documents(doc, folder_out)
+    if receipts.where(~F.col("ok")).count():
+        raise RuntimeError(f"report file could not be written to {folder_out}")
+    _run_result(stored).write.mode("overwrite").parquet(f"{folder_out}.result")
     return lines
 
 

@@ -134,3 +134,18 @@ def test_dashboard_report_file_and_failed_status(spark, medium, scratch_dir):
         [(r.status, r.message) for r in job.dashboard_run_result(spark, medium, late).collect()]
     assert result[0].status == "FAILED"
     assert "[Certificates]" in text and "Payment file total,ERROR,ERROR" in text
+
+
+@pytest.mark.parametrize("missing", [False, True])
+def test_a_section_without_a_source_leaves_the_others(spark, medium, tmp_path, missing):
+    import os
+    for name in os.listdir(medium):
+        if name != "t_form_attr.parquet":
+            (tmp_path / name).symlink_to(os.path.join(medium, name))
+    if not missing:
+        spark.read.parquet(f"{medium}/t_form_attr.parquet").limit(0).write.parquet(str(tmp_path / "t_form_attr.parquet"))
+    want = {r[:2]: r[2] for r in map(tuple, job.ams_dashboard_report(spark, medium).collect())}
+    got = {r[:2]: r[2] for r in map(tuple, job.ams_dashboard_report(spark, str(tmp_path), target=str(tmp_path / "out")).collect())}
+    assert [line for (section, _), line in sorted(got.items()) if section == 2][2:] == ["ERROR,ERROR,ERROR"]
+    assert {k: v for k, v in got.items() if k[0] != 2} == {k: v for k, v in want.items() if k[0] != 2}
+    assert spark.read.parquet(str(tmp_path / "out.result")).first().status == "FAILED"
