@@ -126,29 +126,19 @@ def attempts_allowed(retry_limit: int) -> int:
     return 1 + max(int(retry_limit), 0)
 
 
-def _deliverer(folder: str, transport, retry_limit: int, retry_delay_ms: int):
-    tries = attempts_allowed(retry_limit)
-
+def _deliverer(folder: str, transport, attempt: int):
     def deliver(batches):
         for batch in batches:
             cols = batch.to_pydict()
-            out = {"request_id": [], "document_id": [], "file_type": [], "delivered": [], "attempts": []}
+            delivered = []
             for rid, name, ftype in zip(cols["request_id"], cols["document_id"], cols["file_type"]):
-                delivered, attempt = False, 0
-                while attempt < tries and not delivered:
-                    if attempt:
-                        time.sleep(retry_delay_ms / 1000.0)
-                    attempt += 1
-                    try:
-                        delivered = bool(transport.send(ftype, name, rid, f"{folder.rstrip('/')}/{name}"))
-                    except Exception:
-                        delivered = False
-                out["request_id"].append(rid)
-                out["document_id"].append(name)
-                out["file_type"].append(ftype)
-                out["delivered"].append(delivered)
-                out["attempts"].append(attempt)
-            yield pa.RecordBatch.from_pydict(out, schema=_DELIVERY_ARROW)
+                try:
+                    delivered.append(bool(transport.send(ftype, name, rid, f"{folder.rstrip('/')}/{name}")))
+                except Exception:
+                    delivered.append(False)
+            out = {k: cols[k] for k in ("request_id", "document_id", "file_type")}
+            yield pa.RecordBatch.from_pydict(out | {"delivered": delivered, "attempts": [attempt] * len(delivered)},
+                                             schema=_DELIVERY_ARROW)
     return deliver
 
 
@@ -156,16 +146,27 @@ def deliver_files(files: DataFrame, folder: str, transport, retry_limit: int, re
                   receipts_path: str, sessions: int | None = None) -> DataFrame:
     """Send each written file to its channel with a fixed number of retries.
 
-    ``files`` has request_id, document_id and file_type. ``sessions`` caps the
-    number of concurrent transfer sessions (one per partition).
+    ``files`` has request_id, document_id and file_type. Retries go in rounds:
+    all files are tried, then after one wait those that failed are tried again,
+    so no task sleeps while it holds a transfer session. ``sessions`` caps the
+    number of concurrent sessions (one per partition).
     """
     spark = files.sparkSession
-    rows = files.select("request_id", "document_id", "file_type")
-    if sessions:
-        rows = rows.repartition(sessions, "document_id")
-    (rows.mapInArrow(_deliverer(folder, transport, retry_limit, retry_delay_ms), DELIVERY_RECEIPT)
-     .write.mode("overwrite").parquet(receipts_path))
-    return spark.read.parquet(receipts_path)
+    rows, tries, found = files, attempts_allowed(retry_limit), None
+    for attempt in range(1, tries + 1):
+        rows = rows.select("request_id", "document_id", "file_type")
+        if sessions:
+            rows = rows.repartition(sessions, "document_id")
+        path = f"{receipts_path}/round_{attempt}"
+        rows.mapInArrow(_deliverer(folder, transport, attempt), DELIVERY_RECEIPT).write.mode("overwrite").parquet(path)
+        receipts = spark.read.schema(DELIVERY_RECEIPT).parquet(path)
+        rows = receipts.where("not delivered")
+        last = attempt == tries or rows.isEmpty()
+        part = receipts if last else receipts.where("delivered")
+        found = part if found is None else found.unionByName(part)
+        if last:
+            return found
+        time.sleep(retry_delay_ms / 1000.0)
 
 
 def _dispatcher(sender, kind: str, marker: str):

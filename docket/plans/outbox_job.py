@@ -176,11 +176,12 @@ def export(spark: SparkSession, folder: str, file_type: str, replay: bool, run_t
             docs = outbox.pack_print_documents(t.bulk_print_data, t.t_form_attr, run_ts, row_limit)
         else:
             docs = outbox.pack_payment_documents(t.payment_data, run_ts, row_limit)
-            docs.write.mode("overwrite").parquet(f"{out}/packed_documents")
-            docs = spark.read.parquet(f"{out}/packed_documents")
+        docs.write.mode("overwrite").parquet(f"{out}/packed_documents")
+        docs = spark.read.parquet(f"{out}/packed_documents")
+        if file_type == "PAYMENT":
             outbox.stamp_payments(t.payment_data, docs).write.mode("overwrite").parquet(f"{out}/payment_data")
-        outbox.append_documents(content, docs, run_ts).write.mode("overwrite").parquet(f"{out}/assembled")
-        content = spark.read.parquet(f"{out}/assembled")
+        # Only the new documents are stored here; the whole outbox is written once, after delivery.
+        content = outbox.append_documents(content, docs, run_ts)
     pending = outbox.pending_documents(content, file_type)
     if replay:
         pending = outbox.failed_documents(pending)
