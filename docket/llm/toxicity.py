@@ -28,8 +28,10 @@ from docket.llm.words import text_slices
 SAMPLE_TEXTS = 4000
 LEXICON_SIZE = 5000
 STEM_LETTERS = range(4, 9)
-#: An entry must occur in this many toxic texts of the sample, and have at least this log odds ratio.
+#: An entry must occur in this many toxic texts of the sample and in this share of them, so that words which only
+#: copies of one text have in common stay out, and it must have at least this log odds ratio.
 MIN_TEXTS = 4
+MIN_SHARE = 0.01
 MIN_WEIGHT = 2.5
 
 #: Cyrillic and Greek letters that look like the Latin letters below them.
@@ -138,18 +140,26 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     odds = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
     found = (sample.select("text", "label").mapInArrow(_count_entries, "entry string, clean long, toxic long")
              .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(F.col("toxic") >= MIN_TEXTS).where(odds > math.exp(MIN_WEIGHT))
+             .where(F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic)).where(odds > math.exp(MIN_WEIGHT))
              .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "entry").limit(LEXICON_SIZE).collect())
     return _choose(found, clean, toxic)
 
 
+def _origin(text: str) -> F.Column:
+    """The smallest hash of three words in a row, which most copies of a text share."""
+    words = F.split(F.lower(text), r"\s+")
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - 3)),
+                       lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+    return F.array_min(runs)
+
+
 def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
     """Learn a lexicon from at most about ``sample_texts`` documents per label.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (1 or 0). One half of the sample is scored with weights from the
     other, which gives exception phrases and the curve; the final weights are
-    from all of it. Rows with a null id, text or label are left
+    from all of it. Of texts that are copies of each other about one counts. Rows with a null id, text or label are left
     out. Without toxic or clean rows the lexicon is empty and every text scores
     low.
     """
@@ -164,7 +174,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     drawn = rows.where(draw < share).limit(3 * sample_texts)  # a bound on what is broadcast
     sample = work.save(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
                        .join(F.broadcast(drawn), "doc_id").select("text", "label")
-                       .withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "sample")
+                       .withColumn("origin", _origin("text")).dropDuplicates(["origin", "label"])
+                       .withColumn("half", F.pmod("origin", F.lit(2))), "sample")
     first, second = sample.where("half = 0"), sample.where("half = 1")
     weights = _learn_weights(first)
 

@@ -148,13 +148,16 @@ def assign_batches(candidates: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     batch_no = rank div size and position = rank mod size, so only the last
     batch may be short.
     """
+    return _in_batches(complete_candidates(candidates).select("juror_number"), size)
+
+
+def _in_batches(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with their batch_no and position by juror number; other columns come along."""
     if size <= 0:
         raise ValueError("batch size must be positive")
-    ranked = ordered_rank(complete_candidates(candidates).select("juror_number"), ["juror_number"],
-                          string_prefix_bucket("juror_number", RANK_PREFIX))
-    return ranked.select("juror_number",
-                         F.floor(F.col("rank") / size).cast("long").alias("batch_no"),
-                         F.pmod(F.col("rank"), F.lit(size)).cast("int").alias("position"))
+    ranked = ordered_rank(rows, ["juror_number"], string_prefix_bucket("juror_number", RANK_PREFIX))
+    return ranked.withColumns({"batch_no": F.floor(F.col("rank") / size).cast("long"),
+                               "position": F.pmod(F.col("rank"), F.lit(size)).cast("int")}).drop("rank")
 
 
 def bulk_payloads(candidates: DataFrame, job_key: str, task_id: int, size: int = BATCH_SIZE) -> DataFrame:
@@ -162,10 +165,7 @@ def bulk_payloads(candidates: DataFrame, job_key: str, task_id: int, size: int =
 
     A batch holds at most ``size`` requests, so each collected group is bounded.
     """
-    complete = complete_candidates(candidates)
-    batches = assign_batches(candidates, size)
-    requests = complete.select("juror_number", check_request().alias("request"))
-    placed = batches.join(requests, "juror_number")
+    placed = _in_batches(complete_candidates(candidates).select("juror_number", check_request().alias("request")), size)
     grouped = placed.groupBy("batch_no").agg(
         F.array_sort(F.collect_list(F.struct("position", "request"))).alias("items"))
     meta = F.struct(F.lit(job_key).alias("job_key"), F.lit(task_id).cast("long").alias("task_id"))
