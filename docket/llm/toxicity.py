@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from docket.llm.storage import Workspace
-from docket.llm.words import text_slices
+from docket.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 #: Labelled texts of each label that the lexicon and its curve are fitted on, at most.
 SAMPLE_TEXTS = 4000
@@ -145,12 +145,15 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     return _choose(found, clean, toxic)
 
 
-def _origin(text: str) -> F.Column:
-    """The smallest hash of three words in a row, which most copies of a text share."""
-    words = F.split(F.lower(text), r"\s+")
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - 3)),
-                       lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return F.array_min(runs)
+def _add_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the smallest hash of three words in a row, which most copies of a text share."""
+    for batch in text_slices(batches, "text"):
+        runs, owner = shingle_hashes(*word_hashes(batch.column("text"), fold_case=True), 3)
+        lowest = np.zeros(batch.num_rows, np.uint64)
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        if len(first):
+            lowest[owner[first]] = np.minimum.reduceat(runs, first)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mix(lowest).view(np.int64))], ["text", "label", "origin"])
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
@@ -174,7 +177,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     drawn = rows.where(draw < share).limit(3 * sample_texts)  # a bound on what is broadcast
     sample = work.save(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
                        .join(F.broadcast(drawn), "doc_id").select("text", "label")
-                       .withColumn("origin", _origin("text")).dropDuplicates(["origin", "label"])
+                       .mapInArrow(_add_origin, "text string, label int, origin long").dropDuplicates(["origin", "label"])
                        .withColumn("half", F.pmod("origin", F.lit(2))), "sample")
     first, second = sample.where("half = 0"), sample.where("half = 1")
     weights = _learn_weights(first)
