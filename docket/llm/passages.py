@@ -9,8 +9,8 @@ the windows that occur twice by backward search.
 Only anchors that occur twice matter. They are counted first and kept in a bit
 filter of fixed size, so most of the text never leaves its task; a full filter
 lets more through, which costs time and no correctness. Windows around very
-frequent anchors are counted one by one with partial sums instead, so no shard
-has to hold them.
+frequent anchors are counted with partial sums instead, so no shard has to hold
+them.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from docket.llm.words import mix, text_slices, word_hashes
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
-#: Anchors that occur this often are counted by window.
+#: Anchors that occur this often are kept out of the shards.
 FREQUENT = 1000
 FILTER_BITS = 1 << 27
 SHARD_WORDS = 1 << 20
@@ -106,28 +106,51 @@ def _stretch_writer(window: int, filters):
     return write
 
 
-def _frequent_windows(window: int, filters):
-    """The windows around very frequent anchors, one by one, as 128-bit hashes."""
+def _frequent_stretches(window: int, filters):
+    """Stretches around very frequent anchors, as 128-bit hashes of the whole and of each window."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, frequent = filters.value
         for batch in text_slices(batches, "text"):
             s = _Stretches(batch.column("text"), window)
             take = np.flatnonzero(_in_filter(frequent, s.anchor))
-            start, text = ragged(s.begin[take], s.count[take]), np.repeat(s.text[take], s.count[take])
-            parts = [s.runs[start + min(k, window - ANCHOR_WORDS)] for k in range(0, window, ANCHOR_WORDS)]
-            hashes = []
+            sizes = s.count[take]
+            start, first = ragged(s.begin[take], sizes), np.cumsum(sizes) - sizes
+            place = (np.arange(len(start)) - np.repeat(first, sizes)).astype(np.uint64)
+            whole, each = [], []
             for base in _K[1:3]:
                 total = np.zeros(len(start), np.uint64)
-                for part in parts:
-                    total = mix(total * base + part)
-                hashes.append(pa.array(total.view(np.int64)))
-            keys = batch.take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([*hashes, keys.column("key_a"), keys.column("key_b"),
-                                              pa.array((start - s.first[text]).astype(np.int32))],
-                                             ["hash_a", "hash_b", "key_a", "key_b", "begin"])
+                for k in range(0, window, ANCHOR_WORDS):
+                    total = mix(total * base + s.runs[start + min(k, window - ANCHOR_WORDS)])
+                each.append(pa.array(total.view(np.int64)))
+                placed = mix(total + mix(place + base))
+                whole.append(pa.array((np.add.reduceat(placed, first) if len(first) else placed).view(np.int64)))
+            windows = pa.ListArray.from_arrays(pa.array(np.append(first, len(start)), pa.int32()), pa.StructArray.from_arrays(each, ["a", "b"]))
+            keys = batch.take(pa.array(s.text[take]))
+            yield pa.RecordBatch.from_arrays([*whole, keys.column("key_a"), keys.column("key_b"),
+                                              pa.array((s.begin[take] - s.first[s.text[take]]).astype(np.int32)), windows],
+                                             ["hash_a", "hash_b", "key_a", "key_b", "begin", "windows"])
     return write
 
 
+def _frequent_ranges(stretches: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The word ranges of repeated windows around very frequent anchors.
+
+    Equal stretches are counted first, with partial sums. One that occurs twice
+    repeats as a whole; only one that occurs once is looked at window by window.
+    """
+    stretches = work.save(stretches, "frequent")
+    kinds = work.save(stretches.groupBy("hash_a", "hash_b").agg(
+        F.count("*").alias("n"), F.any_value(F.struct("key_a", "key_b", "begin", "windows")).alias("one")), "frequent-kinds")
+    often = (kinds.select("n", F.explode("one.windows").alias("window")).groupBy("window").agg(F.sum("n").alias("n"))
+             .where("n > 1").select("window"))
+    alone = (kinds.where("n = 1").select("one.key_a", "one.key_b", "one.begin", F.posexplode("one.windows").alias("place", "window"))
+             .join(often, "window").select("key_a", "key_b", (F.col("begin") + F.col("place")).alias("low"),
+                                           (F.col("begin") + F.col("place") + window).alias("high")))
+    copied = stretches.join(kinds.where("n > 1").select("hash_a", "hash_b"), ["hash_a", "hash_b"]).select(
+        "key_a", "key_b", F.col("begin").alias("low"), (F.col("begin") + F.size("windows") - 1 + window).alias("high"))
+    return alone.unionByName(copied)
+
+
 def _repeated_in_shard(rows: pa.Table, window: int) -> pa.RecordBatch:
     """The word ranges of repeated windows among stretches that hold all windows of their anchors."""
     words = rows.column("words").combine_chunks()
@@ -204,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, freque
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per input row: ``doc_id``, ``text`` (the kept words joined by one space),
     ``n_words`` and ``n_removed``. ``window`` is at least 16. Anchors
-    that occur ``frequent`` times or more are counted window by window.
+    that occur ``frequent`` times or more are counted with partial sums.
     All occurrences go, the first included, and windows are judged on the input.
     A null text has no words. Repeated rows are copies of each other, so their
     windows repeat.
@@ -221,11 +244,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, freque
     stretches = keyed.mapInArrow(_stretch_writer(window, filters), f"anchor long, {keys}, begin int, words array<int>")
     ranges = (stretches.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_shard_reader(window), f"{keys}, low int, high int"))
-    windows = keyed.mapInArrow(_frequent_windows(window, filters), f"hash_a long, hash_b long, {keys}, begin int")
-    windows = work.save(windows, "frequent-windows")
-    often = work.save(windows.groupBy("hash_a", "hash_b").count().where("count > 1").drop("count"), "frequent-repeated")
-    ranges = ranges.unionByName(windows.join(often, ["hash_a", "hash_b"]).select(
-        "key_a", "key_b", F.col("begin").alias("low"), (F.col("begin") + window).alias("high")))
+    frequent_rows = keyed.mapInArrow(_frequent_stretches(window, filters),
+                                     f"hash_a long, hash_b long, {keys}, begin int, windows array<struct<a:bigint,b:bigint>>")
+    ranges = ranges.unionByName(_frequent_ranges(frequent_rows, window, work))
     by_text = work.save(ranges.distinct().groupBy("key_a", "key_b").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "ranges")
     return (texts.join(by_text.hint("merge"), ["key_a", "key_b"], "left").select("doc_id", "text", "ranges")
             .mapInArrow(_keep_words, "doc_id long, text string, n_words long, n_removed long"))
