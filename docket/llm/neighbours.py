@@ -28,7 +28,7 @@ SAMPLE_VECTORS = 20_000
 LEAF_VECTORS = 1000
 BRANCHES = 16
 CALIBRATION_QUERIES = 200
-TARGET_RECALL = 0.98
+TARGET_RECALL = 0.96
 BLOCK_ROWS = 1024
 _SALTS = 4
 
@@ -142,8 +142,10 @@ def _score_blocks(k: int):
                 ids, queries = (np.array(batch.column(c)[row].as_py(), np.int64) for c in ("ids", "query_ids"))
                 vectors, asked = (np.frombuffer(batch.column(c)[row].as_py()).reshape(len(n), -1)
                                   for c, n in (("vectors", ids), ("query_vectors", queries)))
-                query, found, score = _best(ids, vectors, asked, k)
-                yield pa.RecordBatch.from_arrays([pa.array(queries[query]), pa.array(found), pa.array(score)],
+                # A query's last component is the score that a vector must reach.
+                query, found, score = _best(ids, vectors, asked[:, :-1], k)
+                kept = score >= asked[query, -1]
+                yield pa.RecordBatch.from_arrays([pa.array(queries[query[kept]]), pa.array(found[kept]), pa.array(score[kept])],
                                                  ["query_id", "vec_id", "score"])
     return score
 
@@ -213,21 +215,34 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
     depth = sorted(orders[r["query_id"]][r["leaf"]] + 1 for r in truth if r["vec_id"] != known_ids[r["query_id"]])
     visits = depth[min(len(depth) - 1, int(target_recall * len(depth)))] if depth else 1
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tree.value.visit(q, visits) for q in _matrix(batch.column("vector"))] if batch.num_rows else []
-            rows = batch.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array([x for f in found for x in f], pa.int64()), rows.column("id"), rows.column("vector")],
-                                             ["leaf", "id", "vector"])
+    def route(first: int, last: int):
+        """Copy each query to the leaves it visits, from place ``first`` to before ``last`` of its order."""
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = _matrix(batch.column("vector"))[:, :-1] if batch.num_rows else []
+                found = [tree.value.visit(q, last)[first:] for q in rows]
+                copies = batch.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([x for f in found for x in f], pa.int64()), *copies.columns],
+                                                 ["leaf", "id", "vector"])
+        return copy
 
     block = "leaf long, ids array<long>, vectors binary"
     salt = F.pmod(F.xxhash64("id"), F.lit(_SALTS))
-    stored = filed.repartition("leaf", salt).mapInArrow(_packer("leaf"), block)
-    visiting = (distinct.select("id", "vector").mapInArrow(route, "leaf long, id long, vector array<double>")
-                .repartition("leaf", salt).mapInArrow(_packer("leaf"), block)
-                .select("leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
-    scored = stored.join(visiting, "leaf").drop("leaf").mapInArrow(_score_blocks(k + 1), _FOUND)
-    found = work.save(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank"), "found")
+    stored = work.save(filed.repartition("leaf", salt).mapInArrow(_packer("leaf"), block), "blocks")
+
+    def search(asking: DataFrame, first: int, last: int, name: str) -> DataFrame:
+        visiting = (asking.mapInArrow(route(first, last), "leaf long, id long, vector array<double>")
+                    .repartition("leaf", salt).mapInArrow(_packer("leaf"), block)
+                    .select("leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
+        scored = stored.join(visiting, "leaf").select("ids", "vectors", "query_ids", "query_vectors").mapInArrow(_score_blocks(k + 1), _FOUND)
+        return work.save(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1), name)
+
+    # The best leaf comes first. What it yields is the score to beat in the others, so these report little.
+    near = search(distinct.select("id", F.concat("vector", F.array(F.lit(float("-inf")))).alias("vector")), 0, 1, "near")
+    limits = near.where(F.col("rank") == k + 1).select(F.col("query_id").alias("id"), F.col("score").alias("limit"))
+    limited = distinct.join(limits, "id", "left").select("id", F.concat("vector", F.array(
+        F.coalesce("limit", F.lit(float("-inf"))))).alias("vector"))
+    found = near.unionByName(search(limited, 1, visits, "far")).drop("rank") if visits > 1 else near.drop("rank")
 
     same = asked.join(distinct.withColumnRenamed("id", "first"), "vector").select("id", "first")
     return (same.join(found.withColumnRenamed("query_id", "first"), "first").where("vec_id != id")
