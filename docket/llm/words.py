@@ -1,4 +1,4 @@
-"""Hashing the words of whole texts, a few megabytes at a time, with numpy.
+"""Hashing the words of whole texts, a slice at a time, with numpy.
 
 Words are runs of bytes other than space and the control characters 9 to 13.
 """
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
