@@ -97,7 +97,7 @@ def _stretch_writer(window: int, filters):
             take = np.flatnonzero(_in_filter(repeated, s.anchor) & ~_in_filter(frequent, s.anchor))
             sizes = s.count[take] + window - 1
             words = (s.words[ragged(s.begin[take], sizes)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            keys = batch.take(pa.array(s.text[take]))
+            keys = batch.select(["key_a", "key_b"]).take(pa.array(s.text[take]))
             yield pa.RecordBatch.from_arrays([
                 pa.array(s.anchor[take].view(np.int64)), keys.column("key_a"), keys.column("key_b"),
                 pa.array((s.begin[take] - s.first[s.text[take]]).astype(np.int32)),
@@ -125,7 +125,7 @@ def _frequent_stretches(window: int, filters):
                 placed = mix(total + mix(place + base))
                 whole.append(pa.array((np.add.reduceat(placed, first) if len(first) else placed).view(np.int64)))
             windows = pa.ListArray.from_arrays(pa.array(np.append(first, len(start)), pa.int32()), pa.StructArray.from_arrays(each, ["a", "b"]))
-            keys = batch.take(pa.array(s.text[take]))
+            keys = batch.select(["key_a", "key_b"]).take(pa.array(s.text[take]))
             yield pa.RecordBatch.from_arrays([*whole, keys.column("key_a"), keys.column("key_b"),
                                               pa.array((s.begin[take] - s.first[s.text[take]]).astype(np.int32)), windows],
                                              ["hash_a", "hash_b", "key_a", "key_b", "begin", "windows"])
