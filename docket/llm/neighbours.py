@@ -30,6 +30,8 @@ BRANCHES = 16
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.96
 BLOCK_ROWS = 1024
+#: Rows that a task holds before it reports.
+HELD_ROWS = 1 << 19
 _SALTS = 4
 
 
@@ -135,8 +137,22 @@ def _packer(key: str):
     return pack
 
 
+def _top(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best (query, vector, score) rows of each query."""
+    query, found, score = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((found, -score, query))
+    query, found, score = query[order], found[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], found[kept], score[kept]
+
+
 def _score_blocks(k: int):
+    """Compare blocks of vectors with blocks of queries; a task reports the ``k`` best it has seen for a query."""
+    def batch_of(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["query_id", "vec_id", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, queries = (np.array(batch.column(c)[row].as_py(), np.int64) for c in ("ids", "query_ids"))
@@ -145,8 +161,13 @@ def _score_blocks(k: int):
                 # A query's last component is the score that a vector must reach.
                 query, found, score = _best(ids, vectors, asked[:, :-1], k)
                 kept = score >= asked[query, -1]
-                yield pa.RecordBatch.from_arrays([pa.array(queries[query[kept]]), pa.array(found[kept]), pa.array(score[kept])],
-                                                 ["query_id", "vec_id", "score"])
+                held.append((queries[query[kept]], found[kept], score[kept]))
+                if sum(len(x[0]) for x in held) >= HELD_ROWS:
+                    held = [_top(held, k)]
+                    if len(held[0][0]) >= HELD_ROWS // 2:  # too many queries to hold: report what there is
+                        yield batch_of(held.pop())
+        if held:
+            yield batch_of(_top(held, k))
     return score
 
 
