@@ -7,8 +7,10 @@ smallest hash per bin and fills empty bins from others by a fixed random walk
 bucket. A bucket gives a star: its members are compared with one centre, so
 the number of candidates grows with the members, not with their pairs. Every
 candidate is confirmed on the full sets. Members of a bucket that are still in
-different components meet again around new centres until a whole round adds no
-link, so a chain of slowly changing copies is found as well.
+different components meet again around new centres, those with the most links
+first, as the original of many copies has. A bucket is done when the members
+that were no centre yet are all in one component, so no two documents that
+share a bucket stay apart without having been compared.
 
 Documents with equal sets are merged before bucketing, so exact copies cost
 one row each, however many there are.
@@ -31,7 +33,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PCT = 80
 BINS = 720
 BAND_BINS = 12
-CENTRES_PER_ROUND = 2
+#: Each round draws this many times as many stars in a bucket as the one before.
+CENTRE_GROWTH = 2
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -139,27 +142,36 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
                      .dropDuplicates(["id"]).mapInArrow(_set_writer(shingle_words), "id long, shingles array<long>"),
                      "sets")
 
-    edges = buckets.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = work.save(_confirmed(edges, sets, threshold_pct), "links-0")
+    compared = work.save(buckets.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
+                         "pairs-0")
+    links = work.save(_confirmed(compared, sets, threshold_pct), "links-0")
     labels = connected_components(links, work, "components-0")
-    number = 0
+    waiting, number = buckets.where("id != centre").select("bucket", "id"), 0
     while True:
         number += 1
-        placed = (buckets.select("bucket", "id").join(labels, "id", "left")
-                  .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        orders = [F.xxhash64("id", F.lit(number * CENTRES_PER_ROUND + k)) for k in range(CENTRES_PER_ROUND)]
-        stars = (placed.groupBy("bucket")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                      F.array(*[F.min(F.struct(order.alias("o"), "id", "component")) for order in orders])
-                      .alias("centres"))
-                 .where("low < high").select("bucket", F.explode("centres").alias("c")))
-        edges = (placed.join(stars, "bucket").where("component != c.component")
-                 .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct())
-        found = work.save(_confirmed(edges, sets, threshold_pct), f"links-{number}")
-        if found.isEmpty():
+        linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+        placed = (waiting.join(labels, "id", "left").join(linked, "id", "left")
+                  .select("bucket", "id", F.coalesce("component", "id").alias("component"),
+                          F.coalesce("n_links", F.lit(0)).alias("n_links")))
+        unsettled = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high").select("bucket"))
+        placed = work.save(placed.join(unsettled, "bucket"), f"waiting-{number}")
+        if placed.isEmpty():
             break
-        links = links.unionByName(found)
-        labels = connected_components(links, work, f"components-{number}")
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n_links"), "id"))
+        stars = work.save(placed.withColumn("turn", turn).where(F.col("turn") <= CENTRE_GROWTH ** number)
+                          .select("bucket", F.col("id").alias("centre"), F.col("component").alias("of_centre")),
+                          f"centres-{number}")
+        edges = (placed.join(stars, "bucket").where("component != of_centre")
+                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+        fresh = work.save(edges.join(compared, ["a", "b"], "left_anti"), f"pairs-{number}")
+        compared = compared.unionByName(fresh)
+        found = work.save(_confirmed(fresh, sets, threshold_pct), f"links-{number}")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links, work, f"components-{number}")
+        waiting = (placed.select("bucket", "id")
+                   .join(stars.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"))
 
     of_text = texts.join(labels, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     grouped = work.save(of_text, "result")

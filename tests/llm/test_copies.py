@@ -56,6 +56,19 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert got == components(rows, 85)
 
 
+def test_copies_that_are_only_similar_to_their_original(corpus):
+    rng = random.Random(3)
+    original = sentence(rng, 200, 10**6)
+    rows = [(100, " ".join(original))]
+    for number in range(40):
+        words = list(original)
+        for place in range(3):
+            words[10 + 60 * place + rng.randrange(50)] = f"n{rng.random()}"
+        rows.append((number, " ".join(words)))
+    found = near_duplicates(corpus(rows), 85, bins=5, band_bins=1).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_near_duplicates_of_odd_rows(corpus, odd_rows):
     found = near_duplicates(corpus(odd_rows)).collect()
     assert len(found) == len(odd_rows)
