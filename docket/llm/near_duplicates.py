@@ -34,7 +34,7 @@ THRESHOLD_PCT = 80
 BINS = 720
 BAND_BINS = 12
 #: Each round draws this many times as many stars in a bucket as the one before.
-CENTRE_GROWTH = 2
+CENTRE_GROWTH = 8
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
