@@ -18,6 +18,7 @@ one row each, however many there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,25 @@ from docket.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PCT = 80
-BINS = 720
+#: The share of pairs exactly at the threshold that may meet in no bucket.
+MISS_RATE = 1e-4
 BAND_BINS = 12
+#: Lower thresholds take narrower bands instead of more than this many.
+MAX_BANDS = 150
 #: Each round draws this many times as many stars in a bucket as the one before.
 CENTRE_GROWTH = 8
 
 
+def band_layout(threshold_pct: int, band_bins: int | None = None) -> tuple[int, int]:
+    """How many bands of how many bins let a pair at the threshold meet, but for MISS_RATE of such pairs."""
+    for width in [band_bins] if band_bins else range(BAND_BINS, 0, -1):
+        agree = min(max(threshold_pct, 1) / 100, 0.9999) ** width
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-agree))
+        if bands <= MAX_BANDS:
+            break
+    return bands, width
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     shingles, owner = shingle_hashes(*word_hashes(texts, fold_case=True), size)
@@ -113,7 +127,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle_words: int = SHINGLE_WORDS,
-                    bins: int = BINS, band_bins: int = BAND_BINS) -> DataFrame:
+                    bins: int | None = None, band_bins: int | None = None) -> DataFrame:
     """The component of near-duplicates that each document belongs to.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row
@@ -124,7 +138,11 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
     sequence as one shingle. Null, empty and blank texts have no shingles and
     are linked with nothing. Rows without a doc_id are linked with nothing,
     have no component and are kept. Repeated rows get the same result.
+
+    Without ``bins`` there are as many bands as the threshold needs.
     """
+    bands, band_bins = band_layout(threshold_pct, band_bins)
+    bins = bins or bands * band_bins
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -9,7 +9,7 @@ import pytest
 
 from docket.llm.benchmark_overlap import benchmark_matches, drop_contaminated
 from docket.llm.line_windows import remove_repeated_lines
-from docket.llm.near_duplicates import keep_one_of_each, near_duplicates
+from docket.llm.near_duplicates import band_layout, keep_one_of_each, near_duplicates
 from docket.llm.passages import remove_repeated_passages
 
 
@@ -69,6 +69,22 @@ def test_copies_that_are_only_similar_to_their_original(corpus):
     assert {r.component_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("pct", [1, 30, 50, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_share_a_bucket(pct):
+    bands, width = band_layout(pct)
+    assert (1 - (pct / 100) ** width) ** bands <= 1.01e-4
+
+
+def test_pairs_just_above_the_default_threshold_are_found(corpus):
+    rng, rows = random.Random(5), []
+    for number in range(0, 1200, 2):
+        words = sentence(rng, 50, 10**6)
+        rows.append((number, " ".join(words)))
+        words[25] = "changed"
+        rows.append((number + 1, " ".join(words)))
+    assert {r.doc_id for r in near_duplicates(corpus(rows)).collect() if r.kept} == set(range(0, 1200, 2))
+
+
 def test_near_duplicates_of_odd_rows(corpus, odd_rows):
     found = near_duplicates(corpus(odd_rows)).collect()
     assert len(found) == len(odd_rows)
