@@ -232,7 +232,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = (filed.mapInArrow(compare, _FOUND + ", leaf long").withColumn("rank", F.row_number().over(best))
              .where(F.col("rank") <= k + 1).select("query_id", "vec_id", "leaf").toArrow().to_pylist())
-    orders = [{leaf: i for i, leaf in enumerate(tree.value.visit(q, leaves + BRANCHES))} for q in known.value]
+    orders = [{leaf: i for i, leaf in enumerate(tree.value.visit(q, len(tree.value.leaf_of)))} for q in known.value]
     depth = sorted(orders[r["query_id"]][r["leaf"]] + 1 for r in truth if r["vec_id"] != known_ids[r["query_id"]])
     visits = depth[min(len(depth) - 1, int(target_recall * len(depth)))] if depth else 1
 

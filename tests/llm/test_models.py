@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from docket.llm import neighbours
 from docket.llm.chat import format_chats, read_turns, text_parts, text_under_loss
 from docket.llm.language import UNDETERMINED, fit_languages, label_languages
 from docket.llm.neighbours import nearest_vectors
@@ -51,6 +52,15 @@ def test_toxicity(spark, corpus, odd_rows):
     assert score_toxicity(corpus([]), fit_lexicon(docs, docs.limit(0))).count() == 0
 
 
+def test_neighbours_in_every_leaf_of_a_tree_with_more_leaves_than_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 10)
+    points = np.random.default_rng(1).normal(size=(3000, 4))
+    assert len(neighbours.Tree(points, 300).leaf_of) > 300 + neighbours.BRANCHES
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    found = nearest_vectors(table, table.where("id = 0"), k=2999, target_recall=1.0).collect()
+    assert {r.vec_id for r in found} == set(range(1, 3000))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
