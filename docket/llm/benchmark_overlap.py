@@ -40,10 +40,10 @@ MATCH = "doc_id long, item_id long, score double, question_overlap double, answe
 class BenchmarkIndex:
     """Inverted index of benchmark items with per-block best scores."""
 
-    def __init__(self, item_ids: list[int], texts: list[str], min_overlap: float = MIN_OVERLAP):
+    def __init__(self, item_ids: list[int | None], texts: list[str], min_overlap: float = MIN_OVERLAP):
         self.min_overlap = min_overlap
         words, first = word_hashes(pa.array(texts, pa.string()), fold_case=True, skip_marks=True)
-        self.item_ids = np.array(item_ids, np.int64)
+        self.item_ids = item_ids
         self.shingles, owner = shingle_hashes(words, first, SHINGLE_WORDS)
         self.item_first = np.searchsorted(owner, np.arange(len(texts) + 1))
 
@@ -131,7 +131,7 @@ class BenchmarkIndex:
         return float(held.mean()), float(held[:half].mean()), float(held[half:].mean() if len(held) > half else held.mean())
 
 
-def _matches(index: BenchmarkIndex, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
+def _matches(index: BenchmarkIndex, texts: pa.Array) -> Iterator[tuple[int, int | None, float, float, float]]:
     """Position, item, score and both parts' overlap of every verified match."""
     words, first = word_hashes(texts, fold_case=True, skip_marks=True)
     last, shingles = -1, None
@@ -143,7 +143,7 @@ def _matches(index: BenchmarkIndex, texts: pa.Array) -> Iterator[tuple[int, int,
             last = text
         whole, question, answer = index.verify(item, shingles)
         if whole >= index.min_overlap and min(question, answer) >= MIN_PART_OVERLAP:
-            yield text, int(index.item_ids[item]), score, question, answer
+            yield text, index.item_ids[item], score, question, answer
 
 
 def _matcher(shared):
@@ -173,7 +173,7 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
 
 def _indexes(benchmark: DataFrame, min_overlap: float) -> list[Broadcast]:
     """Indexes of all items, each over a share of them that is small enough to send to every executor."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset=["text"]).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
     shared = []
     for block in range(blocks):
@@ -191,8 +191,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float
     count. An item's first half counts as its question, the rest as its answer.
     Null, empty and wordless texts match nothing, on either side. Repeated
     documents are reported once per row, repeated items once. A document
-    without a doc_id is reported with a null one. An empty table gives an
-    empty result.
+    without a doc_id is reported with a null one, and so is an item without an
+    item_id. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = [texts.mapInArrow(_matcher(shared), MATCH) for shared in _indexes(benchmark, min_overlap)]

@@ -148,3 +148,12 @@ def test_benchmark_overlap(spark, corpus, odd_rows):
     assert rest.columns == docs.columns
     assert Counter(r.doc_id for r in rest.collect()) == Counter(i for i, _ in fresh + half + odd_rows)
     assert benchmark_matches(docs, table.limit(0)).count() == 0 == benchmark_matches(docs.limit(0), table).count()
+
+
+def test_benchmark_items_without_an_id_are_found(spark, corpus):
+    rng = random.Random(8)
+    item = " ".join(sentence(rng, 40))
+    docs = corpus([(1, " ".join(sentence(rng, 50)) + " " + item), (2, " ".join(sentence(rng, 90)))])
+    table = spark.createDataFrame([(None, item), (7, " ".join(sentence(rng, 40))), (8, None)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_matches(docs, table).collect()] == [(1, None)]
+    assert [r.doc_id for r in drop_contaminated(docs, table).collect()] == [2]
