@@ -6,11 +6,15 @@ smallest hash per bin and fills empty bins from others by a fixed random walk
 (optimal densification). Documents that agree on all bins of a band share a
 bucket. A bucket gives a star: its members are compared with one centre, so
 the number of candidates grows with the members, not with their pairs. Every
-candidate is confirmed on the full sets. Members of a bucket that are still in
-different components meet again around new centres, those with the most links
-first, as the original of many copies has. A bucket is done when the members
-that were no centre yet are all in one component, so no two documents that
-share a bucket stay apart without having been compared.
+candidate is confirmed on the full sets.
+
+A bucket whose members are then in different components gets a second star,
+around the document with the most links, as the original of many copies has.
+What is left are documents that resemble each other but not that centre, such
+as copies of a changed copy. Two of them can only be similar enough if they
+share one of the rarest shingles in which they differ from the centre. So they
+are joined on those shingles, and no two documents that share a bucket stay
+apart without a reason, though most pairs are never formed.
 
 Documents with equal sets are merged before bucketing, so exact copies cost
 one row each, however many there are.
@@ -37,8 +41,6 @@ MISS_RATE = 1e-4
 BAND_BINS = 12
 #: Lower thresholds take narrower bands instead of more than this many.
 MAX_BANDS = 150
-#: Each round draws this many times as many stars in a bucket as the one before.
-CENTRE_GROWTH = 8
 
 
 def band_layout(threshold_pct: int, band_bins: int | None = None) -> tuple[int, int]:
@@ -126,6 +128,70 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
             .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * threshold_pct).select("a", "b"))
 
 
+def _in_open_buckets(buckets: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, each with a centre for its bucket.
+
+    The centre is the best linked document of the component that the bucket's
+    best linked member is in. It need not be in the bucket itself, so the many
+    buckets of one group of copies share it.
+    """
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    known = labels.join(linked, "id")
+    hubs = known.groupBy("component").agg(F.max_by("id", F.struct("n_links", -F.col("id"))).alias("hub"))
+    placed = (buckets.select("bucket", "id").join(known.join(hubs, "component"), "id", "left")
+              .select("bucket", "id", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "id").alias("hub"),
+                      F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    centres = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.max_by("hub", F.struct("n_links", -F.col("id"))).alias("centre"))
+               .where("low < high").select("bucket", "centre"))
+    return placed.select("bucket", "id").join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
+
+
+def _differences(stars: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """For each member of a star, the shingles that either it or the centre has, but not both."""
+    both = (stars.join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+            .join(sets.select("id", "shingles"), "id"))
+    differing = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
+    size, of_centre = F.size("shingles"), F.size("of_centre")
+    return both.select("centre", "id", size.alias("n"), of_centre.alias("n_centre"), differing.alias("differing")).withColumn(
+        "linked", F.size("differing") * (100 + threshold_pct) <= (F.col("n") + F.col("n_centre")) * (100 - threshold_pct))
+
+
+def _sharing_rare_differences(compared: DataFrame, labels: DataFrame, threshold_pct: int, work: Workspace) -> DataFrame:
+    """Pairs of documents around one centre that may be linked although their components differ.
+
+    Let x and y differ from the centre in the shingles A and B. They differ from
+    each other in those that only one of A and B has. If x and y are linked, these are at
+    most k (|x| + |y|) shingles, where k = (100 - threshold) / (100 + threshold), so A and B
+    share at least (|A| + |B| - k (|x| + |y|)) / 2. One of the two, say y, is not linked with the
+    centre, so |B| > k (|y| + |centre|), and A and B share more than
+    (|A| + k (|centre| - |x|)) / 2. With both sorted alike, the first shingle they share is
+    then early in each. Rare shingles come first, so few others have it.
+    """
+    more, less = 100 + threshold_pct, 100 - threshold_pct
+    of_centre = labels.select(F.col("id").alias("centre"), F.col("component").alias("centre_component"))
+    placed = (compared.join(labels, "id", "left").join(of_centre, "centre", "left")
+              .withColumns({"component": F.coalesce("component", "id"), "size": F.size("differing"),
+                            "centre_component": F.coalesce("centre_component", "centre")}))
+    several = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shingles = work.save(placed.join(several.select("centre"), "centre")
+                         .select("centre", "id", "component", (F.col("component") != F.col("centre_component")).alias("apart"),
+                                 "n", "n_centre", "size", F.explode("differing").alias("shingle")), "differing")
+    counts = shingles.groupBy("centre", "shingle").agg(F.count("*").alias("n_with"))
+    place = F.row_number().over(Window.partitionBy("centre", "id").orderBy("n_with", "shingle"))
+    shared = F.floor((F.col("size") * more + less * (F.col("n_centre") - F.col("n"))) / (2 * more)) + 1
+    early = work.save(shingles.join(counts, ["centre", "shingle"]).withColumn("place", place)
+                      .withColumns({"near": F.col("place") <= F.col("size") - shared + 1,
+                                    "far": F.col("apart") & (F.col("place") <= F.floor(F.col("n") * less / threshold_pct) + 1)})
+                      .where("near or far").drop("apart", "n_with", "n_centre"), "rarest")
+    x, y = early.where("near").alias("x"), early.where("far").alias("y")
+    left = 1 + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = 2 * left * more >= (F.col("x.size") + F.col("y.size")) * more - (F.col("x.n") + F.col("y.n")) * less
+    same = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))
+    return (x.join(y, same & (F.col("x.component") != F.col("y.component")) & enough)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle_words: int = SHINGLE_WORDS,
                     bins: int | None = None, band_bins: int | None = None) -> DataFrame:
     """The component of near-duplicates that each document belongs to.
@@ -160,36 +226,19 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
                      .dropDuplicates(["id"]).mapInArrow(_set_writer(shingle_words), "id long, shingles array<long>"),
                      "sets")
 
-    compared = work.save(buckets.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
-                         "pairs-0")
-    links = work.save(_confirmed(compared, sets, threshold_pct), "links-0")
+    edges = work.save(buckets.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
+                      "pairs-0")
+    links = work.save(_confirmed(edges, sets, threshold_pct), "links-0")
     labels = connected_components(links, work, "components-0")
-    waiting, number = buckets.where("id != centre").select("bucket", "id"), 0
-    while True:
-        number += 1
-        linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-        placed = (waiting.join(labels, "id", "left").join(linked, "id", "left")
-                  .select("bucket", "id", F.coalesce("component", "id").alias("component"),
-                          F.coalesce("n_links", F.lit(0)).alias("n_links")))
-        unsettled = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high").select("bucket"))
-        placed = work.save(placed.join(unsettled, "bucket"), f"waiting-{number}")
-        if placed.isEmpty():
-            break
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n_links"), "id"))
-        stars = work.save(placed.withColumn("turn", turn).where(F.col("turn") <= CENTRE_GROWTH ** number)
-                          .select("bucket", F.col("id").alias("centre"), F.col("component").alias("of_centre")),
-                          f"centres-{number}")
-        edges = (placed.join(stars, "bucket").where("component != of_centre")
-                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-        fresh = work.save(edges.join(compared, ["a", "b"], "left_anti"), f"pairs-{number}")
-        compared = compared.unionByName(fresh)
-        found = work.save(_confirmed(fresh, sets, threshold_pct), f"links-{number}")
+    apart = work.save(_in_open_buckets(buckets, labels, links), "apart")
+    if not apart.isEmpty():
+        compared = work.save(_differences(apart, sets, threshold_pct), "differences")
+        links = links.unionByName(compared.where("linked").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+        labels = connected_components(links, work, "components-1")
+        edges = work.save(_sharing_rare_differences(compared, labels, threshold_pct, work), "pairs-1")
+        found = work.save(_confirmed(edges, sets, threshold_pct), "links-1")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links, work, f"components-{number}")
-        waiting = (placed.select("bucket", "id")
-                   .join(stars.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"))
+            labels = connected_components(links.unionByName(found), work, "components-2")
 
     of_text = texts.join(labels, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     grouped = work.save(of_text, "result")

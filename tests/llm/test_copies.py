@@ -69,6 +69,27 @@ def test_copies_that_are_only_similar_to_their_original(corpus):
     assert {r.component_id for r in found} == {0}
 
 
+def edited(rng, words, edits):
+    """The words with some changed, removed, doubled or added at random places."""
+    words = list(words)
+    for _ in range(edits):
+        place = rng.randrange(len(words))
+        words[place:place + 1] = rng.choice([[f"n{rng.random()}"], [], [words[place]] * 2, [words[place], f"n{rng.random()}"]])
+    return words
+
+
+@pytest.mark.parametrize("pct", [60, 85])
+def test_copies_that_resemble_each_other_but_not_the_original(corpus, pct):
+    rng = random.Random(pct)
+    original, rows = sentence(rng, 150, 10**6), []
+    for _ in range(25):
+        changed = edited(rng, original, rng.randrange(1, 14))
+        rows += [(len(rows) + k, " ".join(edited(rng, changed, k))) for k in range(5)]
+    rng.shuffle(rows)
+    found = near_duplicates(corpus(rows), pct, bins=40, band_bins=1).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, pct)
+
+
 @pytest.mark.parametrize("pct", [1, 30, 50, 80, 85, 95, 100])
 def test_pairs_at_the_threshold_share_a_bucket(pct):
     bands, width = band_layout(pct)
