@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docket.llm.archives import read_archives, write_archives
 from docket.llm.benchmark_overlap import benchmark_matches
 from docket.llm.chat import format_chats, read_turns, text_parts, text_under_loss
 from docket.llm.language import fit_languages, label_languages
@@ -14,6 +15,8 @@ from docket.llm.line_windows import remove_repeated_lines
 from docket.llm.near_duplicates import near_duplicates
 from docket.llm.neighbours import nearest_vectors
 from docket.llm.passages import remove_repeated_passages
+from docket.llm.phrases import mine_phrases
+from docket.llm.storage import Workspace
 from docket.llm.token_counts import count_tokens
 from docket.llm.tokenize import decode, encode
 from docket.llm.toxicity import fit_lexicon, score_toxicity
@@ -105,3 +108,15 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How many words of every document belong to repeated passages, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and list what the archives hold."""
+    work = Workspace(spark, "archives")
+    archives = work.save(write_archives(read_table(spark, folder, "pages"), f"{work.folder}/files"), "list")
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language in the documents."""
+    return mine_phrases(read_table(spark, folder, "documents"))
