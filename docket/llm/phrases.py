@@ -2,10 +2,10 @@
 
 A stripe is the counter of what follows one prefix: next word to occurrences.
 Tasks build stripes of their texts, and stripes of one prefix are merged by adding
-them element by element. A merged stripe then gives three things at once: the
-prefix extended by each frequent next word, the total of the prefix, and the count of the
-most frequent extension, which tells whether the prefix is only a part of
-a longer phrase.
+them element by element. Merged stripes give all that is needed: the
+prefixes extended by each frequent next word, the totals of these as prefixes of longer
+phrases, and the greatest counts among extensions, which tell whether a phrase is
+only a part of a longer one.
 
 Prefixes grow by one word per round. A phrase is only frequent if the phrases
 without its first and without its last word are, so a round skips whatever
@@ -36,6 +36,8 @@ UNDETERMINED = "und"
 FREQUENT = 1 << 16
 PARTS = 64
 BLOCK_BYTES = 1 << 22
+#: A task adds up this many pairs of prefix and next word before it sends their stripes.
+HELD_ENTRIES = 1 << 21
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _K = np.uint64(0x9E3779B97F4A7C15)
 _STRIPE = "prefix long, part int, next array<long>, n array<long>"
@@ -81,9 +83,14 @@ def _entries(stripes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def _stripe_builder(length: int, filters):
-    """Count what follows each frequent prefix of ``length`` words; 0 stands for anything that is no frequent extension."""
+    """Count the frequent words that follow each frequent prefix of ``length`` words."""
+    def summed(entries: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        prefix, part, following = map(np.concatenate, zip(*entries))
+        return _summed(prefix, part, following, np.ones(len(prefix), np.int64))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, very_frequent = filters.value
+        held: list[tuple[np.ndarray, ...]] = []
         for block in _blocks(batches):
             words, first = word_hashes(block.column("text").combine_chunks(), fold_case=True)
             sizes = np.diff(first)
@@ -93,11 +100,15 @@ def _stripe_builder(length: int, filters):
             for step in range(1, length):
                 keys = mix(keys * _K + words[step:step + len(keys)])
             known = (left >= length) & in_filter(frequent, keys)
-            at = np.flatnonzero(known)
-            extends = (left[at] > length) & np.append(known, False)[at + 1]
-            following = np.where(extends, words[at + length], np.uint64(0))
+            at = np.flatnonzero((left > length) & known & np.append(known, False)[1:])
+            following = words[at + length]
             part = np.where(in_filter(very_frequent, keys[at]), following % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
-            yield _summed(keys[at], part, following, np.ones(len(at), np.int64))
+            held.append((keys[at], part, following))
+            if sum(len(k) for k, _, _ in held) >= HELD_ENTRIES:
+                yield summed(held)
+                held = []
+        if held:
+            yield summed(held)
     return build
 
 
@@ -115,18 +126,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _stripe_merger(min_count: int):
-    """Add up the stripes of each prefix, which come sorted, and return their totals and frequent extensions."""
+    """Add up the stripes of each prefix, which come sorted, and return their frequent extensions."""
     def finished(stripes: pa.RecordBatch) -> pa.RecordBatch:
         prefix, _, following, n = _entries(pa.Table.from_batches([stripes]))
         sizes = stripes.column("next").value_lengths().to_numpy()
         first = np.cumsum(sizes) - sizes
-        frequent = (n >= min_count) & (following != 0)
+        frequent = n >= min_count
         bounds = np.append(0, np.cumsum(np.add.reduceat(frequent, first, dtype=np.int64) if len(first) else sizes))
         key = mix(prefix * _K + following)[frequent]
         found = pa.StructArray.from_arrays([pa.array(following[frequent].view(np.int64)), pa.array(key.view(np.int64)), pa.array(n[frequent])],
                                            ["word", "key", "n"])
-        return pa.RecordBatch.from_arrays([stripes.column("prefix"), pa.array(np.add.reduceat(n, first) if len(first) else n),
-                                           pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)], ["prefix", "total", "extensions"])
+        return pa.RecordBatch.from_arrays([stripes.column("prefix"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)],
+                                          ["prefix", "extensions"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -198,7 +209,7 @@ def mine_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
         filters = spark.sparkContext.broadcast((filter_of(known, "key"), filter_of(known.where(F.col("n") >= FREQUENT), "key")))
         stripes = work.save(keyed.mapInArrow(_stripe_builder(length, filters), _STRIPE)
                             .repartition("prefix", "part").sortWithinPartitions("prefix", "part")
-                            .mapInArrow(_stripe_merger(min_count), "prefix long, total long, extensions array<struct<word: long, key: long, n: long>>")
+                            .mapInArrow(_stripe_merger(min_count), "prefix long, extensions array<struct<word: long, key: long, n: long>>")
                             .where("size(extensions) > 0"), f"stripes-{length}")
         filters.unpersist()
         known = work.save(_extended(stripes, known, words), f"phrases-{length + 1}")
