@@ -102,7 +102,7 @@ def _archive_writer(folder: str, written: str):
             # A task that runs again writes other files, and only those of the task that counted are listed.
             name, n_records, n_bytes = f"{uuid.uuid4().hex}.warc.zst", 0, 0
             learned = _learned_dictionary(first)
-            compressor = zstandard.ZstdCompressor(level=9, dict_data=learned)
+            compressor = zstandard.ZstdCompressor(dict_data=learned)
             with fs.open_output_stream(f"{root}/{name}", compression=None) as out:
                 if learned:
                     content = learned.as_bytes()
