@@ -36,9 +36,9 @@ UNREADABLE = "Unexpected exception"
 class Section:
     """A titled block of report rows; ``order`` sorts the rows.
 
-    ``fallback`` holds the rows to print when there are none. ``rows`` is None
-    when the source can't be read. With ``reports_status`` the rows carry the
-    section's ``status`` and ``message``.
+    ``fallback`` holds the rows to print when there are none, and ``outage`` those
+    to print when the source can't be read, by default the same. ``rows`` is None then.
+    With ``reports_status`` the rows carry the section's ``status`` and ``message``.
     """
 
     title: str
@@ -48,6 +48,7 @@ class Section:
     order: tuple[str, ...]
     fallback: tuple[tuple[str, ...], ...] = ()
     reports_status: bool = False
+    outage: tuple[tuple[str, ...], ...] | None = None
 
 
 def expiry_section(certificates: DataFrame) -> DataFrame:
@@ -77,7 +78,12 @@ def section_freshness(check_task_updated: DataFrame, run_ts: dt.datetime) -> Dat
         F.coalesce(F.date_format("t", FRESHNESS), F.lit("ERROR")).alias("last_update"))
 
 
-def _lines(spark: SparkSession, section: Section) -> DataFrame:
+def freshness_without_task(run_ts: dt.datetime) -> tuple[tuple[str, str], ...]:
+    """The same rows when the check task can't be looked up."""
+    return tuple((name, "ERROR" if name == PNC_CHECKS else f"{run_ts:%Y-%m-%d %H:%M:%S}") for name in FRESHNESS_SECTIONS)
+
+
+def section_lines(spark: SparkSession, section: Section) -> DataFrame:
     """Lines of one section with its status: (line_no, line, status, message).
 
     Sections are small aggregates, so each is gathered into one row, put in
@@ -88,9 +94,10 @@ def _lines(spark: SparkSession, section: Section) -> DataFrame:
             f"section {section.title!r} has {len(section.cells)} cells per row "
             f"but {len(section.header)} header cells")
     head = F.array(F.lit(f"[{section.title}]"), F.lit(",".join(section.header)))
-    spare = F.array(*[F.lit(",".join(row)) for row in section.fallback]).cast("array<string>")
+    spare, lost = (F.array(*[F.lit(",".join(row)) for row in rows]).cast("array<string>") for rows in (
+        section.fallback, section.fallback if section.outage is None else section.outage))
     if section.rows is None:
-        found = spark.range(1).select(F.concat(head, spare).alias("lines"), F.lit("FAILED").alias("status"),
+        found = spark.range(1).select(F.concat(head, lost).alias("lines"), F.lit("FAILED").alias("status"),
                                       F.lit(UNREADABLE).alias("message"))
     else:
         own = [(F.first(c) if section.reports_status else F.lit(None).cast("string")).alias(c) for c in ("status", "message")]
@@ -107,7 +114,7 @@ def _lines(spark: SparkSession, section: Section) -> DataFrame:
 
 def render(section: Section) -> DataFrame:
     """Lines of one section: (line_no, line), title first, numbered from 1."""
-    return _lines(section.rows.sparkSession, section).select("line_no", "line")
+    return section_lines(section.rows.sparkSession, section).select("line_no", "line")
 
 
 def run_line(spark, run_ts: dt.datetime) -> DataFrame:
@@ -117,15 +124,6 @@ def run_line(spark, run_ts: dt.datetime) -> DataFrame:
         F.date_format(ntz(run_ts), RUN_LINE).alias("line"))
 
 
-def assemble(spark, run_ts: dt.datetime, sections: list[Section]) -> DataFrame:
-    """The whole report, run line first: (section_no, line_no, line) and each section's status and message."""
-    nothing = F.lit(None).cast("string")
-    out = run_line(spark, run_ts).select("*", nothing.alias("status"), nothing.alias("message"))
-    for number, section in enumerate(sections, start=1):
-        out = out.unionByName(_lines(spark, section).select(F.lit(number).alias("section_no"), "*"))
-    return out
-
-
 def report_text(lines: DataFrame) -> Column:
     """Aggregate expression joining report lines in order, no final newline."""
     ordered = F.array_sort(F.collect_list(F.struct("section_no", "line_no", "line")))

@@ -14,20 +14,22 @@ import time
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 WRITE_RECEIPT = "request_id long, document_id string, ok boolean, error string, n_bytes long"
 DELIVERY_RECEIPT = "request_id long, document_id string, file_type string, delivered boolean, attempts int"
-DISPATCH_RECEIPT = "kind string, key string, sent boolean, attempts int, error string"
+DISPATCH_RECEIPT = "call_no long, kind string, key string, sent boolean, error string"
+#: Outside calls made in order by one task.
+CALLS_PER_STEP = 5000
 
 _WRITE_ARROW = pa.schema([("request_id", pa.int64()), ("document_id", pa.string()), ("ok", pa.bool_()),
                           ("error", pa.string()), ("n_bytes", pa.int64())])
 _DELIVERY_ARROW = pa.schema([("request_id", pa.int64()), ("document_id", pa.string()),
                              ("file_type", pa.string()), ("delivered", pa.bool_()), ("attempts", pa.int32())])
-_DISPATCH_ARROW = pa.schema([("kind", pa.string()), ("key", pa.string()), ("sent", pa.bool_()),
-                             ("attempts", pa.int32()), ("error", pa.string())])
+_DISPATCH_ARROW = pa.schema([("call_no", pa.int64()), ("kind", pa.string()), ("key", pa.string()), ("sent", pa.bool_()),
+                             ("error", pa.string())])
 
 
 def bad_name(name) -> bool:
@@ -169,54 +171,52 @@ def deliver_files(files: DataFrame, folder: str, transport, retry_limit: int, re
         time.sleep(retry_delay_ms / 1000.0)
 
 
-def _dispatcher(sender, kind: str, marker: str):
+def _dispatcher(sender):
     def dispatch(batches):
-        fs, stop_file = _filesystem(marker)
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {"kind": [], "key": [], "sent": [], "attempts": [], "error": []}
-            for key, payload in zip(cols["key"], cols["payload"]):
-                sent, attempts, error = False, 0, None
-                # All tasks share the marker, so none starts a call once one has failed.
-                if fs.get_file_info(stop_file).is_file:
-                    error = "skipped_after_failure"
-                else:
-                    attempts = 1
-                    try:
-                        sent = bool(sender.send(kind, key, payload))
-                        error = None if sent else "rejected"
-                    except Exception as exc:
-                        error = f"error: {exc}"
-                    if not sent:
-                        with fs.open_output_stream(stop_file) as out_file:
-                            out_file.write(b"stopped")
-                out["kind"].append(kind)
-                out["key"].append(key)
-                out["sent"].append(sent)
-                out["attempts"].append(attempts)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out, schema=_DISPATCH_ARROW)
+            for call in batch.to_pylist():
+                try:
+                    sent, error = bool(sender.send(call["kind"], call["key"], call.pop("payload"))), None
+                except Exception as exc:
+                    sent, error = False, f"error: {exc}"
+                yield pa.RecordBatch.from_pylist([call | {"sent": sent, "error": error or (None if sent else "rejected")}],
+                                                 schema=_DISPATCH_ARROW)
+                if not sent:
+                    for _ in batches:
+                        pass  # the task's input has to be read to its end
+                    return
     return dispatch
 
 
-def dispatch(calls: DataFrame, sender, kind: str, receipts_path: str, order: str = "key") -> DataFrame:
-    """Make one outside call per row (``key``, ``payload``), without retry.
+def dispatch(calls: DataFrame, sender, path: str, calls_per_step: int = CALLS_PER_STEP) -> DataFrame:
+    """Make one outside call per row, one after another, and end with the first that fails.
+
+    ``calls`` has ``call_no`` (1, 2, 3 and so on), ``kind``, ``key`` and
+    ``payload``. The calls are stored in order and made in steps: one task makes a bounded
+    run of calls, its receipts are stored and read, and only then does the next
+    step start. So no call is made before the one ahead of it has succeeded, however the table is
+    partitioned. If an executor is lost, the calls of its step are made again; ``kind`` and
+    ``key`` tell a service which ones it has had.
 
-    Calls run in ``order`` within each partition. The first failure anywhere
-    leaves a marker beside the receipts, and no task starts another call after
-    it; the rows left are reported as skipped. Receipts are written once and
-    returned.
+    Returns the receipts, one per call made. Calls and receipts are stored below ``path``.
     """
     spark = calls.sparkSession
-    marker = f"{receipts_path}.stopped-{uuid.uuid4().hex}"
-    fs, path = _filesystem(marker)
-    fs.create_dir(path.rpartition("/")[0], recursive=True)
-    (calls.select(F.col("key").cast("string").alias("key"), F.col("payload").cast("string").alias("payload"),
-                  F.col(order).alias("_o"))
-     .repartitionByRange(F.col("_o")).sortWithinPartitions("_o").drop("_o")
-     .mapInArrow(_dispatcher(sender, kind, marker), DISPATCH_RECEIPT)
-     .write.mode("overwrite").parquet(receipts_path))
-    return spark.read.parquet(receipts_path)
+    (calls.select(F.col("call_no").cast("long"), *[F.col(c).cast("string") for c in ("kind", "key", "payload")])
+     .repartitionByRange("call_no").sortWithinPartitions("call_no").write.parquet(f"{path}/calls"))
+    stored = spark.read.parquet(f"{path}/calls")
+    spark.createDataFrame([], DISPATCH_RECEIPT).write.parquet(f"{path}/receipts/0")
+    for first in range(1, (stored.agg(F.max("call_no")).first()[0] or 0) + 1, calls_per_step):
+        step = f"{path}/receipts/{first}"
+        (stored.where(F.col("call_no").between(first, first + calls_per_step - 1)).coalesce(1).sortWithinPartitions("call_no")
+         .mapInArrow(_dispatcher(sender), DISPATCH_RECEIPT).write.parquet(step))
+        if not spark.read.schema(DISPATCH_RECEIPT).parquet(step).where("not sent").isEmpty():
+            break
+    return read_receipts(spark, path)
+
+
+def read_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """The receipts of the calls that ``dispatch`` has made so far below ``path``."""
+    return spark.read.schema(DISPATCH_RECEIPT).option("recursiveFileLookup", True).parquet(f"{path}/receipts")
 
 
 def keyed_update(target: DataFrame, changes: DataFrame, keys: list[str], updates: dict,

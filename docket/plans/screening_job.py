@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import screening, sinks
+from docket.operators.ranking import ordered_rank, string_prefix_bucket
 from docket.session import run_folder
 from docket.sources.tables import Tables
 
 JOB_KEY = "PNC_BATCH"
 TASK_ID = 1
+STATUS_UPDATE = "status_update"
+CHECK_BATCH = "check_batch"
+#: The result of a run that an error has ended.
+CRASHED = "FAILED_UNEXPECTED_EXCEPTION"
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +37,7 @@ def status_transitions(spark: SparkSession, folder: str, sender=None, out: str |
     out = out or run_folder(spark, "status_transitions")
     screening.status_transitions(_candidates(spark, folder)).write.mode("overwrite").parquet(f"{out}/status_changes")
     changes = spark.read.parquet(f"{out}/status_changes")
-    _send_status_updates(changes, sender or SpoolSender(f"{out}/spool"), f"{out}/receipts_updates")
+    sinks.dispatch(_status_updates(changes), sender or SpoolSender(f"{out}/spool"), f"{out}/dispatch")
     return changes
 
 
@@ -91,59 +96,60 @@ class SpoolSender:
         return True
 
 
-def _send_status_updates(changes: DataFrame, sender, receipts: str) -> DataFrame:
-    return sinks.dispatch(changes.select(F.col("juror_number").alias("key"),
-                                         F.to_json(F.struct(F.col("new_status").alias("police_check")))
-                                         .alias("payload")),
-                          sender, "status_update", receipts)
+def _status_updates(changes: DataFrame) -> DataFrame:
+    """One call per changed juror, numbered from 1 by juror number."""
+    ranked = ordered_rank(changes, ["juror_number"], string_prefix_bucket("juror_number", screening.RANK_PREFIX))
+    return ranked.select((F.col("rank") + 1).alias("call_no"), F.lit(STATUS_UPDATE).alias("kind"), F.col("juror_number").alias("key"),
+                         F.to_json(F.struct(F.col("new_status").alias("police_check"))).alias("payload"))
 
 
-def _require_sent(receipts: DataFrame) -> None:
-    """Fail the run if a call failed; its receipt has the reason."""
-    failed = receipts.where("not sent and attempts > 0").first()
-    if failed:
-        raise RuntimeError(f"{failed.kind} call {failed.key} failed: {failed.error}")
+def _dispatch_run(candidates: DataFrame, job_key: str, task_id: int, size: int, sender, out: str) -> DataFrame:
+    """Store the status changes and the envelopes of a run, and send them in this order.
+
+    Returns the receipts of the calls made; the first failed call is the last.
+    """
+    spark = candidates.sparkSession
+    screening.status_transitions(candidates).write.parquet(f"{out}/status_changes")
+    screening.bulk_payloads(candidates, job_key, task_id, size).write.parquet(f"{out}/envelopes")
+    changes = spark.read.parquet(f"{out}/status_changes")
+    batches = spark.read.parquet(f"{out}/envelopes").select(
+        (F.col("batch_no") + 1 + changes.count()).alias("call_no"), F.lit(CHECK_BATCH).alias("kind"),
+        F.col("batch_no").cast("string").alias("key"), F.col("payload_json").alias("payload"))
+    return sinks.dispatch(_status_updates(changes).unionByName(batches), sender or SpoolSender(f"{out}/spool"), f"{out}/dispatch")
 
 
 def dispatch_sink(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task_id: int = TASK_ID,
                   size: int = screening.BATCH_SIZE, sender=None, out: str | None = None) -> DataFrame:
-    """Send the check envelopes and the status changes, one call each.
+    """Send the status changes by juror number, then the check envelopes by batch, one call each.
 
-    Status changes go first, in juror-number order, then envelopes in batch
-    order; each stream stops at its first failure. Returns the call receipts.
+    The first failed call is the last one made, of either kind. Returns the call receipts.
     """
-    out = out or run_folder(spark, "dispatch_sink")
-    sender = sender or SpoolSender(f"{out}/spool")
-    candidates = _candidates(spark, folder)
-    envelopes = (screening.bulk_payloads(candidates, job_key, task_id, size)
-                 .select(F.col("batch_no").alias("key"), F.col("payload_json").alias("payload")))
-    changes = screening.status_transitions(candidates)
-    updated = _send_status_updates(changes, sender, f"{out}/receipts_updates")
-    sent = sinks.dispatch(envelopes, sender, "check_batch", f"{out}/receipts_batches")
-    return sent.unionByName(updated)
+    return _dispatch_run(_candidates(spark, folder), job_key, task_id, size, sender, out or run_folder(spark, "dispatch_sink"))
 
 
 def pnc_batch_dispatch(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task_id: int = TASK_ID,
                        size: int = screening.BATCH_SIZE, sender=None, out: str | None = None) -> DataFrame:
     """The screening job: gate, flag, batch, send and record expected totals.
 
-    Writes the status change set, the envelopes, the call receipts and the
-    task's seed counters below ``out``, then returns the run's summary row.
-    Status changes are sent first, then the batches. A call that fails ends the
-    run with an error before any totals are recorded.
+    Writes the status change set, the envelopes, the call receipts (see ``calls_made``) and
+    the run's result with the task's seed counters below ``out``, then returns the
+    run's summary row. The first call that fails ends the run with an error; its
+    result is then FAILED_UNEXPECTED_EXCEPTION, without counters.
     """
     out = out or run_folder(spark, "pnc_batch_dispatch")
     candidates = _candidates(spark, folder)
-    screening.status_transitions(candidates).write.mode("overwrite").parquet(f"{out}/status_changes")
-    envelopes = screening.bulk_payloads(candidates, job_key, task_id, size)
-    envelopes.write.mode("overwrite").parquet(f"{out}/envelopes")
-    saved = spark.read.parquet(f"{out}/envelopes")
-    sender = sender or SpoolSender(f"{out}/spool")
-    _require_sent(_send_status_updates(spark.read.parquet(f"{out}/status_changes"), sender, f"{out}/receipts_updates"))
-    _require_sent(sinks.dispatch(saved.select(F.col("batch_no").alias("key"), F.col("payload_json").alias("payload")),
-                                 sender, "check_batch", f"{out}/receipts_batches"))
-    summary = screening.dispatch_summary(candidates, job_key, task_id, size)
-    summary.write.mode("overwrite").parquet(f"{out}/task_seed")
-    return spark.read.parquet(f"{out}/task_seed").select(
+    failed = _dispatch_run(candidates, job_key, task_id, size, sender, out).where("not sent").first()
+    if failed:
+        error = f"{failed.kind} call {failed.key} failed: {failed.error}"
+        spark.createDataFrame([(job_key, task_id, CRASHED, None, error, {})],
+                              "job_key string, task_id long, status string, message string, error string, "
+                              "meta_data map<string,string>").write.parquet(f"{out}/run_result")
+        raise RuntimeError(error)
+    screening.dispatch_summary(candidates, job_key, task_id, size).write.parquet(f"{out}/run_result")
+    return spark.read.parquet(f"{out}/run_result").select(
         "status", "message", "total_checks_requested", "total_batches_requested")
 
+
+def calls_made(spark: SparkSession, out: str) -> DataFrame:
+    """The receipts of a run that wrote to ``out``, also of one that a failed call has ended."""
+    return sinks.read_receipts(spark, f"{out}/dispatch")

@@ -149,3 +149,62 @@ def test_a_section_without_a_source_leaves_the_others(spark, medium, tmp_path, m
     assert [line for (section, _), line in sorted(got.items()) if section == 2][2:] == ["ERROR,ERROR,ERROR"]
     assert {k: v for k, v in got.items() if k[0] != 2} == {k: v for k, v in want.items() if k[0] != 2}
     assert spark.read.parquet(str(tmp_path / "out.result")).first().status == "FAILED"
+
+
+GARBAGE = {"juror_history": (1, ["Withdrawal,ERROR", "Confirmation,ERROR"]), "t_form_attr": (2, ["ERROR,ERROR,ERROR"]),
+           "bulk_print_data": (2, ["ERROR,ERROR,ERROR"]), "scheduler_tasks": (3, ["Bureau,ERROR,ERROR,ERROR,ERROR"]),
+           "payment_data": (4, ["Payment file total,ERROR,ERROR"]), "content_store": (4, ["Payment file total,ERROR,ERROR"]),
+           "certificates": (5, [])}
+
+
+@pytest.mark.parametrize("table", GARBAGE)
+def test_a_garbage_file_spoils_its_own_section_only(spark, small, tmp_path, table):
+    import os
+    for name in os.listdir(small):
+        if name == f"{table}.parquet":
+            # Made up for the test: a file cut short keeps its schema and fails when its rows are read.
+            data = bytearray(open(os.path.join(small, name), "rb").read())
+            data[4:len(data) // 2] = b"x" * (len(data) // 2 - 4)
+            (tmp_path / name).write_bytes(data)
+        else:
+            (tmp_path / name).symlink_to(os.path.join(small, name))
+    spoilt, cells = GARBAGE[table]
+
+    def lines(folder, target):
+        found = {}
+        for section_no, line_no, line in sorted(map(tuple, job.ams_dashboard_report(spark, folder, target=target).collect())):
+            found.setdefault(section_no, []).append(line)
+        return found
+
+    want, got = lines(small, str(tmp_path / "whole")), lines(str(tmp_path), str(tmp_path / "out"))
+    want[spoilt] = want[spoilt][:2] + cells
+    if spoilt == 3:
+        want[6][4] = "PNC Checks,ERROR"
+    assert got == want
+    assert spark.read.parquet(str(tmp_path / "out.result")).first().status == "FAILED"
+
+
+def test_forms_with_equal_types_stand_by_count(spark):
+    rows = spark.createDataFrame([("5221", "SUMMONS ENGLISH", 10), ("5221", "SUMMONS ENGLISH", 9)], "type string, description string, count long")
+    assert [r.line for r in report.render(job._print_section(rows)).orderBy("line_no").collect()][2:] == [
+        "5221,SUMMONS ENGLISH,9", "5221,SUMMONS ENGLISH,10"]
+
+
+def test_run_result_ignores_letters_and_certificates(spark, medium, tmp_path):
+    import os
+    for name in ("payment_data", "content_store", "scheduler_tasks"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(medium, f"{name}.parquet"))
+    assert job.dashboard_run_result(spark, str(tmp_path)).collect() == job.dashboard_run_result(spark, medium).collect()
+
+
+def test_each_run_gets_the_letter_count(spark, tmp_path):
+    day = dt.datetime(2024, 3, 25)
+    events = [("SYSTEM", day), ("SYSTEM", day + dt.timedelta(hours=23, minutes=59)), ("system", day), (None, day),
+              ("SYSTEM", day - dt.timedelta(seconds=1)), ("SYSTEM", day + dt.timedelta(days=1))]
+    spark.createDataFrame(events, "user_id string, date_created timestamp_ntz").write.parquet(str(tmp_path / "juror_history.parquet"))
+    spark.createDataFrame([(1,), (1,), (2,)], "run_id long").write.parquet(str(tmp_path / "step_results.parquet"))
+    name = "LETTERS_AUTOMATICALLY_GENERATED"
+    assert sorted(map(tuple, job.post_run_count(spark, str(tmp_path), dt.date(2024, 3, 26)).collect())) == [(1, name, "2"), (2, name, "2")]
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "step_results.parquet").symlink_to(tmp_path / "step_results.parquet")
+    assert {r.value for r in job.post_run_count(spark, str(tmp_path / "other")).collect()} == {"FAILED"}

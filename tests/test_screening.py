@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from docket.operators import screening
+from docket.operators import screening, sinks
 from docket.plans import screening_job as job
 from tests.oracle import assert_same, render_sql
 
@@ -104,20 +104,25 @@ def test_typed_read_rejects_unknown_status(spark):
         screening.candidate_typed_read(bad.drop("post_code"))
 
 
-def test_dispatch_stops_at_first_failure(spark, scratch_dir):
-    class FailSecond:
+@pytest.mark.parametrize("partitions, per_step", [(1, 100), (8, 100), (8, 3)])
+def test_calls_are_made_in_order_up_to_the_first_failure(spark, tmp_path, partitions, per_step):
+    class Journal:
+        """Made-up service for the test: writes down each call and refuses the eleventh."""
+
         def send(self, kind, key, payload):
-            return key != "b"
+            with open(tmp_path / "journal", "a") as out:
+                out.write(f"{key}:{payload} ")
+            return key != "k11"
 
-    calls = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "3")], "key string, payload string")
-    got = {r.key: (r.sent, r.error) for r in
-           screening_sink(calls.coalesce(1), FailSecond(), scratch_dir)}
-    assert got == {"a": (True, None), "b": (False, "rejected"), "c": (False, "skipped_after_failure")}
+    calls = spark.range(1, 31).selectExpr("id as call_no", "'test' as kind", "concat('k', id) as key", "id * 2 as payload")
+    receipts = sinks.dispatch(calls.repartition(partitions), Journal(), str(tmp_path / "run"), per_step).orderBy("call_no").collect()
+    assert (tmp_path / "journal").read_text().split() == [f"k{i}:{2 * i}" for i in range(1, 12)]
+    assert [tuple(r) for r in receipts] == [(i, "test", f"k{i}", i < 11, None if i < 11 else "rejected") for i in range(1, 12)]
 
 
-def screening_sink(calls, sender, folder):
-    from docket.operators import sinks
-    return sinks.dispatch(calls, sender, "test", f"{folder}/receipts").collect()
+def test_no_calls(spark, tmp_path):
+    calls = spark.createDataFrame([], "call_no long, kind string, key string, payload string")
+    assert sinks.dispatch(calls, None, str(tmp_path / "run")).count() == 0
 
 
 def test_status_transitions_send_one_update_per_changed_juror(spark, small, scratch_dir):
@@ -125,7 +130,7 @@ def test_status_transitions_send_one_update_per_changed_juror(spark, small, scra
     changes = job.status_transitions(spark, small, out=scratch_dir).collect()
     spooled = glob.glob(f"{scratch_dir}/spool/status_update-*.json")
     assert len(spooled) == len(changes)
-    receipts = spark.read.parquet(f"{scratch_dir}/receipts_updates")
+    receipts = job.calls_made(spark, scratch_dir)
     assert receipts.where("sent").count() == len(changes)
 
 
@@ -141,31 +146,21 @@ class RecordingSender:
         return not (kind == self.refused or key == self.refused)
 
 
-def test_no_partition_calls_after_a_failure(spark, tmp_path):
-    import os
-    import time
-
-    class SlowAfterFirst(RecordingSender):
-        def send(self, kind, key, payload):
-            if key != "0":
-                time.sleep(0.2)
-            return super().send(kind, key, payload)
-
-    (tmp_path / "calls").mkdir()
-    calls = spark.range(400).selectExpr("id as key", "'x' as payload")
-    got = screening_sink(calls.repartition(4), SlowAfterFirst(tmp_path / "calls", "0"), tmp_path)
-    made = os.listdir(tmp_path / "calls")
-    # Calls under way in other tasks may end; none starts once the failure is recorded.
-    assert len(made) <= 12 and len(got) == 400
-    assert sum(r.error == "skipped_after_failure" for r in got) == 400 - len(made)
-
-
 @pytest.mark.parametrize("refused", ["status_update", "check_batch"])
 def test_a_failed_call_ends_the_screening_job(spark, small, tmp_path, refused):
     import os
     (tmp_path / "calls").mkdir()
     with pytest.raises(RuntimeError, match=refused):
         job.pnc_batch_dispatch(spark, small, sender=RecordingSender(tmp_path / "calls", refused), out=str(tmp_path / "out"))
-    assert not os.path.exists(tmp_path / "out" / "task_seed")
+    result = spark.read.parquet(str(tmp_path / "out" / "run_result")).first()
+    assert (result.status, result.meta_data) == ("FAILED_UNEXPECTED_EXCEPTION", {}) and refused in result.error
     batches = [name for name in os.listdir(tmp_path / "calls") if name.startswith("check_batch")]
     assert bool(batches) == (refused == "check_batch")
+    made = job.calls_made(spark, str(tmp_path / "out")).orderBy("call_no").collect()
+    assert [r.sent for r in made] == [True] * (len(made) - 1) + [False] and made[-1].kind == refused
+
+
+def test_dispatch_sends_no_batch_after_a_failed_status_change(spark, small, tmp_path):
+    (tmp_path / "calls").mkdir()
+    made = job.dispatch_sink(spark, small, sender=RecordingSender(tmp_path / "calls", "status_update"), out=str(tmp_path / "out"))
+    assert [(r.call_no, r.kind, r.sent) for r in made.collect()] == [(1, "status_update", False)]
