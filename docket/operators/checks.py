@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from docket.functions import codes
 from docket.functions.text import parse_long
+from docket.operators.ranking import count_before
 
 TASK_COLUMNS = ("job_key", "task_id", "created_at", "last_updated_at", "status", "message", "meta_data")
 CHECK_JOB = "PNC_BATCH"
 CHECK_FAILED_MESSAGE = "Failed to get PNC check results"
+FAILED = ("FAILED", "FAILED_UNEXPECTED_EXCEPTION", "VALIDATION_FAILED")
+WORKED = ("SUCCESS", "PARTIAL_SUCCESS")
 
 
 def latest_task(tasks: DataFrame) -> DataFrame:
@@ -68,6 +71,37 @@ def check_summary(tasks: DataFrame) -> DataFrame:
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(CHECK_FAILED_MESSAGE)).alias("message"))
 
 
+def job_outages(tasks: DataFrame) -> DataFrame:
+    """Each unbroken series of failed tasks of a job, and when the job next worked.
+
+    Tasks with the same number of worked ones before them belong together: the failed ones
+    are an outage, and the one that worked ends it. Tasks with any other status are passed over.
+    """
+    worked, failed = F.col("status").isin(*WORKED), F.col("status").isin(*FAILED)
+    judged = tasks.where(worked | failed).select("job_key", "task_id", "created_at", "status")
+    numbered = count_before(judged, worked, ["created_at", "task_id"], F.date_trunc("hour", "created_at"), ["job_key"])
+    first = F.min_by(F.struct("task_id", "created_at"), F.when(failed, F.struct("created_at", "task_id")))
+    return (numbered.groupBy("job_key", "before").agg(first.alias("first"), F.count_if(failed).alias("failed_tasks"),
+                                                      F.max(F.when(worked, F.col("created_at"))).alias("recovered_at"))
+            .where("failed_tasks > 0").select("job_key", F.col("first.task_id").alias("first_task_id"),
+                                              F.col("first.created_at").alias("began_at"), "failed_tasks", "recovered_at"))
+
+
+def unanswered_tasks(tasks: DataFrame, valid_replies: DataFrame, job_key: str = CHECK_JOB) -> DataFrame:
+    """Tasks of one job that wait for replies: batches requested, replies received and batches outstanding.
+
+    ``valid_replies`` has ``job_key``, ``task_id`` and ``received_at``. Tasks whose requested batches aren't a
+    plain number of at most 18 digits are left out.
+    """
+    asked = F.try_element_at("meta_data", F.lit(codes.BATCHES_REQUESTED))
+    waiting = tasks.where((F.col("job_key") == job_key) & asked.rlike(r"\A[0-9]{1,18}\z")).select("task_id", asked.cast("long").alias("requested"))
+    answers = (valid_replies.where(F.col("job_key") == job_key).groupBy("task_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last_reply_at")))
+    replies = F.coalesce("n", F.lit(0))
+    return waiting.join(answers, "task_id", "left").where(replies < F.col("requested")).select(
+        "task_id", "requested", replies.alias("replies"), (F.col("requested") - replies).alias("outstanding"), "last_reply_at")
+
+
 # Expected-result SQL (DuckDB) of the latest task per job key.
 LATEST_TASK_SQL = """
 SELECT job_key, task_id, created_at, last_updated_at, status, message, meta_data
@@ -109,3 +143,17 @@ SELECT 'Bureau' AS type,
        CASE WHEN ok THEN CAST(u0 AS VARCHAR) ELSE 'ERROR' END AS unchecked
 FROM w
 """
+
+# Expected-result SQL (DuckDB) of the outages.
+JOB_OUTAGES_SQL = """
+WITH t AS (
+    SELECT *, status IN ('SUCCESS', 'PARTIAL_SUCCESS') AS worked FROM scheduler_tasks
+    WHERE status IN ('SUCCESS', 'PARTIAL_SUCCESS', 'FAILED', 'FAILED_UNEXPECTED_EXCEPTION', 'VALIDATION_FAILED')),
+n AS (
+    SELECT *, coalesce(count(*) FILTER (WHERE worked) OVER (
+        PARTITION BY job_key ORDER BY created_at, task_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS series FROM t)
+SELECT job_key, arg_min(task_id, (created_at, task_id)) FILTER (WHERE NOT worked) AS first_task_id,
+       min(created_at) FILTER (WHERE NOT worked) AS began_at, count(*) FILTER (WHERE NOT worked) AS failed_tasks,
+       max(created_at) FILTER (WHERE worked) AS recovered_at
+FROM n GROUP BY job_key, series HAVING count(*) FILTER (WHERE NOT worked) > 0
+"""

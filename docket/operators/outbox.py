@@ -259,6 +259,41 @@ def retention_purge(content: DataFrame, payments: DataFrame, cutoff: dt.datetime
     return kept_docs, kept_payments, gone_docs, gone_payments
 
 
+
+def backlog_history(content_store: DataFrame) -> DataFrame:
+    """Documents queued, sent and still waiting at the end of each day, per channel, and the oldest that waits.
+
+    Documents are first counted by channel, day of queueing and day of sending, so all further
+    work depends on the number of days only. A day's oldest document comes from the earliest day that still
+    has one waiting; later days only count from when that is done.
+    """
+    queue_day, sent_day = F.to_date("date_on_q_for_send").alias("queue_day"), F.to_date("date_sent").alias("sent_day")
+    groups = (content_store.where(F.col("file_type").isin(*codes.CHANNEL_PATTERNS)).groupBy("file_type", queue_day, sent_day)
+              .agg(F.count(F.lit(1)).alias("n"), F.min("date_on_q_for_send").alias("oldest")))
+    waits = F.col("sent_day").isNull() | (F.col("sent_day") > F.col("queue_day"))
+    changes = groups.select("file_type", F.explode(F.array(
+        F.struct(F.col("queue_day").alias("day"), F.col("n").alias("queued"), F.lit(0).cast("long").alias("sent"),
+                 F.when(waits, F.col("n")).otherwise(0).alias("change")),
+        F.struct(F.col("sent_day").alias("day"), F.lit(0).cast("long").alias("queued"), F.col("n").alias("sent"),
+                 F.when(waits, -F.col("n")).otherwise(0).alias("change")))).alias("c")).where("c.day is not null")
+    known = changes.groupBy("file_type", "c.day").agg(*[F.sum(f"c.{c}").alias(c) for c in ("queued", "sent", "change")])
+    span = known.groupBy("file_type").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = span.select("file_type", F.explode(F.sequence("first", "last")).alias("day")).join(known, ["file_type", "day"], "left")
+
+    kept = groups.where(waits).join(span, "file_type").select(
+        "file_type", "queue_day", "oldest", F.coalesce("sent_day", F.date_add("last", 1)).alias("until"))
+    earlier = Window.partitionBy("file_type").orderBy("queue_day").rowsBetween(Window.unboundedPreceding, -1)
+    busy = (kept.groupBy("file_type", "queue_day").agg(F.max("until").alias("gone"))
+            .select("file_type", "queue_day", F.greatest("queue_day", F.max("gone").over(earlier)).alias("from")))
+    oldest = (kept.join(busy, ["file_type", "queue_day"]).where("from < until")
+              .select("file_type", F.explode(F.sequence("from", F.date_sub("until", 1))).alias("day"), "oldest")
+              .groupBy("file_type", "day").agg(F.min("oldest").alias("oldest")))
+    waiting = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("file_type").orderBy("day"))
+    return days.join(oldest, ["file_type", "day"], "left").select(
+        "file_type", "day", F.coalesce("queued", F.lit(0)).alias("queued"), F.coalesce("sent", F.lit(0)).alias("sent"),
+        waiting.alias("waiting"), "oldest")
+
+
 # Expected-result SQL (DuckDB) of the unsent documents of a channel.
 PENDING_DOCUMENTS_SQL = """
 SELECT request_id, document_id, data, failed_file_transfer FROM content_store
@@ -285,3 +320,15 @@ SELECT (SELECT count(*) FROM gone) AS documents_purged, (SELECT count(*) FROM pa
        (SELECT count(*) FROM kept) AS documents_kept,
        (SELECT count(*) FROM payment_data) - (SELECT count(*) FROM pay_gone) AS payments_kept
 """
+
+# Expected-result SQL (DuckDB) of the backlog by day.
+BACKLOG_HISTORY_SQL = """
+WITH c AS (SELECT file_type, date_on_q_for_send AS q, CAST(date_on_q_for_send AS DATE) AS qd, CAST(date_sent AS DATE) AS sd
+           FROM content_store WHERE file_type IN ('PRINT', 'PAYMENT')),
+s AS (SELECT file_type, min(least(qd, coalesce(sd, qd))) AS a, max(greatest(qd, coalesce(sd, qd))) AS b FROM c GROUP BY file_type),
+d AS (SELECT file_type, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT d.file_type, d.day, count(*) FILTER (WHERE c.qd = d.day) AS queued, count(*) FILTER (WHERE c.sd = d.day) AS sent,
+       count(*) FILTER (WHERE c.qd <= d.day AND (c.sd IS NULL OR c.sd > d.day)) AS waiting,
+       min(c.q) FILTER (WHERE c.qd <= d.day AND (c.sd IS NULL OR c.sd > d.day)) AS oldest
+FROM d JOIN c ON c.file_type = d.file_type GROUP BY d.file_type, d.day
+"""

@@ -64,6 +64,23 @@ def payment_grand_total(totals: DataFrame) -> DataFrame:
         F.when(empty, F.lit(NO_PAYMENTS_MESSAGE)).alias("message"))
 
 
+
+def payment_reconciliation(payment_data: DataFrame, content_store: DataFrame) -> DataFrame:
+    """How many payments, and how much money, stand where on the way to the bank, per court.
+
+    A payment is UNPACKED without a file name, else NO_DOCUMENT, SENT, FAILED or WAITING by the
+    PAYMENT documents of that name; one sent document settles it. Payments are summed per file
+    before the join, so a file of many payments is one row there.
+    """
+    documents = (content_store.where(F.col("file_type") == "PAYMENT").groupBy(F.col("document_id").alias("expense_file_name"))
+                 .agg(F.bool_or(F.col("date_sent").isNotNull()).alias("sent"), F.bool_or("failed_file_transfer").alias("failed")))
+    files = payment_data.groupBy("loc_code", "expense_file_name").agg(F.count(F.lit(1)).alias("n"), F.sum("expense_total").alias("total"))
+    state = (F.when(F.col("expense_file_name").isNull(), "UNPACKED").when(F.col("sent").isNull(), "NO_DOCUMENT")
+             .when(F.col("sent"), "SENT").when(F.col("failed"), "FAILED").otherwise("WAITING"))
+    return files.join(documents, "expense_file_name", "left").groupBy("loc_code", state.alias("state")).agg(
+        F.sum("n").alias("payments"), F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+
+
 # Expected-result SQL (DuckDB) of the payments matched to sent payment files.
 SENT_PAYMENTS_SQL = """
 SELECT payment_id, creation_date, expense_total, expense_file_name FROM payment_data
@@ -88,3 +105,18 @@ SELECT 'Payment file total' AS type,
        CASE WHEN count(*) = 0 THEN 'ERROR' ELSE CAST(CAST(sum(amount) AS DECIMAL(38,2)) AS VARCHAR) END AS amount
 FROM ({PAYMENT_TOTALS_SQL}) t
 """
+
+# Expected-result SQL (DuckDB) of the reconciliation.
+PAYMENT_RECONCILIATION_SQL = """
+WITH d AS (SELECT document_id, date_sent, failed_file_transfer FROM content_store WHERE file_type = 'PAYMENT'),
+p AS (
+    SELECT loc_code, expense_total,
+        CASE WHEN expense_file_name IS NULL THEN 'UNPACKED'
+             WHEN expense_file_name NOT IN (SELECT document_id FROM d) THEN 'NO_DOCUMENT'
+             WHEN expense_file_name IN (SELECT document_id FROM d WHERE date_sent IS NOT NULL) THEN 'SENT'
+             WHEN expense_file_name IN (SELECT document_id FROM d WHERE failed_file_transfer) THEN 'FAILED'
+             ELSE 'WAITING' END AS state
+    FROM payment_data)
+SELECT loc_code, state, count(*) AS payments, CAST(coalesce(sum(expense_total), 0) AS DECIMAL(28,2)) AS amount
+FROM p GROUP BY ALL
+"""

@@ -44,3 +44,18 @@ def ordered_rank(df: DataFrame, order_cols: list[str], bucket: Column, group_col
     return (ranked.join(offsets, [*group_cols, "_bucket"])
             .withColumn(rank_col, (F.col("_offset") + F.col("_local") - 1).cast("long"))
             .drop("_bucket", "_offset", "_local"))
+
+
+def count_before(df: DataFrame, condition: Column, order_cols: list[str], bucket: Column, group_cols: list[str],
+                 count_col: str = "before") -> DataFrame:
+    """Add how many rows of the same group that meet ``condition`` come earlier in the order.
+
+    Counted like ``ordered_rank``: within buckets, plus the running total of the buckets before.
+    """
+    rows = df.withColumns({"_bucket": bucket, "_met": F.when(condition, 1).otherwise(0)})
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*group_cols, "_bucket").agg(F.sum("_met").alias("_n")).select(
+        *group_cols, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_local", F.coalesce(F.sum("_met").over(local), F.lit(0))).join(offsets, [*group_cols, "_bucket"])
+            .withColumn(count_col, F.col("_offset") + F.col("_local")).drop("_bucket", "_met", "_offset", "_local"))

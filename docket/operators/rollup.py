@@ -85,19 +85,21 @@ def job_result_rollup(step_results: DataFrame) -> DataFrame:
             .select("run_id", "job_name", "status", "message", "error", "meta_data", "finished_at"))
 
 
-def report_to_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
+def report_to_tasks(tasks: DataFrame, results: DataFrame, job_runs: DataFrame) -> DataFrame:
     """The next snapshot of the scheduler tasks with each run's result reported.
 
-    A run reports to the task of its job (``job_key`` = ``job_name``) whose
-    id is the run id. The task takes the run's status (its own when the run
+    ``job_runs`` names the task (``job_key`` and ``task_id``) that started each
+    ``run_id``; runs started by hand have none and report to nobody. Of several runs of one
+    task, the one that finished last counts. The task takes the run's status (its own when the run
     has none) and message, its counters overlaid by the run's, and the time
     the run finished when later. Tasks without a run are unchanged; ``_changed``
     marks the reported ones.
     """
-    res = results.select(F.col("job_name").alias("job_key"), F.col("run_id").alias("task_id"),
-                         F.lit(True).alias("_hit"), F.col("status").alias("_status"),
-                         F.col("message").alias("_message"), F.col("meta_data").alias("_meta"),
-                         F.col("finished_at").alias("_finished"))
+    started = job_runs.where("job_key is not null and task_id is not null").select("run_id", "job_key", "task_id")
+    last = F.max_by(F.struct("status", "message", "meta_data", "finished_at"), F.struct("finished_at", "run_id"))
+    res = (results.join(started, "run_id").groupBy("job_key", "task_id").agg(last.alias("r"))
+           .select("job_key", "task_id", F.lit(True).alias("_hit"), F.col("r.status").alias("_status"),
+                   F.col("r.message").alias("_message"), F.col("r.meta_data").alias("_meta"), F.col("r.finished_at").alias("_finished")))
     joined = tasks.join(res, ["job_key", "task_id"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     empty = F.create_map().cast("map<string,string>")

@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from docket.functions.dates import as_date, day_start, month_start, ntz
 
-SUMMONS = "RSUM"
 RESPONSE = "RRES"
-NON_RESPONSE = "RNRE"
 DEFERRAL = "ADEF"
 EXCUSAL = "AEDF"
 AUTO_USER = "SYSTEM"
@@ -76,7 +74,24 @@ def replace_snapshot(table: DataFrame | None, snapshot: DataFrame, as_of: dt.dat
     return table.where(F.col("snapshot_date") != F.lit(as_of)).unionByName(snapshot.select(*table.columns))
 
 
-def response_times(history: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
+def event_counts(history: DataFrame, as_of: dt.date, months: int) -> DataFrame:
+    """History events per month, code, owning court and whether staff entered them.
+
+    Small enough to derive several statistics from, so the history is scanned once for all.
+    """
+    by_staff = F.coalesce(F.col("user_id") != AUTO_USER, F.lit(False)).alias("by_staff")
+    return monthly_counts(history, as_of, months, ["history_code", court_of(F.col("pool_no")).alias("court"), by_staff])
+
+
+def recount(events: DataFrame, as_of: dt.date, months: int, dims: tuple, condition: Column | None = None) -> DataFrame:
+    """``event_counts`` summed over a window and fewer dimensions."""
+    rows = events.where(F.col("month") >= F.lit(month_start(as_of, months)))
+    if condition is not None:
+        rows = rows.where(condition)
+    return rows.groupBy("month", *dims).agg(F.sum("count").alias("count"))
+
+
+def response_times(pool_members: DataFrame, summons_replies: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
     """Per month of summons: jurors summoned, responded, not responded, and the
     mean and longest days to respond.
 
@@ -84,14 +99,12 @@ def response_times(history: DataFrame, as_of: dt.date, months: int = 6) -> DataF
     to a summons is the first one of that juror and pool at or after it;
     earlier replies do not count.
     """
-    key, code = ["juror_no", "pool_no"], F.col("history_code")
-    summons = (history.where(code == SUMMONS).groupBy(*key).agg(F.min("date_created").alias("summoned_at"))
+    key = ["juror_no", "pool_no"]
+    summons = (pool_members.groupBy(*key).agg(F.min("summoned_at").alias("summoned_at"))
                .where(F.col("summoned_at") >= ntz(window_start(as_of, months))))
-    replies = history.where(code == RESPONSE).select(
-        F.col("juror_no").alias("_juror"), F.col("pool_no").alias("_pool"), F.col("date_created").alias("replied_at"))
-    same = (F.col("juror_no").eqNullSafe(F.col("_juror")) & F.col("pool_no").eqNullSafe(F.col("_pool"))
-            & (F.col("replied_at") >= F.col("summoned_at")))
-    answered = summons.join(replies, same, "left").groupBy(*key, "summoned_at").agg(F.min("replied_at").alias("replied_at"))
+    replies = summons_replies.groupBy(*key, F.col("received_at").alias("replied_at")).agg(F.count(F.lit(1)).alias("n")).drop("n")
+    in_time = F.when(F.col("replied_at") >= F.col("summoned_at"), F.col("replied_at"))
+    answered = summons.join(replies, key, "left").groupBy(*key, "summoned_at").agg(F.min(in_time).alias("replied_at"))
     responded = F.col("replied_at").isNotNull()
     days = (F.unix_micros(F.col("replied_at").cast("timestamp"))
             - F.unix_micros(F.col("summoned_at").cast("timestamp"))) / 86_400_000_000
@@ -119,14 +132,6 @@ def expired_jurors(history: DataFrame, cutoff: dt.datetime, courts: list[str] |
     return last.select("juror_no")
 
 
-def due_pools(history: DataFrame, from_court: str, due_before: dt.datetime) -> DataFrame:
-    """Pools of ``from_court`` whose latest event is before ``due_before``."""
-    pools = (history.where(court_of(F.col("pool_no")) == from_court)
-             .groupBy("pool_no").agg(F.max("date_created").alias("last_event"),
-                                     F.count_distinct("juror_no").alias("members")))
-    return pools.where(F.col("last_event") < ntz(due_before))
-
-
 def day_range(as_of: dt.date, days_back: int = 1) -> Column:
     """date_created within the calendar day ``days_back`` days before ``as_of``."""
     d = as_date(as_of)

@@ -1,10 +1,10 @@
 """Statistics refreshes, housekeeping and pool transfer over a folder of tables.
 
 Each refresh recounts its window, replaces it in its statistics table below
-the run folder and returns the recounted rows. The history codes the
-statistics count are parameters; the defaults read RSUM as a summons, RRES
-as a reply, RNRE as a non-response, ADEF as a deferral and AEDF as an
-excusal, and replies by the SYSTEM user as replies processed online.
+the run folder and returns the recounted rows. In the history, RRES is a reply,
+ADEF a deferral and AEDF an excusal, and replies by the SYSTEM user are those
+processed online. Summonses and replies with their channel and language
+have tables of their own.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docket.operators import stats
+from docket.operators import pools, stats
 from docket.plans.budget import SUCCESS, Budget
 from docket.plans.calendar import AS_OF
 from docket.session import run_folder
-from docket.sources.tables import Tables
+from docket.sources.tables import Tables, path_exists, read_table
 
 # Month windows of the configured refreshes.
 WINDOWS = {"response_times": 6, "welsh_online": 6, "thirdparty_online": 6, "deferrals": 11,
@@ -26,8 +26,6 @@ WINDOWS = {"response_times": 6, "welsh_online": 6, "thirdparty_online": 6, "defe
 # Retention and transfer defaults of the folder-level jobs.
 HOUSEKEEPING_CUTOFF = dt.datetime(2024, 1, 15)
 DIGITAL_CUTOFF = dt.datetime(2024, 2, 1)
-TRANSFER_FROM, TRANSFER_TO = "415", "416"
-TRANSFER_DUE = dt.datetime(2024, 3, 1)
 # Shares of the jurors that a time-limited purge handles one after the other.
 PURGE_SLICES = 16
 
@@ -72,61 +70,60 @@ def snapshot_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, pre
 
 def response_times_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                          months: int = WINDOWS["response_times"], out: str | None = None) -> DataFrame:
-    result = stats.response_times(_history(spark, folder), as_of, months)
+    """How many summoned jurors replied, and how soon, per month of the summons."""
+    t = Tables(spark, folder)
+    result = stats.response_times(t.pool_members, t.summons_replies, as_of, months)
     return _store(spark, result, out, "response_times", None,
                   lambda t, c: stats.replace_months(t, c, as_of, months))
 
 
 def welsh_online_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        months: int = WINDOWS["welsh_online"], out: str | None = None) -> DataFrame:
-    """Replies processed online from jurors sent a Welsh-language letter, per
-    month and owning court. A letter is Welsh when its form code ends in C."""
+    """Replies in Welsh that came online, per month and the court that holds the pool.
+
+    Channel and language are read in any case. Replies for unknown pools have no court.
+    """
     t = Tables(spark, folder)
-    welsh = (t.bulk_print_data.where(F.col("form_type").endswith("C") & F.col("juror_no").isNotNull())
-             .select("juror_no").distinct())
-    replies = (t.juror_history.where((F.col("history_code") == stats.RESPONSE) & (F.col("user_id") == stats.AUTO_USER))
-               .join(welsh, "juror_no", "left_semi"))
-    counts = stats.monthly_counts(replies, as_of, months, [stats.court_of(F.col("pool_no")).alias("court")])
+    welsh = (F.upper("channel") == "ONLINE") & (F.upper("language") == "CY")
+    by_pool = stats.monthly_counts(t.summons_replies, as_of, months, ["pool_no"], welsh, "received_at")
+    owners = t.pools.groupBy("pool_no").agg(F.min("owner").alias("court"))
+    counts = by_pool.join(owners, "pool_no", "left").groupBy("month", "court").agg(F.sum("count").alias("count"))
     return _store(spark, counts, out, "welsh_online", None, lambda t, c: stats.replace_months(t, c, as_of, months))
 
 
-def thirdparty_online_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                            months: int = WINDOWS["thirdparty_online"], out: str | None = None) -> DataFrame:
-    """Replies keyed in by staff on a juror's behalf (a reply not by the
-    SYSTEM user), per month and owning court."""
-    condition = (F.col("history_code") == stats.RESPONSE) & F.col("user_id").isNotNull() \
-        & (F.col("user_id") != stats.AUTO_USER)
-    counts = stats.monthly_counts(_history(spark, folder), as_of, months,
-                                  [stats.court_of(F.col("pool_no")).alias("court")], condition)
-    return _store(spark, counts, out, "thirdparty_online", None,
-                  lambda t, c: stats.replace_months(t, c, as_of, months))
+def _event_stats(spark: SparkSession, folder: str, as_of: dt.date, months: int, name: str, out: str | None, events: DataFrame | None,
+                 condition=None, dims: tuple = ("court",)) -> DataFrame:
+    """Events of one kind per month and court, from ``events`` if they are counted already."""
+    if events is None:
+        events = stats.event_counts(_history(spark, folder), as_of, months)
+    counts = stats.recount(events, as_of, months, dims, condition)
+    return _store(spark, counts, out, name, None, lambda t, c: stats.replace_months(t, c, as_of, months))
 
 
-def _code_stats(spark, folder, as_of, months, code, name, out):
-    counts = stats.monthly_counts(_history(spark, folder), as_of, months,
-                                  [stats.court_of(F.col("pool_no")).alias("court")],
-                                  F.col("history_code") == code)
-    return _store(spark, counts, out, name, None, lambda t, c: stats.replace_months(t, c, as_of, months))
+def thirdparty_online_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = WINDOWS["thirdparty_online"],
+                            out: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """Replies keyed in by staff on a juror's behalf (a reply not by the
+    SYSTEM user), per month and owning court."""
+    return _event_stats(spark, folder, as_of, months, "thirdparty_online", out, events,
+                        (F.col("history_code") == stats.RESPONSE) & F.col("by_staff"))
 
 
-def deferral_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                   months: int = WINDOWS["deferrals"], out: str | None = None) -> DataFrame:
+def deferral_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = WINDOWS["deferrals"],
+                   out: str | None = None, events: DataFrame | None = None) -> DataFrame:
     """Deferrals per month and owning court."""
-    return _code_stats(spark, folder, as_of, months, stats.DEFERRAL, "deferrals", out)
+    return _event_stats(spark, folder, as_of, months, "deferrals", out, events, F.col("history_code") == stats.DEFERRAL)
 
 
-def excusal_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                  months: int = WINDOWS["excusals"], out: str | None = None) -> DataFrame:
+def excusal_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = WINDOWS["excusals"],
+                  out: str | None = None, events: DataFrame | None = None) -> DataFrame:
     """Excusals per month and owning court."""
-    return _code_stats(spark, folder, as_of, months, stats.EXCUSAL, "excusals", out)
+    return _event_stats(spark, folder, as_of, months, "excusals", out, events, F.col("history_code") == stats.EXCUSAL)
 
 
-def service_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                  months: int = WINDOWS["service"], out: str | None = None) -> DataFrame:
+def service_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = WINDOWS["service"],
+                  out: str | None = None, events: DataFrame | None = None) -> DataFrame:
     """Every history event per month, code and owning court."""
-    counts = stats.monthly_counts(_history(spark, folder), as_of, months,
-                                  ["history_code", stats.court_of(F.col("pool_no")).alias("court")])
-    return _store(spark, counts, out, "service", None, lambda t, c: stats.replace_months(t, c, as_of, months))
+    return _event_stats(spark, folder, as_of, months, "service", out, events, dims=("history_code", "court"))
 
 
 def auto_processed_stats(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
@@ -152,16 +149,21 @@ def unprocessed_responses_stats(spark: SparkSession, folder: str, as_of: dt.date
 
 def performance_stats_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                               out: str | None = None) -> DataFrame:
-    """Run the eight dashboard refreshes in turn; one row per refresh."""
+    """Run the eight dashboard refreshes in turn; one row per refresh.
+
+    The four that count history events share one count over the longest of their windows.
+    """
     out = out or run_folder(spark, "performance_stats_refresh")
+    stats.event_counts(_history(spark, folder), as_of, WINDOWS["service"]).write.mode("overwrite").parquet(f"{out}/events")
+    shared = {"events": spark.read.parquet(f"{out}/events")}
     jobs = [("auto_processed", None, auto_processed_stats), ("response_times", 6, response_times_stats),
             ("unprocessed_responses", None, unprocessed_responses_stats), ("welsh_online", 6, welsh_online_stats),
             ("thirdparty_online", 6, thirdparty_online_stats), ("deferrals", 11, deferral_stats),
             ("excusals", 11, excusal_stats), ("service", 84, service_stats)]
-    results = []
+    results, counted = [], ("thirdparty_online", "deferrals", "excusals", "service")
     for seq, (name, months, fn) in enumerate(jobs, start=1):
         try:
-            fn(spark, folder, as_of, out=f"{out}/{name}")
+            fn(spark, folder, as_of, out=f"{out}/{name}", **(shared if name in counted else {}))
             n = spark.read.parquet(f"{out}/{name}/{name}").count()
             results.append((seq, name, months, n, "SUCCESS", None))
         except Exception as exc:
@@ -221,8 +223,8 @@ def _slice() -> F.Column:
 def _purge(history: DataFrame, survivors, max_seconds: float | None, out: str) -> tuple[str, list[int]]:
     """Write what ``survivors`` leaves of the history to ``out``/juror_history.
 
-    Without a limit that is one pass. With one, the jurors are purged slice by
-    slice until the time is spent. Finished slices count; the rest of the
+    Without a limit that is one pass. With one, the history is first split by
+    juror, and then purged slice by slice until the time is spent. Finished slices count; the rest of the
     history is then copied as it is, and the status is TIMED_OUT. Returns the
     status and the purged slices.
     """
@@ -231,9 +233,13 @@ def _purge(history: DataFrame, survivors, max_seconds: float | None, out: str) -
         survivors(history).write.parquet(target)
         return SUCCESS, slices
     done: list[int] = []
+    split = f"{out}/juror_history.slices"
     with Budget(history.sparkSession, max_seconds, "purge") as budget:
-        for number in slices:
-            if not budget.run(lambda: survivors(history.where(_slice() == number)).write.mode("append").parquet(target)):
+        ready = budget.run(lambda: history.withColumn("slice", _slice()).write.partitionBy("slice").parquet(split))
+        for number in slices if ready else []:
+            rows = history.sparkSession.read.schema(history.schema).parquet(f"{split}/slice={number}") if path_exists(
+                f"{split}/slice={number}") else history.limit(0)
+            if not budget.run(lambda: survivors(rows).write.mode("append").parquet(target)):
                 break
             done.append(number)
     if len(done) < len(slices):
@@ -249,24 +255,19 @@ def _purge_audit(spark: SparkSession, history: DataFrame, out: str, status: str,
     return row.select(*counts, (F.col("rows") - F.col("rows_kept")).alias("rows_purged"), "rows_kept", "status")
 
 
-def ownership_transfer(spark: SparkSession, folder: str, from_court: str = TRANSFER_FROM,
-                       to_court: str = TRANSFER_TO, due_before: dt.datetime = TRANSFER_DUE,
-                       out: str | None = None) -> DataFrame:
-    """Hand pools of ``from_court`` with no activity since ``due_before`` to
-    ``to_court``: their numbers take the new court's prefix, and so do their
-    members' history rows. Writes the updated history; one row per pool. A new
-    number that is already in use stops the run before anything is changed."""
+def ownership_transfer(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Hand the pools that are due, and their members, to the court where they serve.
+
+    A pool is due once its transfer day has come and another court, or none, still holds it.
+    Pool numbers stay. Writes the next snapshots of ``pools`` and ``pool_members`` and
+    returns one row per pool handed over.
+    """
     out = out or run_folder(spark, "ownership_transfer")
-    history = _history(spark, folder)
-    due = stats.due_pools(history, from_court, due_before)
-    due = due.select("pool_no", "members", F.concat(F.lit(to_court), F.substring("pool_no", 4, 1 << 20)).alias("new_pool_no"))
-    due.write.mode("overwrite").parquet(f"{out}/transfers")
+    t = Tables(spark, folder)
+    pools.due_pools(t.pools, as_of).write.mode("overwrite").parquet(f"{out}/transfers")
     due = spark.read.parquet(f"{out}/transfers")
-    taken = history.select(F.col("pool_no").alias("new_pool_no")).join(due, "new_pool_no", "left_semi").first()
-    if taken:
-        raise ValueError(f"pool number {taken.new_pool_no} is already in use, so no pool was transferred")
-    moved = history.join(due.select("pool_no", "new_pool_no"), "pool_no", "left")
-    moved.select(*[F.coalesce("new_pool_no", "pool_no").alias("pool_no") if c == "pool_no" else F.col(c)
-                   for c in history.columns]).write.mode("overwrite").parquet(f"{out}/juror_history")
-    return due.select("pool_no", F.lit(from_court).alias("old_court"), F.lit(to_court).alias("new_court"),
-                      "new_pool_no", "members")
+    for name in ("pools", "pool_members"):
+        pools.with_new_owner(read_table(spark, folder, name), due).write.mode("overwrite").parquet(f"{out}/{name}")
+    members = t.pool_members.groupBy("pool_no").agg(F.count(F.lit(1)).alias("members"))
+    return due.join(members, "pool_no", "left").select(
+        "pool_no", "old_court", "new_court", "transfer_on", F.coalesce("members", F.lit(0)).alias("members"))

@@ -17,6 +17,10 @@ TABLES = (
     "file_inventory",
     "app_setting",
     "certificates",
+    "pools",
+    "pool_members",
+    "summons_replies",
+    "job_runs",
 )
 
 

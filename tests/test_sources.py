@@ -114,16 +114,19 @@ def test_run_result_reported_to_its_task(spark):
         "message string, meta_data map<string,string>")
     later = dt.datetime(2024, 1, 2)
     results = spark.createDataFrame(
-        [(1, "J", "SUCCESS", "done", None, {"B": "3"}, later), (2, "J", None, None, None, None, later),
-         (3, "J", "FAILED", "x", None, None, later)],
+        [(10, "J", "FAILED", "first try", None, {"C": "1"}, T0), (11, "J", "SUCCESS", "done", None, {"B": "3"}, later),
+         (12, "J", None, None, None, None, later), (13, "J", "FAILED", "by hand", None, None, later),
+         (14, "J", "FAILED", "unknown task", None, None, later), (15, "J", "FAILED", "not listed", None, None, later),
+         (3, "K", "FAILED", "has a task's number as run id", None, None, later)],
         "run_id long, job_name string, status string, message string, error string, "
         "meta_data map<string,string>, finished_at timestamp_ntz")
-    got = {r.task_id: r for r in rollup.report_to_tasks(tasks, results).collect()}
+    runs = spark.createDataFrame([(10, "J", 1), (11, "J", 1), (12, "J", 2), (13, None, None), (14, "J", 99), (3, "K", None), (77, "K", 3)],
+                                 "run_id long, job_key string, task_id long")
+    got = {r.task_id: r for r in rollup.report_to_tasks(tasks, results, runs).collect()}
     assert (got[1].status, got[1].message, got[1].meta_data, got[1].last_updated_at) == \
         ("SUCCESS", "done", {"A": "1", "B": "3"}, later)
     assert (got[2].status, got[2].message, got[2]._changed) == ("PROCESSING", None, True)
-    # Run 3 belongs to job J, task 3 to job K: nothing is reported.
-    assert (got[3].status, got[3]._changed) == ("PENDING", False)
+    assert (got[3].status, got[3]._changed) == ("PENDING", False) and len(got) == 3
 
 
 def test_split_write_keeps_every_row(spark, tmp_path):

@@ -57,11 +57,19 @@ def test_housekeeping_purges_whole_jurors(spark, medium, scratch_dir):
     assert left.join(expired, "juror_no", "left_semi").count() == 0
 
 
-def test_transfer_moves_every_row_of_due_pools(spark, medium, scratch_dir):
-    pools = job.ownership_transfer(spark, medium, out=scratch_dir)
-    moved = spark.read.parquet(f"{scratch_dir}/juror_history")
-    assert moved.count() == spark.read.parquet(f"{medium}/juror_history.parquet").count()
-    assert moved.join(pools.select("pool_no"), "pool_no", "left_semi").count() == 0
+def test_transfer_hands_due_pools_and_their_members_over(spark, tmp_path):
+    day = dt.date(2024, 3, 26)
+    rows = [("1", "400", "415", day), ("2", "400", "416", day + dt.timedelta(days=1)), ("3", "417", "417", day), ("4", None, "418", day),
+            ("5", "400", "419", None)]
+    spark.createDataFrame(rows, "pool_no string, owner string, loc_code string, transfer_on date").write.parquet(str(tmp_path / "pools.parquet"))
+    spark.createDataFrame([(1, "1", "400"), (2, "1", "999"), (3, "2", "400"), (4, "9", "400")], "member_id long, pool_no string, owner string").write.parquet(
+        str(tmp_path / "pool_members.parquet"))
+    found = job.ownership_transfer(spark, str(tmp_path), day, out=str(tmp_path / "out")).collect()
+    assert {tuple(r) for r in found} == {("1", "400", "415", day, 2), ("4", None, "418", day, 0)}
+    owners = {r.pool_no: r.owner for r in spark.read.parquet(str(tmp_path / "out" / "pools")).collect()}
+    assert owners == {"1": "415", "2": "400", "3": "417", "4": "418", "5": "400"}
+    assert {(r.member_id, r.owner) for r in spark.read.parquet(str(tmp_path / "out" / "pool_members")).collect()} == {
+        (1, "415"), (2, "415"), (3, "400"), (4, "400")}
 
 
 def test_performance_refresh_runs_all(spark, medium, scratch_dir):
@@ -135,24 +143,37 @@ def at(month, day):
     return dt.datetime(2024, month, day, 12)
 
 
+def summons_folder(spark, path, summonses, replies):
+    """A table folder with (juror, pool, time) summonses and (juror, pool, time, channel, language) replies."""
+    spark.createDataFrame(summonses, "juror_no string, pool_no string, summoned_at timestamp_ntz").write.parquet(str(path / "pool_members.parquet"))
+    spark.createDataFrame(replies, "juror_no string, pool_no string, received_at timestamp_ntz, channel string, language string").write.parquet(
+        str(path / "summons_replies.parquet"))
+    return str(path)
+
+
 def test_response_times_by_hand(spark, tmp_path):
-    folder = history_folder(spark, tmp_path, [
-        ("1", "415a", "RSUM", "x", at(1, 10)), ("1", "415a", "RRES", "x", at(1, 5)),   # a reply before the summons
-        ("1", "415a", "RRES", "x", at(1, 12)), ("1", "415a", "RRES", "x", at(2, 10)),  # the first after it counts
-        ("1", "416b", "RSUM", "x", at(1, 20)),                                         # another pool, no reply
-        ("2", "415a", "RSUM", "x", at(1, 1)), ("2", "415a", "RSUM", "x", at(1, 9)), ("2", "415a", "RRES", "x", at(1, 7)),
-        ("3", "415a", "RSUM", "x", at(2, 1)), ("3", "415a", "RRES", "x", at(1, 1)),
-        (None, None, "RSUM", "x", at(2, 2)), (None, None, "RRES", "x", at(2, 2))])
+    summonses = [("1", "415a", at(1, 10)), ("1", "416b", at(1, 20)), ("2", "415a", at(1, 1)), ("2", "415a", at(1, 9)), ("3", "415a", at(2, 1))]
+    replies = [("1", "415a", at(1, 5)),   # before the summons
+               ("1", "415a", at(1, 12)), ("1", "415a", at(2, 10)),  # the first after it counts
+               ("2", "415a", at(1, 7)), ("3", "415a", at(1, 1)), ("4", "415a", at(2, 2))]
+    folder = summons_folder(spark, tmp_path, summonses, [(*r, "PAPER", "EN") for r in replies])
     got = {r.month.month: tuple(r)[1:] for r in job.response_times_stats(spark, folder).collect()}
-    assert got == {1: (3, 2, 1, 4.0, 6.0), 2: (2, 1, 1, 0.0, 0.0)}
+    assert got == {1: (3, 2, 1, 4.0, 6.0), 2: (1, 0, 1, None, None)}
+
+
+def test_welsh_online_replies_by_hand(spark, medium, tmp_path):
+    replies = [("1", "a", at(3, 1), "ONLINE", "CY"), ("1", "a", at(3, 2), "online", "cy"), ("1", "b", at(3, 3), "ONLINE", "CY"), ("1", "x", at(2, 3), "ONLINE", "CY"),
+               ("1", "a", at(3, 1), "PAPER", "CY"), ("1", "a", at(3, 1), "ONLINE", "EN"), ("1", "a", at(3, 1), None, "CY"), ("1", "a", at(3, 1), "ONLINE", None)]
+    folder = summons_folder(spark, tmp_path, [], replies)
+    spark.createDataFrame([("a", "415"), ("b", "415")], "pool_no string, owner string").write.parquet(str(tmp_path / "pools.parquet"))
+    assert {tuple(r) for r in job.welsh_online_stats(spark, folder).collect()} == {(dt.date(2024, 3, 1), "415", 3), (dt.date(2024, 2, 1), None, 1)}
+    assert job.welsh_online_stats(spark, medium).count() > 0
 
 
 def test_counting_refreshes_by_hand(spark, tmp_path):
     folder = history_folder(spark, tmp_path, [
         ("1", "415a", "RRES", "SYSTEM", at(3, 25)), ("2", "415a", "RRES", "clerk", at(3, 25)), ("3", "416b", "RRES", "SYSTEM", at(3, 24)),
         ("1", "415a", "ADEF", "x", at(2, 1)), ("2", "415b", "ADEF", "x", at(2, 9)), ("3", "416b", "AEDF", "x", at(1, 1))])
-    spark.createDataFrame([("1", "5221C"), ("2", "5221C"), ("3", "5221")], "juror_no string, form_type string").write.parquet(
-        str(tmp_path / "bulk_print_data.parquet"))
 
     def counts(refresh):
         return sorted(tuple(str(x) for x in r) for r in refresh(spark, folder).collect())
@@ -160,13 +181,14 @@ def test_counting_refreshes_by_hand(spark, tmp_path):
     assert counts(job.deferral_stats) == [("2024-02-01", "415", "2")]
     assert counts(job.excusal_stats) == [("2024-01-01", "416", "1")]
     assert counts(job.thirdparty_online_stats) == [("2024-03-01", "415", "1")]
-    assert counts(job.welsh_online_stats) == [("2024-03-01", "415", "1")]
     assert counts(job.auto_processed_stats) == [("2024-03-26", "415", "1")]
     assert counts(job.unprocessed_responses_stats) == [("2024-03-26", "415", "1"), ("2024-03-26", "416", "1")]
     assert sum(int(r[-1]) for r in counts(job.service_stats)) == 6
 
 
-def test_transfer_refuses_a_number_in_use(spark, tmp_path):
-    folder = history_folder(spark, tmp_path, [("1", "415001", "RSUM", "x", at(1, 1)), ("2", "416001", "RSUM", "x", at(1, 1))])
-    with pytest.raises(ValueError, match="416001"):
-        job.ownership_transfer(spark, folder)
+def test_shared_counts_give_the_same_statistics(spark, medium, scratch_dir):
+    job.performance_stats_refresh(spark, medium, out=scratch_dir)
+    for name, refresh in [("thirdparty_online", job.thirdparty_online_stats), ("deferrals", job.deferral_stats),
+                          ("excusals", job.excusal_stats), ("service", job.service_stats)]:
+        stored = spark.read.parquet(f"{scratch_dir}/{name}/{name}")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, refresh(spark, medium).collect())), name
