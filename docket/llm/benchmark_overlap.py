@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.bpe import ragged
+from docket.llm.storage import Workspace
 from docket.llm.words import shingle_hashes, text_slices, word_hashes
 
 PIECE_WORDS = 64
@@ -171,16 +172,17 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return shingle_hashes(words, np.array([0, len(words)]), size)[0] if len(words) >= size else np.empty(0, np.uint64)
 
 
-def _indexes(benchmark: DataFrame, min_overlap: float) -> list[Broadcast]:
-    """Indexes of all items, each over a share of them that is small enough to send to every executor."""
+def _indexes(benchmark: DataFrame, min_overlap: float) -> Iterator[tuple[Broadcast, bool]]:
+    """Indexes of all items, each over a share of them that is small enough to send to every executor.
+
+    They are built one at a time; the second value says whether another one follows.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset=["text"]).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
-    shared = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_overlap)
-        shared.append(benchmark.sparkSession.sparkContext.broadcast(index))
-    return shared
+        yield benchmark.sparkSession.sparkContext.broadcast(index), block + 1 < blocks
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
@@ -195,12 +197,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float
     item_id. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = [texts.mapInArrow(_matcher(shared), MATCH) for shared in _indexes(benchmark, min_overlap)]
+    parts, work = [], Workspace(docs.sparkSession, "benchmark")
+    for shared, more in _indexes(benchmark, min_overlap):
+        parts.append(texts.mapInArrow(_matcher(shared), MATCH))
+        if more:
+            parts[-1] = work.save(parts[-1], f"matches-{len(parts)}")
+            shared.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns; see ``benchmark_matches``."""
-    for shared in _indexes(benchmark, min_overlap):
+    work = Workspace(docs.sparkSession, "benchmark")
+    for number, (shared, more) in enumerate(_indexes(benchmark, min_overlap)):
         docs = docs.mapInArrow(_remover(shared), docs.schema)
+        if more:
+            docs = work.save(docs, f"clean-{number}")
+            shared.unpersist()
     return docs

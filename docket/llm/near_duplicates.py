@@ -251,12 +251,16 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT, shingle
 def keep_one_of_each(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT) -> DataFrame:
     """The documents without near-duplicates of one with a smaller doc_id; all columns stay.
 
-    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    Of rows with the same doc_id and text one stays. Different texts that share a
+    doc_id can't be told apart in the groups, so all of them stay, as do rows without a doc_id.
     """
-    groups = near_duplicates(docs, threshold_pct)
-    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    place = F.row_number().over(Window.partitionBy("kept_id").orderBy("text"))
+    groups = near_duplicates(docs, threshold_pct).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id"))
     row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
-    named = (docs.select(F.col("doc_id").cast("long").alias("kept_id"), F.col("text").cast("string").alias("text"), row)
-             .join(kept.hint("merge"), "kept_id").withColumn("place", place).where("place = 1").select("row.*"))
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("kept_id"),
+                                                    F.xxhash64(F.col("text").cast("string")).alias("text_key"), row)
+    shared = (named.groupBy("kept_id").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+              .where("low < high").select("kept_id"))
+    kept = groups.unionByName(shared).distinct()
+    place = F.row_number().over(Window.partitionBy("kept_id", "text_key").orderBy("text_key"))
+    return (named.join(kept.hint("merge"), "kept_id").withColumn("place", place).where("place = 1").select("row.*")
+            .unionByName(docs.where("doc_id is null")))

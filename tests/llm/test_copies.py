@@ -118,6 +118,14 @@ def test_near_duplicates_of_odd_rows(corpus, odd_rows):
     assert near_duplicates(corpus([])).count() == 0
 
 
+def test_different_texts_that_share_an_id_all_stay(corpus):
+    rng = random.Random(9)
+    texts = [" ".join(sentence(rng, 60)) for _ in range(3)]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (6, texts[2]), (7, texts[2]), (9, texts[0])]
+    kept = Counter((r.doc_id, r.text) for r in keep_one_of_each(corpus(rows)).collect())
+    assert kept[5, texts[0]] == kept[5, texts[1]] == kept[6, texts[2]] == 1 and (7, texts[2]) not in kept
+
+
 def without_passages(rows, window=35):
     words = [(i, (t or "").encode().split()) for i, t in rows]
     seen = Counter(tuple(w[k:k + window]) for _, w in words for k in range(len(w) - window + 1))
@@ -171,6 +179,16 @@ def test_benchmark_overlap(spark, corpus, odd_rows):
     assert benchmark_matches(docs, table.limit(0)).count() == 0 == benchmark_matches(docs.limit(0), table).count()
 
 
+def test_a_benchmark_in_several_indexes_gives_the_same_matches(spark, corpus, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, " ".join(sentence(rng, 30))) for i in range(12)]
+    docs = corpus([(i, " ".join(sentence(rng, 40)) + " " + items[i % 12][1] if i % 2 else " ".join(sentence(rng, 70))) for i in range(40)])
+    table = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr("docket.llm.benchmark_overlap.INDEX_BYTES", 500)
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, table).collect()} == {(i, i % 12) for i in range(1, 40, 2)}
+    assert sorted(r.doc_id for r in drop_contaminated(docs, table).collect()) == list(range(0, 40, 2))
+
+
 def test_benchmark_items_without_an_id_are_found(spark, corpus):
     rng = random.Random(8)
     item = " ".join(sentence(rng, 40))
