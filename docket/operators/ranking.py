@@ -46,6 +46,23 @@ def ordered_rank(df: DataFrame, order_cols: list[str], bucket: Column, group_col
             .drop("_bucket", "_offset", "_local"))
 
 
+def range_rank(df: DataFrame, order_cols: list[str], group_cols: list[str], rank_col: str = "rank") -> DataFrame:
+    """Add a 0-based rank by ``order_cols`` within ``group_cols``, whatever the order key looks like.
+
+    Rows are dealt out by ranges of group and order, so a large group is sorted by several tasks. They
+    are saved in that order, as row numbers must not change when a task runs again.
+    """
+    keys = [*group_cols, *order_cols]
+    rows = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+            .withColumn("_part", F.shiftright("_row", 33)))  # the upper bits number the partition
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*group_cols, "_part").agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start")).alias("_shift"))
+    return (rows.join(starts, [*group_cols, "_part"]).withColumn(rank_col, F.col("_row") + F.col("_shift"))
+            .drop("_row", "_part", "_shift"))
+
+
 def count_before(df: DataFrame, condition: Column, order_cols: list[str], bucket: Column, group_cols: list[str],
                  count_col: str = "before") -> DataFrame:
     """Add how many rows of the same group that meet ``condition`` come earlier in the order.

@@ -2,13 +2,11 @@
 
 Replies stream in. Each micro-batch is parsed and matched to the static task
 table; invalid and unmatched replies go to the quarantine, matched ones are
-appended to a reply log below the output folder. The tasks the batch touched
-are then re-folded from all their logged replies with the same closed-form
-aggregates as the batch job, so a late reply is slotted into its arrival
-place and the result equals the batch result over the same rows, however the
-replies were split or delayed. No task's replies are gathered into one state
-or one task: a task holding most replies is folded by grouped aggregates
-like any other.
+appended to a reply log below the output folder. What the batch does to each
+task is saved as one summary row. A task's summaries merge in any order, so
+its state follows from one row per micro-batch that touched it, late replies
+included, and equals the batch result over the same rows. The log is read
+again only for the few tasks where a reply may have been rejected.
 
 Every write of a micro-batch goes to a folder named by its batch id and
 overwrites it. After a stop, the checkpoint replays an unfinished batch with
@@ -24,7 +22,6 @@ from docket.operators import replies as ops
 from docket.sources.tables import path_exists
 
 REPLY_SCHEMA = "reply_id long, job_key string, task_id long, received_at timestamp_ntz, payload string"
-LOG_COLUMNS = (*ops.TASK_KEY, *ops.ORDER, "status", "message", "meta_data")
 
 
 def _batch_writer(tasks: DataFrame, out: str):
@@ -36,12 +33,16 @@ def _batch_writer(tasks: DataFrame, out: str):
                       .unionByName(matches.where(~F.col("matched"))
                                    .select("reply_id", F.col("error").alias("reason"))))
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        logged = f"{out}/log/batch={batch_id}"
-        matches.where("matched").select(*LOG_COLUMNS).write.mode("overwrite").parquet(logged)
-        touched = spark.read.parquet(logged).select(*ops.TASK_KEY).distinct()
-        history = (spark.read.parquet(f"{out}/log").where(F.col("batch") <= batch_id)
-                   .join(touched, ops.TASK_KEY, "left_semi"))
-        updated = ops.completion_of_matched(history, tasks.join(touched, ops.TASK_KEY, "left_semi"))
+        logged, summaries = f"{out}/log/batch={batch_id}", f"{out}/summaries/batch={batch_id}"
+        ops.with_values(matches.where("matched")).write.mode("overwrite").parquet(logged)
+        ops.summarised(spark.read.parquet(logged), ops.TASK_KEY).write.mode("overwrite").parquet(summaries)
+        touched = spark.read.parquet(summaries).select(*ops.TASK_KEY)
+
+        def so_far(table: str, keys: DataFrame) -> DataFrame:
+            return (spark.read.parquet(f"{out}/{table}").where(F.col("batch") <= batch_id).drop("batch")
+                    .join(keys, ops.TASK_KEY, "left_semi"))
+
+        updated = ops.completion_of_summaries(ops.merged(so_far("summaries", touched)), tasks, lambda keys: so_far("log", keys))
         (updated.select(*ops.TASK_KEY, "status", "message", F.to_json("meta_data").alias("meta_json"))
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}"))
