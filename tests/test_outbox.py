@@ -192,3 +192,58 @@ def test_payment_documents_are_numbered_consecutively_by_location_and_chunk(spar
     numbers = {(d.loc_code, d.chunk_no): int(d.document_id.split("_")[0]) for d in docs}
     in_order = sorted(numbers, key=lambda k: ("" if k[0] is None else "\x01" + k[0], k[1]))
     assert [numbers[k] for k in in_order] == list(range(1, len(docs) + 1))
+
+
+PAYMENTS = ("payment_id long, loc_code string, juror_no string, creation_date timestamp_ntz, expense_total decimal(18,2), "
+            "expense_file_name string, extracted boolean")
+
+
+def payment_tables(spark, folder):
+    """Two unpacked payments, and an outbox with one document per state."""
+    from decimal import Decimal
+    rows = [(1, "1_0000000000001.dat", "PAYMENT", "a", T0, None, None), (2, "2_0000000000001.dat", "PAYMENT", "b", T0, None, True),
+            (3, "3_0000000000001.dat", "PAYMENT", "c", T0, None, True), (4, "4_0000000000001.dat", "PAYMENT", "d", T0, T0, False),
+            (5, "JURY5.1", "PRINT", "e", T0, None, True)]
+    content(spark, rows).write.parquet(str(folder / "content_store.parquet"))
+    payments = [(1, "415", "100000001", T0, Decimal("10.00"), None, False), (2, "416", "100000002", T0, Decimal("2.50"), None, False),
+                (3, "415", "100000003", T0, Decimal("1.00"), "4_0000000000001.dat", True)]
+    spark.createDataFrame(payments, PAYMENTS).write.parquet(str(folder / "payment_data.parquet"))
+    return str(folder)
+
+
+def test_payment_export_packs_sends_and_marks(spark, tmp_path):
+    folder, out = payment_tables(spark, tmp_path / "tables"), str(tmp_path / "run")
+    got = job.payment_file_export(spark, folder, transport=FailIds({3}), retry_limit=0, retry_delay_ms=0, out=out).collect()
+    assert {r.request_id: (r.date_sent, r.failed_file_transfer) for r in got} == {
+        1: (RUN, False), 2: (RUN, False), 3: (None, True), 4: (T0, False)}
+    # The two courts' payments were packed into a document each and sent in the same run.
+    stored = spark.read.parquet(f"{out}/content_store")
+    new = {r.document_id: r.date_sent for r in stored.where("request_id > 5").collect()}
+    assert len(new) == 2 and set(new.values()) == {RUN}
+    names = {r.payment_id: r.expense_file_name for r in spark.read.parquet(f"{out}/payment_data").collect()}
+    assert {names[1], names[2]} == set(new) and names[3] == "4_0000000000001.dat"
+    result = spark.read.parquet(f"{out}/run_result").first()
+    assert (result.status, result.message) == ("PARTIAL_SUCCESS", "1 files failed to upload out of 5")
+    assert result.meta_data["FAILED_TO_UPLOAD_FILE_1"] == "3_0000000000001.dat"
+
+
+def test_payment_replay_sends_only_failed_documents(spark, tmp_path):
+    folder, out = payment_tables(spark, tmp_path / "tables"), str(tmp_path / "run")
+    got = job.payment_file_replay(spark, folder, transport=FailIds(), retry_delay_ms=0, out=out).collect()
+    assert {r.request_id: (r.date_sent, r.failed_file_transfer) for r in got} == {
+        1: (None, None), 2: (RUN, False), 3: (RUN, False), 4: (T0, False)}
+    assert spark.read.parquet(f"{out}/content_store").count() == 5
+
+
+def test_run_result_joins_writing_and_delivery(spark, tmp_path):
+    folder = payment_tables(spark, tmp_path / "tables")
+    sent = job.outbox_run_result(spark, folder, "PAYMENT", transport=FailIds(), retry_delay_ms=0, out=str(tmp_path / "a")).first()
+    assert (sent.file_type, sent.status, sent.message) == ("PAYMENT", "SUCCESS", "Successfully uploaded 3 files")
+    assert (sent.meta_data["TOTAL_FILES_TO_GENERATED"], sent.meta_data["TOTAL_FILES_TO_UPLOAD"]) == ("3", "3")
+    damaged = tmp_path / "damaged"
+    content(spark, [(1, "JURY1.1", "PRINT", "a", T0, None, None), (2, "JURY2.1", "PRINT", None, T0, None, None)]).write.parquet(
+        str(damaged / "content_store.parquet"))
+    # After a failed write nothing is delivered, so there are no delivery counts.
+    stopped = job.outbox_run_result(spark, str(damaged), transport=FailIds(), out=str(tmp_path / "b")).first()
+    assert (stopped.status, stopped.message) == ("PARTIAL_SUCCESS", "1 files failed to generate out of 2.")
+    assert "TOTAL_FILES_TO_UPLOAD" not in stopped.meta_data
