@@ -22,7 +22,7 @@ WRITE_RECEIPT = "request_id long, document_id string, ok boolean, error string,
 DELIVERY_RECEIPT = "request_id long, document_id string, file_type string, delivered boolean, attempts int"
 DISPATCH_RECEIPT = "call_no long, kind string, key string, sent boolean, error string"
 #: Outside calls made in order by one task.
-CALLS_PER_STEP = 5000
+CALLS_PER_STEP = 100_000
 
 _WRITE_ARROW = pa.schema([("request_id", pa.int64()), ("document_id", pa.string()), ("ok", pa.bool_()),
                           ("error", pa.string()), ("n_bytes", pa.int64())])
@@ -191,31 +191,34 @@ def _dispatcher(sender):
 def dispatch(calls: DataFrame, sender, path: str, calls_per_step: int = CALLS_PER_STEP) -> DataFrame:
     """Make one outside call per row, one after another, and end with the first that fails.
 
-    ``calls`` has ``call_no`` (1, 2, 3 and so on), ``kind``, ``key`` and
-    ``payload``. The calls are stored in order and made in steps: one task makes a bounded
+    ``calls`` has ``call_no`` (consecutive numbers), ``kind``, ``key`` and
+    ``payload``. The calls are stored by step and made in steps: one task makes a bounded
     run of calls, its receipts are stored and read, and only then does the next
     step start. So no call is made before the one ahead of it has succeeded, however the table is
     partitioned. If an executor is lost, the calls of its step are made again; ``kind`` and
-    ``key`` tell a service which ones it has had.
+    ``key`` tell a service which ones it has had. A step reads its own calls alone and is held by
+    one task, so calls with large payloads need smaller steps.
 
     Returns the receipts, one per call made. Calls and receipts are stored below ``path``.
     """
     spark = calls.sparkSession
-    (calls.select(F.col("call_no").cast("long"), *[F.col(c).cast("string") for c in ("kind", "key", "payload")])
-     .repartitionByRange("call_no").sortWithinPartitions("call_no").write.parquet(f"{path}/calls"))
-    stored = spark.read.parquet(f"{path}/calls")
-    spark.createDataFrame([], DISPATCH_RECEIPT).write.parquet(f"{path}/receipts/0")
-    for first in range(1, (stored.agg(F.max("call_no")).first()[0] or 0) + 1, calls_per_step):
-        step = f"{path}/receipts/{first}"
-        (stored.where(F.col("call_no").between(first, first + calls_per_step - 1)).coalesce(1).sortWithinPartitions("call_no")
-         .mapInArrow(_dispatcher(sender), DISPATCH_RECEIPT).write.parquet(step))
-        if not spark.read.schema(DISPATCH_RECEIPT).parquet(step).where("not sent").isEmpty():
+    numbered = calls.select(F.col("call_no").cast("long"), *[F.col(c).cast("string") for c in ("kind", "key", "payload")]).withColumn(
+        "step", F.expr(f"(call_no - 1) div {int(calls_per_step)}"))
+    numbered.repartition("step").sortWithinPartitions("step", "call_no").write.partitionBy("step").parquet(f"{path}/calls")
+    # The schema is given, so a run without calls reads back as empty.
+    stored = spark.read.schema(numbered.schema).parquet(f"{path}/calls")
+    spark.createDataFrame([], DISPATCH_RECEIPT).write.parquet(f"{path}/receipts/none")
+    for (step,) in stored.select("step").distinct().orderBy("step").collect():
+        receipts = f"{path}/receipts/{step}"
+        (stored.where(F.col("step") == step).drop("step").coalesce(1).sortWithinPartitions("call_no")
+         .mapInArrow(_dispatcher(sender), DISPATCH_RECEIPT).write.parquet(receipts))
+        if not spark.read.schema(DISPATCH_RECEIPT).parquet(receipts).where("not sent").isEmpty():
             break
     return read_receipts(spark, path)
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """The receipts of the calls that ``dispatch`` has made so far below ``path``."""
+    """The receipts of the calls that ``dispatch`` has made so far below ``path``, which may be a pattern."""
     return spark.read.schema(DISPATCH_RECEIPT).option("recursiveFileLookup", True).parquet(f"{path}/receipts")
 
 

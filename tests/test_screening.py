@@ -120,6 +120,23 @@ def test_calls_are_made_in_order_up_to_the_first_failure(spark, tmp_path, partit
     assert [tuple(r) for r in receipts] == [(i, "test", f"k{i}", i < 11, None if i < 11 else "rejected") for i in range(1, 12)]
 
 
+class Accepting:
+    """Made-up service for the test that accepts every call but the one it is told to refuse."""
+
+    def __init__(self, refused=None):
+        self.refused = refused
+
+    def send(self, kind, key, payload):
+        return key != self.refused
+
+
+def test_a_step_reads_only_its_own_calls(spark, tmp_path):
+    calls = spark.range(1, 26).selectExpr("id as call_no", "'test' as kind", "concat('k', id) as key", "'' as payload").repartition(8)
+    assert sinks.dispatch(calls, Accepting(), str(tmp_path), 10).count() == 25
+    stored = [{r.call_no for r in spark.read.parquet(f"{tmp_path}/calls/step={i}").collect()} for i in range(3)]
+    assert stored == [set(range(1, 11)), set(range(11, 21)), set(range(21, 26))]
+
+
 def test_no_calls(spark, tmp_path):
     calls = spark.createDataFrame([], "call_no long, kind string, key string, payload string")
     assert sinks.dispatch(calls, None, str(tmp_path / "run")).count() == 0
