@@ -174,17 +174,22 @@ def deliver_files(files: DataFrame, folder: str, transport, retry_limit: int, re
 def _dispatcher(sender):
     def dispatch(batches):
         for batch in batches:
-            for call in batch.to_pylist():
+            sent, errors = [], []
+            for kind, key, payload in zip(*(batch.column(c).to_pylist() for c in ("kind", "key", "payload"))):
                 try:
-                    sent, error = bool(sender.send(call["kind"], call["key"], call.pop("payload"))), None
+                    done, error = bool(sender.send(kind, key, payload)), None
                 except Exception as exc:
-                    sent, error = False, f"error: {exc}"
-                yield pa.RecordBatch.from_pylist([call | {"sent": sent, "error": error or (None if sent else "rejected")}],
-                                                 schema=_DISPATCH_ARROW)
-                if not sent:
-                    for _ in batches:
-                        pass  # the task's input has to be read to its end
-                    return
+                    done, error = False, f"error: {exc}"
+                sent.append(done)
+                errors.append(error or (None if done else "rejected"))
+                if not done:
+                    break
+            made = [batch.column(c).slice(0, len(sent)) for c in ("call_no", "kind", "key")]
+            yield pa.RecordBatch.from_arrays([*made, pa.array(sent, pa.bool_()), pa.array(errors, pa.string())], schema=_DISPATCH_ARROW)
+            if not all(sent):
+                for _ in batches:
+                    pass  # the task's input has to be read to its end
+                return
     return dispatch
 
 

@@ -137,6 +137,15 @@ def test_a_step_reads_only_its_own_calls(spark, tmp_path):
     assert stored == [set(range(1, 11)), set(range(11, 21)), set(range(21, 26))]
 
 
+def test_receipts_come_in_one_batch_for_each_batch_of_calls():
+    import pyarrow as pa
+    batches = [pa.RecordBatch.from_pylist([{"call_no": i, "kind": "test", "key": f"k{i}", "payload": ""} for i in range(a, a + 10)])
+               for a in (0, 10, 20)]
+    found = list(sinks._dispatcher(Accepting("k14"))(iter(batches)))
+    assert [b.num_rows for b in found] == [10, 5]
+    assert [r["sent"] for r in found[1].to_pylist()] == [True] * 4 + [False]
+
+
 def test_no_calls(spark, tmp_path):
     calls = spark.createDataFrame([], "call_no long, kind string, key string, payload string")
     assert sinks.dispatch(calls, None, str(tmp_path / "run")).count() == 0
