@@ -14,6 +14,8 @@ JOB_KEY = "PNC_BATCH"
 TASK_ID = 1
 STATUS_UPDATE = "status_update"
 CHECK_BATCH = "check_batch"
+#: Envelopes sent in order by one task; each holds a whole batch of requests.
+ENVELOPES_PER_STEP = 1000
 #: The result of a run that an error has ended.
 CRASHED = "FAILED_UNEXPECTED_EXCEPTION"
 
@@ -37,7 +39,7 @@ def status_transitions(spark: SparkSession, folder: str, sender=None, out: str |
     out = out or run_folder(spark, "status_transitions")
     screening.status_transitions(_candidates(spark, folder)).write.mode("overwrite").parquet(f"{out}/status_changes")
     changes = spark.read.parquet(f"{out}/status_changes")
-    sinks.dispatch(_status_updates(changes), sender or SpoolSender(f"{out}/spool"), f"{out}/dispatch")
+    sinks.dispatch(_status_updates(changes), sender or SpoolSender(f"{out}/spool"), f"{out}/dispatch/{STATUS_UPDATE}")
     return changes
 
 
@@ -115,7 +117,10 @@ def _dispatch_run(candidates: DataFrame, job_key: str, task_id: int, size: int,
     batches = spark.read.parquet(f"{out}/envelopes").select(
         (F.col("batch_no") + 1 + changes.count()).alias("call_no"), F.lit(CHECK_BATCH).alias("kind"),
         F.col("batch_no").cast("string").alias("key"), F.col("payload_json").alias("payload"))
-    return sinks.dispatch(_status_updates(changes).unionByName(batches), sender or SpoolSender(f"{out}/spool"), f"{out}/dispatch")
+    sender = sender or SpoolSender(f"{out}/spool")
+    if sinks.dispatch(_status_updates(changes), sender, f"{out}/dispatch/{STATUS_UPDATE}").where("not sent").isEmpty():
+        sinks.dispatch(batches, sender, f"{out}/dispatch/{CHECK_BATCH}", ENVELOPES_PER_STEP)
+    return calls_made(spark, out)
 
 
 def dispatch_sink(spark: SparkSession, folder: str, job_key: str = JOB_KEY, task_id: int = TASK_ID,
@@ -152,4 +157,4 @@ def pnc_batch_dispatch(spark: SparkSession, folder: str, job_key: str = JOB_KEY,
 
 def calls_made(spark: SparkSession, out: str) -> DataFrame:
     """The receipts of a run that wrote to ``out``, also of one that a failed call has ended."""
-    return sinks.read_receipts(spark, f"{out}/dispatch")
+    return sinks.read_receipts(spark, f"{out}/dispatch/*")

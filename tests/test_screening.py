@@ -190,3 +190,14 @@ def test_dispatch_sends_no_batch_after_a_failed_status_change(spark, small, tmp_
     (tmp_path / "calls").mkdir()
     made = job.dispatch_sink(spark, small, sender=RecordingSender(tmp_path / "calls", "status_update"), out=str(tmp_path / "out"))
     assert [(r.call_no, r.kind, r.sent) for r in made.collect()] == [(1, "status_update", False)]
+    assert not (tmp_path / "out" / "dispatch" / "check_batch").exists()
+
+
+def test_envelopes_are_sent_in_smaller_steps(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "ENVELOPES_PER_STEP", 2)
+    made = job.dispatch_sink(spark, small, size=50, sender=Accepting(), out=str(tmp_path)).orderBy("call_no").collect()
+    assert [r.call_no for r in made] == list(range(1, len(made) + 1))
+    envelopes = [int(r.key) for r in made if r.kind == "check_batch"]
+    assert envelopes == list(range(len(envelopes))) and len(envelopes) > 2
+    sizes = spark.read.parquet(f"{tmp_path}/dispatch/check_batch/calls").groupBy("step").count().collect()
+    assert max(r["count"] for r in sizes) == 2
