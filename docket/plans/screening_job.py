@@ -86,10 +86,14 @@ class SpoolSender:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._opened = None
 
     def send(self, kind: str, key: str, payload: str) -> bool:
-        fs, root = sinks._filesystem(self.folder)
-        fs.create_dir(root, recursive=True)
+        if self._opened is None:  # once per task, not per call
+            fs, root = sinks._filesystem(self.folder)
+            fs.create_dir(root, recursive=True)
+            self._opened = fs, root
+        fs, root = self._opened
         name = f"{kind}-{key}.json"
         if sinks.bad_name(name):
             return False

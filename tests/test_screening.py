@@ -146,6 +146,14 @@ def test_receipts_come_in_one_batch_for_each_batch_of_calls():
     assert [r["sent"] for r in found[1].to_pylist()] == [True] * 4 + [False]
 
 
+def test_spool_folder_is_opened_once(monkeypatch, tmp_path):
+    opened, real = [], sinks._filesystem
+    monkeypatch.setattr(sinks, "_filesystem", lambda uri: opened.append(uri) or real(uri))
+    sender = job.SpoolSender(str(tmp_path / "spool"))
+    assert all(sender.send("test", key, "{}") for key in "abc") and len(opened) == 1
+    assert sorted(f.name for f in (tmp_path / "spool").iterdir()) == ["test-a.json", "test-b.json", "test-c.json"]
+
+
 def test_no_calls(spark, tmp_path):
     calls = spark.createDataFrame([], "call_no long, kind string, key string, payload string")
     assert sinks.dispatch(calls, None, str(tmp_path / "run")).count() == 0
