@@ -6,20 +6,22 @@ order of promise. How many it visits is calibrated: some queries are answered
 by comparing them with every vector, and visits widen until the wanted share
 of those answers would have been found.
 
-A leaf's vectors are packed into blocks of bounded size, and so are the
-queries that visit it, so a leaf that holds a third of all vectors is shared
-by many tasks.
+Leaves that lie together in the tree form shards of bounded size, and a leaf that
+holds a third of all vectors is spread over many. A query is first compared with the shard of
+its best leaf. What it finds there is the score to beat in the other shards, where a
+rough product in single precision rules out nearly all vectors; the rest are scored exactly.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from docket.llm.storage import Workspace
 
@@ -29,10 +31,13 @@ LEAF_VECTORS = 1000
 BRANCHES = 16
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.96
-BLOCK_ROWS = 1024
-#: Rows that a task holds before it reports.
-HELD_ROWS = 1 << 19
-_SALTS = 4
+#: Vectors of a shard and queries of a group, at most; a task compares one of each.
+SHARD_VECTORS = 1 << 18
+GROUP_QUERIES = 1 << 18
+#: Groups of queries are made smaller until there is work for this many tasks.
+MIN_TASKS = 64
+BLOCK_QUERIES = 512
+BLOCK_ROWS = 8192
 
 
 class Tree:
@@ -42,6 +47,10 @@ class Tree:
         self.centroids, self.children, self.leaf_of = [np.zeros(sample.shape[1])], [[]], {}
         self._grow(0, sample, leaves, np.random.default_rng(seed))
         self.centroids = np.array(self.centroids)
+        self.levels, level = [], [0]
+        while level := [(child, node) for node in level for child in self.children[node]]:
+            self.levels.append(np.array(level).T)
+            level = [child for child, _ in level]
         self.leaf_of = {node: i for i, node in enumerate(n for n, below in enumerate(self.children) if not below)}
 
     def _grow(self, node: int, rows: np.ndarray, leaves: int, rng: np.random.Generator) -> None:
@@ -76,67 +85,106 @@ class Tree:
             if not moved:
                 return np.array([self.leaf_of[n] for n in at.tolist()], np.int64)
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves for a query, best bin first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
-            _, node = heapq.heappop(queue)
-            if not self.children[node]:
-                found.append(self.leaf_of[node])
-            for child in self.children[node]:
-                heapq.heappush(queue, (-float(self.centroids[child] @ query), child))
-        return found
+    def promise(self, queries: np.ndarray) -> np.ndarray:
+        """How early each query reaches each leaf, best bin first: the leaf of greatest promise comes first.
+
+        A priority queue of nodes gives out a leaf only after all nodes above it, so the least promising
+        node on the way to a leaf decides.
+        """
+        found = queries @ self.centroids.T
+        found[:, 0] = np.inf
+        for nodes, above in self.levels:
+            found[:, nodes] = np.minimum(found[:, nodes], found[:, above])
+        return found[:, list(self.leaf_of)]
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres ** 2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query its ``k`` best rows: query number, id and score; equal scores go to the smaller id."""
-    rough = queries @ rows.T
-    if len(ids) > k:
-        rough_limit = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k]
-        query, row = np.nonzero(rough >= (rough_limit - 1e-9 * (1 + np.abs(rough_limit)))[:, None])
-    else:
-        query, row = (x.ravel() for x in np.indices(rough.shape))
+def _scores(queries: np.ndarray, query: np.ndarray, rows: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of pairs, from arrays with one line per dimension."""
     # Summed one dimension at a time, so equal vectors score exactly alike wherever they stand.
     score = np.zeros(len(query))
-    for d in range(rows.shape[1]):
-        score += queries[query, d] * rows[row, d]
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    return query[rank < k], ids[row][rank < k], score[rank < k]
+    for of_queries, of_rows in zip(queries, rows):
+        score += of_queries[query] * of_rows[row]
+    return score
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    largest = np.abs(rows).max(axis=1)
+    return largest * np.sqrt(((rows / largest[:, None]) ** 2).sum(axis=1))
+
+
+class Shard:
+    """Vectors by leaf, ready to be compared with blocks of queries."""
+
+    def __init__(self, ids: np.ndarray, leaf: np.ndarray, rows: np.ndarray):
+        order = np.argsort(leaf, kind="stable")
+        bounds = np.flatnonzero(np.diff(leaf[order], prepend=-1, append=-1))
+        self.parts = []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            for i in range(start, end, BLOCK_ROWS):
+                at = order[i:min(i + BLOCK_ROWS, end)]
+                longest = _lengths(rows[at]).max()
+                self.parts.append((leaf[at[0]], ids[at], rows[at].T.copy(), (rows[at] / longest).astype(np.float32).T.copy(), longest))
+
+    def best(self, queries: np.ndarray, limits: np.ndarray, visited: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query its ``k`` best vectors in the leaves it visits: query number, id and score.
+
+        Vectors below the query's limit are left out; equal scores go to the smaller id.
+        """
+        size = _lengths(queries)
+        unit, columns = (queries / size[:, None]).astype(np.float32), queries.T.copy()
+        error = (queries.shape[1] + 8) * 2.0 ** -23  # more than single precision can be off for vectors of length 1
+        bound = limits / size
+        held, pending = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+        for leaf, ids, rows, unit_rows, longest in self.parts:
+            asked = np.flatnonzero(visited[:, leaf])
+            if not len(asked):
+                continue
+            rough = unit[asked] @ unit_rows
+            unlimited = np.flatnonzero(np.isneginf(bound[asked]))
+            if len(unlimited) and len(ids) > k:
+                reached = np.partition(rough[unlimited], len(ids) - k, axis=1)[:, len(ids) - k].astype(np.float64)
+                bound[asked[unlimited]] = (reached - error) * longest
+            least = (bound[asked] / longest - error).astype(np.float32)
+            query, row = np.divmod(np.flatnonzero(rough >= least[:, None]), len(ids))
+            query = asked[query]
+            held.append((query, ids[row], _scores(columns, query, rows, row)))
+            pending += len(query)
+            if pending > 2 * k * len(queries):
+                held, pending = [_top(held, k)], 0
+                query, _, score = held[0]
+                last = np.flatnonzero(np.bincount(query, minlength=len(queries)) == k)
+                bound[last] = np.maximum(bound[last], score[np.searchsorted(query, last, side="right") - 1] / size[last])
+        query, found, score = _top(held, k)
+        kept = score >= limits[query]
+        return query[kept], found[kept], score[kept]
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _values(column).astype(np.float64)
 
 
 def _fewest_copies(ids: np.ndarray, rows: np.ndarray, keep: int) -> np.ndarray:
     """Positions without the copies of a vector that ``keep`` copies of smaller id always beat."""
-    _, group = np.unique(rows, axis=0, return_inverse=True)
-    order = np.lexsort((ids, group.ravel()))
-    sorted_group = group.ravel()[order]
+    bits = rows.view(np.uint64 if rows.dtype == np.float64 else np.uint32)
+    group = np.zeros(len(rows), np.uint64)
+    for column in bits.T:
+        group = (group ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        group ^= group >> np.uint64(32)
+    order = np.lexsort((ids, group))
+    sorted_group = group[order]
     return np.sort(order[np.arange(len(order)) - np.searchsorted(sorted_group, sorted_group) < keep])
 
 
-def _packer(key: str):
-    """Pack rows that share ``key`` into blocks of ids and vectors."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, ids = batch.column(key).to_numpy(), batch.column("id").to_numpy()
-            rows = _matrix(batch.column("vector"))
-            order = np.argsort(keys, kind="stable")
-            bounds = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
-            parts = [order[i:min(i + BLOCK_ROWS, b)] for a, b in zip(bounds[:-1], bounds[1:]) for i in range(a, b, BLOCK_ROWS)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([keys[p[0]] for p in parts], pa.int64()), pa.array([ids[p] for p in parts], pa.list_(pa.int64())),
-                pa.array([rows[p].tobytes() for p in parts], pa.binary())], [key, "ids", "vectors"])
-    return pack
-
-
 def _top(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` best (query, vector, score) rows of each query."""
     query, found, score = (np.concatenate(x) for x in zip(*parts))
@@ -146,29 +194,25 @@ def _top(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
     return query[kept], found[kept], score[kept]
 
 
-def _score_blocks(k: int):
-    """Compare blocks of vectors with blocks of queries; a task reports the ``k`` best it has seen for a query."""
-    def batch_of(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["query_id", "vec_id", "score"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, queries = (np.array(batch.column(c)[row].as_py(), np.int64) for c in ("ids", "query_ids"))
-                vectors, asked = (np.frombuffer(batch.column(c)[row].as_py()).reshape(len(n), -1)
-                                  for c, n in (("vectors", ids), ("query_vectors", queries)))
-                # A query's last component is the score that a vector must reach.
-                query, found, score = _best(ids, vectors, asked[:, :-1], k)
-                kept = score >= asked[query, -1]
-                held.append((queries[query[kept]], found[kept], score[kept]))
-                if sum(len(x[0]) for x in held) >= HELD_ROWS:
-                    held = [_top(held, k)]
-                    if len(held[0][0]) >= HELD_ROWS // 2:  # too many queries to hold: report what there is
-                        yield batch_of(held.pop())
-        if held:
-            yield batch_of(_top(held, k))
-    return score
+def _searcher(tree, visits: int, k: int):
+    """Compare a group of queries with a shard of vectors; each query visits its ``visits`` most promising leaves."""
+    def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if vectors.num_rows and queries.num_rows:
+            ids, leaf, rows = vectors.column("id").to_numpy(), vectors.column("leaf").to_numpy(), _values(vectors.column("vector"))
+            kept = _fewest_copies(ids, rows, k)
+            shard = Shard(ids[kept], leaf[kept], rows[kept])
+            names, limits = queries.column("id").to_numpy(), queries.column("limit").to_numpy()
+            for start in range(0, len(names), BLOCK_QUERIES):
+                block = slice(start, start + BLOCK_QUERIES)
+                asked = _matrix(queries.column("vector").slice(start, BLOCK_QUERIES))
+                promise = tree.value.promise(asked)
+                at = max(0, promise.shape[1] - visits)
+                visited = promise >= np.partition(promise, at, axis=1)[:, [at]]
+                query, vector, score = shard.best(asked, limits[block], visited, k)
+                found.append((names[block][query], vector, score))
+        return pa.table([np.concatenate(x) for x in zip(*found)], ["query_id", "vec_id", "score"])
+    return search
 
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -186,8 +230,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
     """
     spark, work = vectors.sparkSession, Workspace(vectors.sparkSession, "neighbours")
 
+    single = all(t.schema["vector"].dataType == ArrayType(FloatType()) for t in (vectors, queries))
+    kind = "array<float>" if single else "array<double>"
+
     def usable(table: DataFrame) -> DataFrame:
-        value = F.col("vector").cast("array<double>")
+        value = F.col("vector").cast(kind)
         fine = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return table.select(F.col("id").cast("long"), value.alias("vector")).where("id is not null").where(
             fine & F.exists(value, lambda x: x != 0))
@@ -211,7 +258,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
                 batch = batch.take(pa.array(kept))
                 yield pa.RecordBatch.from_arrays([pa.array(tree.value.file(rows[kept])), *batch.columns], ["leaf", "id", "vector"])
 
-    filed = work.save(clean.dropDuplicates(["id"]).mapInArrow(file, "leaf long, id long, vector array<double>"), "filed")
+    filed = work.save(clean.dropDuplicates(["id"]).mapInArrow(file, f"leaf long, id long, vector {kind}"), "filed")
 
     # Equal query vectors are searched once, under their smallest id.
     distinct = work.save(asked.groupBy("vector").agg(F.min("id").alias("id")), "queries")
@@ -225,45 +272,52 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
         for batch in batches:
             if batch.num_rows:
                 ids, leaf = batch.column("id").to_numpy(), batch.column("leaf").to_numpy()
-                query, row, score = _best(np.arange(len(ids)), _matrix(batch.column("vector")), known.value, k + 1)
+                whole = Shard(np.arange(len(ids)), np.zeros(len(ids), np.int64), _matrix(batch.column("vector")))
+                everywhere = np.ones((len(known.value), 1), bool)
+                query, row, score = whole.best(known.value, np.full(len(known.value), -np.inf), everywhere, k + 1)
                 yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids[row]), pa.array(score), pa.array(leaf[row])],
                                                  ["query_id", "vec_id", "score", "leaf"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = (filed.mapInArrow(compare, _FOUND + ", leaf long").withColumn("rank", F.row_number().over(best))
              .where(F.col("rank") <= k + 1).select("query_id", "vec_id", "leaf").toArrow().to_pylist())
-    orders = [{leaf: i for i, leaf in enumerate(tree.value.visit(q, len(tree.value.leaf_of)))} for q in known.value]
-    depth = sorted(orders[r["query_id"]][r["leaf"]] + 1 for r in truth if r["vec_id"] != known_ids[r["query_id"]])
+    promise = tree.value.promise(known.value)
+    depth = sorted(int((promise[r["query_id"]] > promise[r["query_id"], r["leaf"]]).sum()) + 1
+                   for r in truth if r["vec_id"] != known_ids[r["query_id"]])
     visits = depth[min(len(depth) - 1, int(target_recall * len(depth)))] if depth else 1
 
-    def route(first: int, last: int):
-        """Copy each query to the leaves it visits, from place ``first`` to before ``last`` of its order."""
-        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = _matrix(batch.column("vector"))[:, :-1] if batch.num_rows else []
-                found = [tree.value.visit(q, last)[first:] for q in rows]
-                copies = batch.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([x for f in found for x in f], pa.int64()), *copies.columns],
-                                                 ["leaf", "id", "vector"])
-        return copy
-
-    block = "leaf long, ids array<long>, vectors binary"
-    salt = F.pmod(F.xxhash64("id"), F.lit(_SALTS))
-    stored = work.save(filed.repartition("leaf", salt).mapInArrow(_packer("leaf"), block), "blocks")
-
-    def search(asking: DataFrame, first: int, last: int, name: str) -> DataFrame:
-        visiting = (asking.mapInArrow(route(first, last), "leaf long, id long, vector array<double>")
-                    .repartition("leaf", salt).mapInArrow(_packer("leaf"), block)
-                    .select("leaf", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
-        scored = stored.join(visiting, "leaf").select("ids", "vectors", "query_ids", "query_vectors").mapInArrow(_score_blocks(k + 1), _FOUND)
-        return work.save(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1), name)
-
-    # The best leaf comes first. What it yields is the score to beat in the others, so these report little.
-    near = search(distinct.select("id", F.concat("vector", F.array(F.lit(float("-inf")))).alias("vector")), 0, 1, "near")
-    limits = near.where(F.col("rank") == k + 1).select(F.col("query_id").alias("id"), F.col("score").alias("limit"))
-    limited = distinct.join(limits, "id", "left").select("id", F.concat("vector", F.array(
-        F.coalesce("limit", F.lit(float("-inf"))))).alias("vector"))
-    found = near.unionByName(search(limited, 1, visits, "far")).drop("rank") if visits > 1 else near.drop("rank")
+    # Leaves are laid end to end and cut into shards of equal size.
+    sizes_of = filed.groupBy("leaf").agg(F.count("*").alias("n"))
+    places = sizes_of.withColumn("start", F.sum("n").over(Window.orderBy("leaf")) - F.col("n"))
+    place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("n"))
+    placed = work.save(filed.join(F.broadcast(places), "leaf").select(
+        (place / SHARD_VECTORS).cast("int").alias("shard"), "leaf", "id", "vector"), "placed")
+    shards = placed.agg(F.max("shard")).first()[0] + 1
+
+    def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                best_leaf = tree.value.promise(_matrix(batch.column("vector"))).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(best_leaf), *batch.columns], ["leaf", *batch.schema.names])
+
+    homes = placed.groupBy("leaf").agg(F.min("shard").alias("home"))
+    asking = work.save(distinct.select("id", "vector").mapInArrow(at_home, f"leaf long, id long, vector {kind}")
+                       .join(F.broadcast(homes), "leaf", "left").select("id", "vector", F.coalesce("home", F.lit(0)).alias("home")), "asking")
+
+    def search(queries: DataFrame, groups: int, name: str) -> DataFrame:
+        """Search for queries with ``shard`` and ``limit``, in so many groups for each shard."""
+        grouped = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")).groupBy("shard", "part")
+        copies = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).groupBy("shard", "part")
+        return work.save(copies.cogroup(grouped).applyInArrow(_searcher(tree, visits, k + 1), _FOUND), name)
+
+    few_groups = math.ceil(MIN_TASKS / shards)
+    found = search(asking.withColumn("shard", F.col("home")).withColumn("limit", F.lit(float("-inf"))), few_groups, "near")
+    if shards > 1:
+        reached = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k + 1)
+        limited = asking.join(reached.select(F.col("query_id").alias("id"), F.col("score").alias("limit")), "id", "left")
+        others = (limited.withColumn("limit", F.coalesce("limit", F.lit(float("-inf"))))
+                  .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home"))
+        found = found.unionByName(search(others, max(few_groups, math.ceil(asking.count() / GROUP_QUERIES)), "far"))
 
     same = asked.join(distinct.withColumnRenamed("id", "first"), "vector").select("id", "first")
     return (same.join(found.withColumnRenamed("query_id", "first"), "first").where("vec_id != id")

@@ -61,6 +61,37 @@ def test_neighbours_in_every_leaf_of_a_tree_with_more_leaves_than_asked_for(spar
     assert {r.vec_id for r in found} == set(range(1, 3000))
 
 
+def test_nearest_vectors_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 500)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 20)
+    points = np.random.default_rng(5).normal(size=(3000, 8))
+    points[700:1900] = points[0] * [[1 + (i % 3) / 1e9] for i in range(1200)]  # a leaf larger than a shard, nearly tied
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    found = nearest_vectors(table, table.where("id % 50 = 0"), k=10, target_recall=1.0).collect()
+    exact = np.zeros((3000, 3000))
+    for d in range(8):
+        exact += np.outer(points[:, d], points[:, d])
+    np.fill_diagonal(exact, -np.inf)
+    want = {(q, rank, int(v)) for q in range(0, 3000, 50) for rank, v in enumerate(np.lexsort((np.arange(3000), -exact[q]))[:10], 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == want
+
+
+def test_promise_orders_leaves_as_a_priority_queue_does():
+    import heapq
+    rng = np.random.default_rng(7)
+    tree = neighbours.Tree(rng.normal(size=(2000, 6)), 60)
+    query = rng.normal(size=6)
+    queue, order = [(0.0, 0)], []
+    while queue:
+        _, node = heapq.heappop(queue)
+        if not tree.children[node]:
+            order.append(tree.leaf_of[node])
+        for child in tree.children[node]:
+            heapq.heappush(queue, (-float(tree.centroids[child] @ query), child))
+    promise = tree.promise(query[None, :])[0]
+    assert len(order) > neighbours.BRANCHES and (np.diff(promise[order]) <= 1e-12).all()
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
