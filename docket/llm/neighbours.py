@@ -34,8 +34,8 @@ TARGET_RECALL = 0.96
 #: Vectors of a shard and queries of a group, at most; a task compares one of each.
 SHARD_VECTORS = 1 << 18
 GROUP_QUERIES = 1 << 18
-#: Groups of queries are made smaller until there is work for this many tasks.
-MIN_TASKS = 64
+#: Groups of queries are made smaller until there is work for this many tasks, if there are blocks enough.
+MIN_TASKS = 32
 BLOCK_QUERIES = 512
 BLOCK_ROWS = 8192
 
@@ -310,14 +310,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, target_
         copies = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).groupBy("shard", "part")
         return work.save(copies.cogroup(grouped).applyInArrow(_searcher(tree, visits, k + 1), _FOUND), name)
 
-    few_groups = math.ceil(MIN_TASKS / shards)
+    n_asking = asking.count()
+    few_groups = math.ceil(min(MIN_TASKS, math.ceil(n_asking / BLOCK_QUERIES)) / shards)
     found = search(asking.withColumn("shard", F.col("home")).withColumn("limit", F.lit(float("-inf"))), few_groups, "near")
     if shards > 1:
         reached = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k + 1)
         limited = asking.join(reached.select(F.col("query_id").alias("id"), F.col("score").alias("limit")), "id", "left")
         others = (limited.withColumn("limit", F.coalesce("limit", F.lit(float("-inf"))))
                   .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home"))
-        found = found.unionByName(search(others, max(few_groups, math.ceil(asking.count() / GROUP_QUERIES)), "far"))
+        found = found.unionByName(search(others, max(few_groups, math.ceil(n_asking / GROUP_QUERIES)), "far"))
 
     same = asked.join(distinct.withColumnRenamed("id", "first"), "vector").select("id", "first")
     return (same.join(found.withColumnRenamed("query_id", "first"), "first").where("vec_id != id")
