@@ -7,9 +7,13 @@ prefixes extended by each frequent next word, the totals of these as prefixes of
 phrases, and the greatest counts among extensions, which tell whether a phrase is
 only a part of a longer one.
 
-Prefixes grow by one word per round. A phrase is only frequent if the phrases
+Texts are first written as runs of word keys that leave out rare words, and every round reads
+these. Prefixes grow by one word per round. A phrase is only frequent if the phrases
 without its first and without its last word are, so a round skips whatever
-the round before found rare. Known prefixes are kept in a bit filter of fixed size.
+the round before found rare. Most pairs of a frequent prefix and a frequent word are still rare.
+So a round first counts all pairs in hashed places, where a pair shares its place with few others, and
+builds stripes only of pairs whose place is frequent. Such a count is never too small, so no phrase is lost.
+Known prefixes and frequent places are kept in bit filters of fixed size.
 The stripe of a very frequent prefix is cut into parts by next word.
 """
 
@@ -19,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docket.llm.bit_filter import filter_of, in_filter
+from docket.llm.bit_filter import FILTER_BITS, filter_of, in_filter
 from docket.llm.storage import Workspace
-from docket.llm.words import mix, word_hashes
+from docket.llm.words import mix, text_slices, word_hashes
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -36,27 +41,119 @@ UNDETERMINED = "und"
 FREQUENT = 1 << 16
 PARTS = 64
 BLOCK_BYTES = 1 << 22
-#: A task adds up this many pairs of prefix and next word before it sends their stripes.
-HELD_ENTRIES = 1 << 21
+#: A task adds up this many pairs of prefix and next word before it sends their places or stripes.
+HELD_ENTRIES = 1 << 20
+#: A row of word keys ends with the first stretch that reaches this many.
+RUN_WORDS = 256
+#: Hashed places are counted in shards of this many.
+SHARD_PLACES = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _K = np.uint64(0x9E3779B97F4A7C15)
 _STRIPE = "prefix long, part int, next array<long>, n array<long>"
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """The stretches of text between marks and line ends, in lower case, with their language."""
+    """The stretches of text between marks and line ends, with their language."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
-    text = F.translate(F.col("text").cast("string"), _UPPER, _LOWER)
-    return docs.select(lang.alias("lang"), F.explode(F.split(text, r"[.,;:!?\x0A-\x0D]")).alias("text"))
+    return docs.select(lang.alias("lang"), F.explode(F.split(F.col("text").cast("string"), r"[.,;:!?\x0A-\x0D]")).alias("text"))
 
 
 def _keyed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the hash of each word, and its key as a prefix in its language."""
+    """Add the key of each word in its language."""
     for batch in batches:
-        hashed, _ = word_hashes(batch.column("phrase"), fold_case=True)
-        key = mix(hashed ^ batch.column("lang_key").to_numpy().view(np.uint64))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("phrase"), batch.column("n"), pa.array(hashed.view(np.int64)),
-                                          pa.array(key.view(np.int64))], ["lang", "phrase", "n", "word", "key"])
+        key = mix(word_hashes(batch.column("phrase"), fold_case=True)[0] ^ batch.column("lang_key").to_numpy().view(np.uint64))
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("phrase"), batch.column("n"), pa.array(key.view(np.int64))],
+                                         ["lang", "phrase", "n", "key"])
+
+
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of an array."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _share(spark: SparkSession, *filters: np.ndarray) -> Broadcast:
+    """Send filters to the tasks compressed, as most of their bits are zero."""
+    return spark.sparkContext.broadcast([pa.compress(bits.tobytes(), "zstd", asbytes=True) for bits in filters])
+
+
+def _received(shared: Broadcast) -> list[np.ndarray]:
+    """The filters as sent."""
+    return [np.frombuffer(pa.decompress(bits, FILTER_BITS // 8, "zstd"), np.uint64) for bits in shared.value]
+
+
+def _run_writer(shared: Broadcast):
+    """Write stretches of text as word keys, with a zero for rare words and after each stretch."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, = _received(shared)
+        for texts in text_slices(batches, "text"):
+            words, first = word_hashes(texts.column("text"), fold_case=True)
+            keys = mix(words ^ np.repeat(texts.column("lang_key").to_numpy().view(np.uint64), np.diff(first)))
+            keys[~in_filter(frequent, keys)] = 0
+            run = np.insert(keys, first[1:], 0)
+            said = run != 0
+            run = run[said | np.append(False, said[:-1])]
+            if len(run):
+                ends = np.flatnonzero(run == 0) + 1
+                last = np.searchsorted(ends, np.arange(RUN_WORDS, len(run) + RUN_WORDS, RUN_WORDS))
+                bounds = np.append(0, ends[np.unique(np.minimum(last, len(ends) - 1))])
+                yield pa.RecordBatch.from_arrays([_binaries(run, bounds)], ["run"])
+    return write
+
+
+def _extensions(runs: pa.Array, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place where two frequent phrases of ``length`` words overlap in all but one: the first, the next word, and both as one phrase."""
+    words = np.frombuffer(b"".join(runs.to_pylist()), np.uint64)
+    following = np.append(words, np.zeros(length, np.uint64))
+    keys, known = words, words != 0
+    for step in range(1, length):
+        word = following[step:step + len(words)]
+        keys, known = mix(keys * _K + word), known & (word != 0)
+    known &= in_filter(frequent, keys)
+    at = np.flatnonzero(known[:-1] & known[1:])
+    prefix, word = keys[at], following[at + length]
+    return prefix, word, mix(prefix * _K + word)
+
+
+def _place_builder(length: int, min_count: int, shared: Broadcast):
+    """Hash the extensions of frequent prefixes to places, each named as often as it was met, up to ``min_count``."""
+    def placed(held: list[np.ndarray]) -> pa.RecordBatch:
+        places, n = np.unique(np.concatenate(held), return_counts=True)
+        places = np.repeat(places, np.minimum(n, min_count))
+        shards, first = np.unique(places // SHARD_PLACES, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), _binaries((places % SHARD_PLACES).astype(np.uint16), np.append(first, len(places)))],
+                                          ["shard", "places"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, = _received(shared)
+        held: list[np.ndarray] = []
+        for runs in text_slices(batches, "run"):
+            held.append((_extensions(runs.column("run"), length, frequent)[2] % np.uint64(FILTER_BITS)).astype(np.int32))
+            if sum(map(len, held)) >= HELD_ENTRIES:
+                yield placed(held)
+                held = []
+        if held:
+            yield placed(held)
+    return build
+
+
+def _place_counter(min_count: int):
+    """Count the places of each shard, which come sorted, and return the frequent ones."""
+    def frequent(shard: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n >= min_count) + shard * SHARD_PLACES, pa.int64())], ["place"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, n = None, np.zeros(SHARD_PLACES, np.int64)
+        for batch in batches:
+            for shard, places in zip(batch.column("shard").to_pylist(), batch.column("places").to_pylist()):
+                if shard != current:
+                    if current is not None:
+                        yield frequent(current, n)
+                    current, n = shard, np.zeros(SHARD_PLACES, np.int64)
+                np.add.at(n, np.frombuffer(places, np.uint16), 1)
+        if current is not None:
+            yield frequent(current, n)
+    return count
 
 
 def _summed(prefix: np.ndarray, part: np.ndarray, following: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -82,33 +179,25 @@ def _entries(stripes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
             following.flatten().to_numpy().view(np.uint64), n.flatten().to_numpy())
 
 
-def _stripe_builder(length: int, filters):
-    """Count the frequent words that follow each frequent prefix of ``length`` words."""
-    def summed(entries: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        prefix, part, following = map(np.concatenate, zip(*entries))
-        return _summed(prefix, part, following, np.ones(len(prefix), np.int64))
-
+def _stripe_builder(length: int, shared: Broadcast):
+    """Count the words that follow each frequent prefix of ``length`` words, where both may be a frequent phrase."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, very_frequent = filters.value
+        frequent, very_frequent, likely = _received(shared)
         held: list[tuple[np.ndarray, ...]] = []
-        for block in _blocks(batches):
-            words, first = word_hashes(block.column("text").combine_chunks(), fold_case=True)
-            sizes = np.diff(first)
-            left = np.repeat(first[1:], sizes) - np.arange(len(words))
-            keys = mix(words ^ np.repeat(block.column("lang_key").to_numpy().view(np.uint64), sizes))
-            words = np.append(words, np.zeros(length, np.uint64))
-            for step in range(1, length):
-                keys = mix(keys * _K + words[step:step + len(keys)])
-            known = (left >= length) & in_filter(frequent, keys)
-            at = np.flatnonzero((left > length) & known & np.append(known, False)[1:])
-            following = words[at + length]
-            part = np.where(in_filter(very_frequent, keys[at]), following % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
-            held.append((keys[at], part, following))
-            if sum(len(k) for k, _, _ in held) >= HELD_ENTRIES:
-                yield summed(held)
-                held = []
+        for runs in text_slices(batches, "run"):
+            prefix, following, both = _extensions(runs.column("run"), length, frequent)
+            kept = in_filter(likely, both)
+            prefix, following = prefix[kept], following[kept]
+            part = np.where(in_filter(very_frequent, prefix), following % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
+            held.append((prefix, part, following, np.ones(len(prefix), np.int64)))
+            if sum(len(entries[0]) for entries in held) >= HELD_ENTRIES:
+                stripes = _summed(*map(np.concatenate, zip(*held)))
+                held = [_entries(pa.Table.from_batches([stripes]))]
+                if len(held[0][0]) >= HELD_ENTRIES // 2:
+                    yield stripes
+                    held = []
         if held:
-            yield summed(held)
+            yield _summed(*map(np.concatenate, zip(*held)))
     return build
 
 
@@ -151,12 +240,37 @@ def _stripe_merger(min_count: int):
     return merge
 
 
+def _likely(runs: DataFrame, length: int, min_count: int, frequent: np.ndarray) -> np.ndarray:
+    """A filter of the frequent extensions of frequent phrases of ``length`` words, which few others pass."""
+    shared = _share(runs.sparkSession, frequent)
+    places = (runs.mapInArrow(_place_builder(length, min_count, shared), "shard int, places binary")
+              .repartition("shard").sortWithinPartitions("shard").mapInArrow(_place_counter(min_count), "place long"))
+    likely = filter_of(places, "place")
+    shared.destroy()
+    return likely
+
+
+def _stripes(runs: DataFrame, known: DataFrame, length: int, min_count: int) -> tuple[DataFrame, Broadcast]:
+    """The stripes that tasks send for the known phrases of ``length`` words, and the filters that they need until then."""
+    frequent = filter_of(known, "key")
+    shared = _share(runs.sparkSession, frequent, filter_of(known.where(F.col("n") >= FREQUENT), "key"), _likely(runs, length, min_count, frequent))
+    return runs.mapInArrow(_stripe_builder(length, shared), _STRIPE), shared
+
+
+def _runs(pieces: DataFrame, words: DataFrame, work: Workspace) -> DataFrame:
+    """The texts as keys of their frequent words."""
+    shared = _share(work.spark, filter_of(words, "key"))
+    runs = work.save(pieces.select(F.xxhash64("lang").alias("lang_key"), "text").mapInArrow(_run_writer(shared), "run binary"), "runs")
+    shared.destroy()
+    return runs
+
+
 def _extended(stripes: DataFrame, known: DataFrame, words: DataFrame) -> DataFrame:
     """The frequent extensions of known phrases, with the counts of all phrases that they begin and end with."""
     begun = (stripes.select("prefix", F.explode("extensions").alias("next"))
              .join(known.select(F.col("key").alias("prefix"), "lang", F.col("phrase").alias("start"), "firsts"), "prefix")
              .select("lang", "start", "firsts", F.col("next.word").alias("word"), F.col("next.key").alias("key"), F.col("next.n").alias("n")))
-    named = begun.join(words.select("lang", "word", F.col("phrase").alias("last")), ["lang", "word"]).withColumn(
+    named = begun.join(words.select(F.col("key").alias("word"), F.col("phrase").alias("last")), "word").withColumn(
         "phrase", F.concat_ws(" ", "start", "last"))
     rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     ends = known.select("lang", F.col("phrase").alias("rest"), "lasts")
@@ -194,24 +308,24 @@ def mine_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     Returns the first ``per_language`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``,
     ``n`` and ``score``. Repeated rows count as often as they occur.
     """
-    spark, work = docs.sparkSession, Workspace(docs.sparkSession, "phrases")
+    work = Workspace(docs.sparkSession, "phrases")
     pieces = _pieces(docs)
-    counts = work.save(pieces.select("lang", F.explode(F.split("text", r"[ \t]+")).alias("phrase")).where("phrase != ''")
+    lowered = F.translate("text", _UPPER, _LOWER)
+    counts = work.save(pieces.select("lang", F.explode(F.split(lowered, r"[ \t]+")).alias("phrase")).where("phrase != ''")
                        .groupBy("lang", "phrase").agg(F.count("*").alias("n")), "counts")
     totals = work.save(counts.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
     words = work.save(counts.where(F.col("n") >= min_count).withColumn("lang_key", F.xxhash64("lang"))
-                      .mapInArrow(_keyed_words, "lang string, phrase string, n long, word long, key long"), "words")
-    keyed = pieces.select(F.xxhash64("lang").alias("lang_key"), "text")
+                      .mapInArrow(_keyed_words, "lang string, phrase string, n long, key long"), "words")
+    runs = _runs(pieces, words, work)
 
     known = words.select("lang", "phrase", "key", "n", F.array("n").alias("firsts"), F.array("n").alias("lasts"))
     found = None
     for length in range(1, max_words):
-        filters = spark.sparkContext.broadcast((filter_of(known, "key"), filter_of(known.where(F.col("n") >= FREQUENT), "key")))
-        stripes = work.save(keyed.mapInArrow(_stripe_builder(length, filters), _STRIPE)
-                            .repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+        sent, shared = _stripes(runs, known, length, min_count)
+        stripes = work.save(sent.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
                             .mapInArrow(_stripe_merger(min_count), "prefix long, extensions array<struct<word: long, key: long, n: long>>")
                             .where("size(extensions) > 0"), f"stripes-{length}")
-        filters.unpersist()
+        shared.destroy()
         known = work.save(_extended(stripes, known, words), f"phrases-{length + 1}")
         found = known if found is None else found.unionByName(known)
 

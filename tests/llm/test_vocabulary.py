@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from docket.llm import phrases as mining
 from docket.llm.phrases import mine_phrases
 from docket.llm.spellings import group_spellings, words_of
 
@@ -117,5 +118,24 @@ def test_very_frequent_prefixes_are_counted_in_parts(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == phrases(rows, 10, 2000)
 
 
+def test_only_pairs_that_may_be_frequent_are_sent(spark, monkeypatch):
+    rng = random.Random(2)
+    # Made up: every word is frequent, but only one pair is.
+    texts = [" ".join(rng.choice(["new york"] + [f"w{k}" for k in range(200)]) for _ in range(400)) for _ in range(60)]
+    sent = []
+
+    def counted(*args):
+        stripes, shared = built(*args)
+        sent.append(sum(len(r.next) for r in stripes.collect()))
+        return stripes, shared
+
+    built = mining._stripes
+    monkeypatch.setattr(mining, "_stripes", counted)
+    rows = [("en", t) for t in texts]
+    found = mine_phrases(spark.createDataFrame(rows, "lang string, text string").coalesce(1), min_count=50)
+    assert sorted(tuple(r) for r in found.collect()) == phrases(rows, 50, 2000)
+    assert sent == [1, 0, 0, 0]
+
+
 def test_phrases_of_an_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
