@@ -14,6 +14,8 @@ the round before found rare. Most pairs of a frequent prefix and a frequent word
 So a round first counts all pairs in hashed places, where a pair shares its place with few others, and
 builds stripes only of pairs whose place is frequent. Such a count is never too small, so no phrase is lost.
 Known prefixes and frequent places are kept in bit filters of fixed size.
+Nearly every task meets nearly every frequent phrase, so each sends about as many stripes as there are such prefixes.
+Stripes are therefore built by one task per core, however many pieces the texts are stored in.
 The stripe of a very frequent prefix is cut into parts by next word.
 """
 
@@ -254,7 +256,8 @@ def _stripes(runs: DataFrame, known: DataFrame, length: int, min_count: int) ->
     """The stripes that tasks send for the known phrases of ``length`` words, and the filters that they need until then."""
     frequent = filter_of(known, "key")
     shared = _share(runs.sparkSession, frequent, filter_of(known.where(F.col("n") >= FREQUENT), "key"), _likely(runs, length, min_count, frequent))
-    return runs.mapInArrow(_stripe_builder(length, shared), _STRIPE), shared
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    return runs.coalesce(cores).mapInArrow(_stripe_builder(length, shared), _STRIPE), shared
 
 
 def _runs(pieces: DataFrame, words: DataFrame, work: Workspace) -> DataFrame:

@@ -137,5 +137,27 @@ def test_only_pairs_that_may_be_frequent_are_sent(spark, monkeypatch):
     assert sent == [1, 0, 0, 0]
 
 
+def test_stripes_do_not_grow_with_the_number_of_stored_pieces(spark, monkeypatch):
+    cores, sent = spark.sparkContext.defaultParallelism, []
+
+    def counted(*args):
+        stripes, shared = built(*args)
+        sent.append(stripes.count())
+        return stripes, shared
+
+    built = mining._stripes
+    monkeypatch.setattr(mining, "_stripes", counted)
+    rows = [("en", "we saw the old town hall")] * 40 * cores
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Every stored file is read as a piece of its own.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 22))
+    try:
+        found = mine_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(5 * cores))
+        assert sorted(tuple(r) for r in found.collect()) == phrases(rows, 100, 2000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sent == [5 * cores, 4 * cores, 3 * cores, 2 * cores]
+
+
 def test_phrases_of_an_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
