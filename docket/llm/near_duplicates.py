op4_near_duplicates: look up the bins of short texts instead of walking on

Symptom: Grouping near-duplicates took 514 CPU seconds per GB, and 197 of 278 task seconds on 0.51 GB went into hashing texts in Python.
Evidence: A profile shows that filling empty signature bins takes four fifths of the hashing. One text with few shingles keeps its whole slice walking for thousands of random steps.
Fix: All texts walk 16 steps together. Bins that are still empty are then looked up in a table of first visits, which is built once per Python worker and gives the same signatures.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1038 -> 617 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6683 -> 2975 s, shuffle 21.03 -> 21.03 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 23.04 GB, longest task 110 -> 36 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 683 -> 617 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ MISS_RATE = 1e-4
 BAND_BINS = 12
 #: Lower thresholds take narrower bands instead of more than this many.
 MAX_BANDS = 150
+#: Steps that all texts of a slice walk together to fill their empty bins.
+WALK_STEPS = 16
+#: The table of visits takes two bytes for each pair of bins; with more bins than this, texts walk on instead.
+MAX_TABLE_BINS = 2048
+_WALK_SEED = 7
+_NEVER = np.iinfo(np.uint16).max
 
 
 def band_layout(threshold_pct: int, band_bins: int | None = None) -> tuple[int, int]:
@@ -60,24 +67,50 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+@cache
+def _first_visits(bins: int) -> np.ndarray:
+    """The step at which the walk of an empty bin (column) first comes to each other bin (row)."""
+    visits = np.full((bins, bins), _NEVER, np.uint16)
+    walk, start = np.random.default_rng(_WALK_SEED), 0
+    while (visits == _NEVER).any():
+        steps = walk.integers(0, bins, (256, bins))
+        step, column = np.nonzero(visits[steps, np.arange(bins)] == _NEVER)
+        step, column = step[::-1], column[::-1]  # of several visits in these steps, the earliest is written last
+        visits[steps[step, column], column] = start + step
+        start += len(steps)
+    return visits
+
+
 def _signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
-    """One-permutation signatures of non-empty sets, one row each, with every bin filled."""
+    """One-permutation signatures of non-empty sets, one row each, with every bin filled.
+
+    An empty bin takes the value of the first filled bin on its walk. Most walks are short. Those of
+    texts with few shingles are not, so what is empty after some steps is looked up in a table of visits.
+    """
     values = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    column = ((values >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-    place = row * bins + column
+    place = row * bins + ((values >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))  # sets are sorted, so a bin's smallest comes first
-    signature = np.zeros((len(sets), bins), np.uint64)
-    filled = np.zeros((len(sets), bins), bool)
-    signature[row[first], column[first]] = values[first]
-    filled[row[first], column[first]] = True
-    rows, empty = np.nonzero(~filled)
-    walk = np.random.default_rng(7)  # the same steps for every text, else equal sets would differ
-    while len(rows):
-        source = walk.integers(0, bins, bins)[empty]
-        found = filled[rows, source]
-        signature[rows[found], empty[found]] = signature[rows[found], source[found]]
-        rows, empty = rows[~found], empty[~found]
+    signature = np.zeros(len(sets) * bins, np.uint64)
+    filled = np.zeros(len(sets) * bins, bool)
+    signature[place[first]] = values[first]
+    filled[place[first]] = True
+    empty = np.flatnonzero(~filled)
+    column = empty % bins
+    walk = np.random.default_rng(_WALK_SEED)  # the same steps for every text, else equal sets would differ
+    step = 0
+    while len(empty) and (step < WALK_STEPS or bins > MAX_TABLE_BINS):
+        source = empty - column + walk.integers(0, bins, bins)[column]
+        found = filled[source]
+        signature[empty[found]] = signature[source[found]]
+        empty, column = empty[~found], column[~found]
+        step += 1
+    signature, filled = signature.reshape(-1, bins), filled.reshape(-1, bins)
+    rows, starts = np.unique(empty // bins, return_index=True)
+    for row, columns in zip(rows, np.split(column, starts[1:])):
+        sources = np.flatnonzero(filled[row])
+        nearest = _first_visits(bins)[sources[:, None], columns].argmin(axis=0)
+        signature[row, columns] = signature[row, sources[nearest]]
     return signature
 
 

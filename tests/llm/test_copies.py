@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from docket.llm import near_duplicates as copies
 from docket.llm.benchmark_overlap import benchmark_matches, drop_contaminated
 from docket.llm.line_windows import remove_repeated_lines
 from docket.llm.near_duplicates import band_layout, keep_one_of_each, near_duplicates
@@ -106,6 +108,45 @@ def test_pairs_just_above_the_default_threshold_are_found(corpus):
     assert {r.doc_id for r in near_duplicates(corpus(rows)).collect() if r.kept} == set(range(0, 1200, 2))
 
 
+def walked_signature(shingles, bins):
+    """The signature of one set by walking from each empty bin until a filled one comes."""
+    lowest = {}
+    for value in sorted(map(int, shingles)):
+        lowest.setdefault((value >> 32) * bins >> 32, value)
+    walk, found = np.random.default_rng(7), dict(lowest)
+    while len(found) < bins:
+        for column, source in enumerate(walk.integers(0, bins, bins).tolist()):
+            if column not in found and source in lowest:
+                found[column] = lowest[source]
+    return [found[column] for column in range(bins)]
+
+
+@pytest.mark.parametrize("max_table_bins", [copies.MAX_TABLE_BINS, 0])
+def test_empty_bins_take_the_first_filled_bin_of_their_walk(monkeypatch, max_table_bins):
+    monkeypatch.setattr(copies, "MAX_TABLE_BINS", max_table_bins)
+    rng = np.random.default_rng(3)
+    for bins in (1, 12, 144):
+        sets = [np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64)) for n in (1, 1, 2, 7, 60, 900)]
+        assert copies._signatures(sets, bins).tolist() == [walked_signature(s, bins) for s in sets]
+
+
+def test_short_texts_do_not_walk_until_every_bin_is_filled(monkeypatch):
+    sets, steps, new_walk = [np.array([5], np.uint64)], [], np.random.default_rng
+    copies._signatures(sets, 732)
+
+    class CountedWalk:
+        def __init__(self, seed):
+            self.walk = new_walk(seed)
+
+        def integers(self, *args):
+            steps.append(args)
+            return self.walk.integers(*args)
+
+    monkeypatch.setattr(np.random, "default_rng", CountedWalk)
+    copies._signatures(sets, 732)
+    assert len(steps) <= 16
+
+
 def test_near_duplicates_of_odd_rows(corpus, odd_rows):
     found = near_duplicates(corpus(odd_rows)).collect()
     assert len(found) == len(odd_rows)
