op4_near_duplicates: sort the shingles of a text instead of hashing them

Symptom: Hashing texts in Python is still the longest stage, with 68 of 153 task seconds on 0.51 GB.
Evidence: In a profile, np.unique takes a sixth of it. It hashes every shingle before it sorts the distinct ones.
Fix: The shingles of each text are sorted in place, and repeats are dropped by comparing neighbours, for a slice of texts at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1038 -> 617 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6683 -> 2975 s, shuffle 21.03 -> 21.03 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 23.04 GB, longest task 110 -> 36 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 683 -> 617 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -64,7 +64,12 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     shingles, owner = shingle_hashes(*word_hashes(texts, fold_case=True), size)
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        shingles[a:b].sort()
+    first = np.ones(len(shingles), bool)  # sorting and comparing neighbours takes less than np.unique, which hashes
+    first[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    ends = np.searchsorted(owner[first], np.arange(1, len(texts)))
+    return np.split(shingles[first], ends)
 
 
 @cache

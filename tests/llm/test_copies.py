@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docket.llm import near_duplicates as copies
@@ -108,6 +109,14 @@ def test_pairs_just_above_the_default_threshold_are_found(corpus):
     assert {r.doc_id for r in near_duplicates(corpus(rows)).collect() if r.kept} == set(range(0, 1200, 2))
 
 
+def test_shingle_sets_are_sorted_and_distinct():
+    texts = ["a b a b a b", None, " ", "a b", "b a", "", "A B c"]
+    sets = [s.tolist() for s in copies._shingle_sets(pa.array(texts), 2)]
+    assert [len(s) for s in sets] == [2, 0, 0, 1, 1, 0, 2]
+    assert sets[0] == sorted(sets[3] + sets[4]) and sets[3][0] in sets[6] and sets[6] == sorted(sets[6])
+    assert [s.tolist() for s in copies._shingle_sets(pa.array([None, ""], pa.string()), 2)] == [[], []]
+
+
 def walked_signature(shingles, bins):
     """The signature of one set by walking from each empty bin until a filled one comes."""
     lowest = {}
